@@ -1,0 +1,56 @@
+"""Feather (Arrow IPC) files, for which Spark has no source.
+
+Executors decode the bytes that the `binaryFile` source hands them, a record batch at a
+time. The work is therefore spread by file, and a file may be at most 2 GB.
+"""
+
+from collections.abc import Iterator, Sequence
+
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
+
+
+def scan_feather(spark: SparkSession, paths: list[str], columns: Sequence[str]) -> DataFrame:
+    """The named columns as text, with each row's file as `uri` and its `place` from 1.
+
+    A column that a file lacks is null. Each file ends with one row that holds only its
+    `column_names`, which are null in all other rows. A damaged file lacks that row.
+    """
+    schema = pa.schema(
+        {
+            "uri": pa.string(),
+            "place": pa.int64(),
+            "column_names": pa.list_(pa.string()),
+            **dict.fromkeys(columns, pa.string()),
+        }
+    )
+
+    def as_batch(size: int, values: dict[str, pa.Array]) -> pa.RecordBatch:
+        arrays = [values.get(field.name, pa.nulls(size)).cast(field.type) for field in schema]
+        return pa.record_batch(arrays, schema=schema)
+
+    def decode_file(uri: pa.Scalar, content: pa.Buffer) -> Iterator[pa.RecordBatch]:
+        reader = pa.ipc.open_file(content)
+        start = 1
+        for index in range(reader.num_record_batches):
+            batch = reader.get_batch(index)
+            size = batch.num_rows
+            values = {name: batch[name] for name in columns if name in batch.schema.names}
+            place = {"uri": pa.repeat(uri, size), "place": pa.array(range(start, start + size))}
+            yield as_batch(size, values | place)
+            start += size
+        yield as_batch(1, {"uri": pa.repeat(uri, 1), "column_names": pa.array([reader.schema.names])})
+
+    def decode(groups: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for group in groups:
+            for uri, content in zip(group["uri"], group["content"]):
+                try:
+                    yield from decode_file(uri, content.as_buffer())
+                except (pa.ArrowInvalid, pa.ArrowNotImplementedError, KeyError, OSError):
+                    continue
+
+    files = spark.read.format("binaryFile").load(paths)
+    contents = files.select(F.col("_metadata.file_path").alias("uri"), "content")
+    return contents.mapInArrow(decode, from_arrow_schema(schema))
