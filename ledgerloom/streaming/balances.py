@@ -1,0 +1,82 @@
+"""Streams of balance rows. State is one row per file or per day, never the rows themselves."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+
+from ledgerloom.operators import report
+from ledgerloom.operators.balances import balance_history, newest_row, parse_balance_rows
+from ledgerloom.sinks.store import Store, Table
+from ledgerloom.streaming.runner import start, start_upserts
+
+CURRENT_BALANCES = Table(
+    "current_balances",
+    "file_id bigint, row_no bigint, balance_date date, amount decimal(18,2), "
+    "account_name string, row_count bigint",
+    key=("file_id",),
+)
+SUBTOTALS = Table(
+    "subtotals", "account_type string, entry_count bigint, amount decimal(28,2)", ("account_type",)
+)
+ARRIVALS = Table(
+    "arrivals",
+    "arrival_date date, row_count bigint, bad_rows bigint, late_rows bigint",
+    key=("arrival_date",),
+)
+
+
+def track_latest_balances(
+    balance_rows: DataFrame, store_dir: str, interval: str | None = None
+) -> StreamingQuery:
+    """Keep `CURRENT_BALANCES`: each file's newest row, and how many valid rows it has had."""
+    return start_upserts(_newest_by_file(balance_rows), store_dir, CURRENT_BALANCES, interval)
+
+
+def track_subtotals(
+    balance_rows: DataFrame,
+    manifest: DataFrame,
+    categories: DataFrame,
+    store_dir: str,
+    interval: str | None = None,
+) -> StreamingQuery:
+    """Keep the report's `SUBTOTALS`, in step with the `CURRENT_BALANCES` they are summed from.
+
+    A file's newer row replaces its earlier contribution, even if it moves to another type.
+    """
+
+    def publish(changed: DataFrame) -> None:
+        store = Store(changed.sparkSession, store_dir)
+        store.upsert(CURRENT_BALANCES, changed)
+        entries = report.listed_rows(manifest, store.read(CURRENT_BALANCES))
+        store.overwrite(SUBTOTALS, report.sum_by_type(report.join_categories(entries, categories)))
+        store.commit()
+
+    return start(_newest_by_file(balance_rows), store_dir, publish, interval)
+
+
+def track_arrivals(
+    balance_rows: DataFrame, store_dir: str, late_after_days: int = 7, interval: str | None = None
+) -> StreamingQuery:
+    """Keep `ARRIVALS`: per day of arrival, the rows, the malformed ones and the late ones."""
+    is_bad = F.col("problem").isNotNull()
+    is_late = ~is_bad & (F.datediff("arrival_date", "balance_date") > late_after_days)
+    days = (
+        parse_balance_rows(balance_rows)
+        .withColumn("arrival_date", F.col("arrived_at").cast("date"))
+        .groupBy("arrival_date")
+        .agg(
+            F.count("*").alias("row_count"),
+            F.count_if(is_bad).alias("bad_rows"),
+            F.count_if(is_late).alias("late_rows"),
+        )
+    )
+    return start_upserts(days, store_dir, ARRIVALS, interval)
+
+
+def _newest_by_file(balance_rows: DataFrame) -> DataFrame:
+    return (
+        balance_history(balance_rows)
+        .groupBy("file_id")
+        .agg(newest_row().alias("newest"), F.count("*").alias("row_count"))
+        .select("file_id", "newest.*", "row_count")
+    )
