@@ -1,0 +1,167 @@
+"""Queries on balance histories and the report made from them."""
+
+from datetime import date, datetime
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from ledgerloom.jobs import balance_report as job
+from ledgerloom.operators import balances, reconcile, report
+from ledgerloom.operators.columns import money_as_double
+from ledgerloom.operators.imports import merge_exports
+from ledgerloom.plans.staging import materialize, scratch_folder
+from ledgerloom.queries.books import Books
+from ledgerloom.sinks.outputs import write_table
+from ledgerloom.sinks.store import Store
+
+
+def balance_report(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    sep: str = ",",
+    fail_on_malformed: bool = False,
+) -> DataFrame:
+    """The newest balance of each listed file, with a running total and the account's type.
+
+    Writes the report and its subtotals as CSV. `job.report_balances` does so from files.
+    """
+    books = Books(spark, data_dir)
+    published = job.publish_report(
+        books.manifest(),
+        books["balance_rows"],
+        books["account_categories"],
+        output_dir or scratch_folder(spark),
+        sep,
+        fail_on_malformed,
+    )
+    return money_as_double(published.rows)
+
+
+def balance_subtotals(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """The report's amounts by account type, in order of first appearance; written as CSV."""
+    books = Books(spark, data_dir)
+    rows = report.join_categories(books.report_entries(), books["account_categories"])
+    return money_as_double(job.publish_subtotals(rows, output_dir or scratch_folder(spark)))
+
+
+def format_cells(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The report and its subtotals as text for display, with currency amounts and ISO dates."""
+    books = Books(spark, data_dir)
+    rows = materialize(report.balance_report(books.report_entries(), books["account_categories"]))
+    return report.display_report(rows, report.subtotals(rows))
+
+
+def scan_manifest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """The file that each manifest line names and its turn to be read; warns of missing ones."""
+    manifest = materialize(Books(spark, data_dir).manifest())
+    job.warn_about_missing_files(manifest, output_dir or scratch_folder(spark))
+    return report.reading_order(manifest)
+
+
+def load_balance_history(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    fail_on_malformed: bool = False,
+) -> DataFrame:
+    """All rows of the listed files as one typed table. Malformed rows go to quarantine."""
+    books = Books(spark, data_dir)
+    manifest = books.manifest()
+    job.quarantine_malformed_rows(
+        manifest, books["balance_rows"], output_dir or scratch_folder(spark), fail_on_malformed
+    )
+    return money_as_double(report.listed_rows(manifest, books.history()))
+
+
+def balance_row_rejects(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """The balance rows with a malformed date or amount, written to a quarantine table."""
+    malformed = balances.malformed_balance_rows(Books(spark, data_dir)["balance_rows"])
+    return write_table(malformed, f"{output_dir or scratch_folder(spark)}/malformed_rows")
+
+
+def latest_balance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The newest valid row of every balance file, listed or not."""
+    return money_as_double(Books(spark, data_dir).latest_balances())
+
+
+def upsert_latest_balance(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    last_run: datetime = datetime(2024, 12, 1),
+) -> DataFrame:
+    """Bring the latest balances stored at `last_run` up to date from the rows arrived since.
+
+    If the store is empty, the table of that earlier run is built first.
+    """
+    rows = Books(spark, data_dir)["balance_rows"]
+    is_new = F.col("arrived_at") >= F.lit(last_run.isoformat()).cast("timestamp_ntz")
+    store = Store(spark, output_dir or scratch_folder(spark))
+    if not store.has(job.LATEST_BALANCES):
+        job.refresh_latest_balances(store, rows.where(~is_new))
+    return money_as_double(job.refresh_latest_balances(store, rows.where(is_new)))
+
+
+def balance_movements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each file's balance changed from one recorded day to the next."""
+    return money_as_double(balances.balance_movements(Books(spark, data_dir).history()))
+
+
+def balance_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Days for which a file gives different amounts, marking those that decide the report."""
+    return money_as_double(balances.balance_conflicts(Books(spark, data_dir).history()))
+
+
+def account_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Files that continue one account through renames, which the report may count twice."""
+    return balances.account_lineages(Books(spark, data_dir).history())
+
+
+def net_worth_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The subtotals at every month end, carrying each account's last balance forward."""
+    books = Books(spark, data_dir)
+    return money_as_double(
+        report.month_end_subtotals(books.manifest(), books.history(), books["account_categories"])
+    )
+
+
+def stale_accounts(
+    spark: SparkSession,
+    data_dir: str,
+    report_date: date = date(2024, 12, 31),
+    max_age_days: int = 90,
+) -> DataFrame:
+    """Listed files whose reported balance is out of date, undated or absent."""
+    books = Books(spark, data_dir)
+    return money_as_double(
+        report.stale_entries(books.manifest(), books.latest_balances(), report_date, max_age_days)
+    )
+
+
+def category_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Names that make the subtotals miss or double money, and categories that nobody uses."""
+    books = Books(spark, data_dir)
+    audit = report.audit_categories(books.report_entries(), books["account_categories"])
+    return money_as_double(audit)
+
+
+def reconcile_balance_with_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each change in a balance, against the transactions that its ledger stores for the period."""
+    books = Books(spark, data_dir)
+    return money_as_double(
+        reconcile.reconcile_movements(books["balance_files"], books.history(), books["ledger_rows"])
+    )
+
+
+def roll_forward_balance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each newest balance plus what was booked after it, once the new exports are imported."""
+    books = Books(spark, data_dir)
+    ledger_rows = merge_exports(books["ledger_rows"], books.exports())
+    return money_as_double(
+        reconcile.roll_forward(books["balance_files"], books.latest_balances(), ledger_rows)
+    )
