@@ -56,12 +56,13 @@ def stream_import_ledger(
     opening = books["ledger_rows"]
     store = LedgerStore(spark, store_dir, file_format="parquet")
     if not store.exists():
-        first_row = F.min("row_no").alias("row_no")
-        store.overwrite(opening.groupBy("ledger_name", *TRANSACTION).agg(first_row))
+        last_copy = F.max("row_no").alias("row_no")
+        store.overwrite(opening.groupBy("ledger_name", *TRANSACTION).agg(last_copy))
         store.commit()
     lines = books.stream("export_lines")
     exports.import_lines(lines, books.exports().layouts, store_dir).awaitTermination()
 
+    # Inserted rows are numbered on from the end of their ledger.
     ends = opening.groupBy("ledger_name").agg(F.max("row_no").alias("opening_end"))
     is_new = F.coalesce(F.col("row_no") > F.col("opening_end"), F.lit(True))
     rows = LedgerStore(spark, store_dir).rows().join(ends, "ledger_name", "left")
