@@ -4,6 +4,8 @@ A format is turned into a regular expression by column expressions, so one scan
 the exports of any number of banks.
 """
 
+import string
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -44,10 +46,11 @@ def date_regex(date_format: Column) -> Column:
 
 def match_date(text: Column, regex: Column) -> Column:
     """Read a date with the result of `date_regex`; text that is no real date gives null."""
-    parts = F.split(F.regexp_replace(F.trim(text), regex, F.lit("${y}-${m}-${d}")), "-")
-    year, month, day = (F.get(parts, index) for index in range(3))
+    parts = F.regexp_replace(F.trim(text), regex, F.lit("${y}-${m}-${d}"))
+    year, day = F.substring_index(parts, "-", 1), F.substring_index(parts, "-", -1)
+    month = F.substring_index(F.substring_index(parts, "-", 2), "-", -1)
     century = F.when(F.length(year) != 2, "").when(year >= _CENTURY_PIVOT, "19").otherwise("20")
-    month_by_name = F.find_in_set(F.lower(month), F.lit(_MONTHS)).cast("string")
+    month_by_name = F.find_in_set(_ascii_lower(month), F.lit(_MONTHS)).cast("string")
     month = F.when(F.length(month) == 3, month_by_name).otherwise(month)
     return F.concat(century, year, F.lit("-"), month, F.lit("-"), day).try_cast("date")
 
@@ -68,3 +71,7 @@ def format_date(day: Column) -> Column:
 def month_number(day: Column) -> Column:
     """Months since January of year 0, so that consecutive months differ by one."""
     return F.year(day) * 12 + F.month(day) - 1
+
+
+def _ascii_lower(text: Column) -> Column:
+    return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)

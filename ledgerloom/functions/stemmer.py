@@ -5,12 +5,17 @@ up, `ties` and `died` keep their `ie`, and a final `y` turns to `i` only after a
 Python workers get this module by value, so it must not import the rest of the package.
 """
 
+import re
+import string
 from collections.abc import Iterator
 from functools import lru_cache
 
 import pyarrow as pa
 import pyarrow.compute as pc
 
+_WORD = re.compile(r"\w+")
+_PUNCTUATION = string.punctuation.replace("_", "")
+
 # Words that the rules would get wrong.
 _IRREGULAR = {
     "canning": "canning",
@@ -82,17 +87,28 @@ def stem(word: str) -> str:
     return _tidy_ending(_strip_suffixes(word))
 
 
-def stem_batches(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-    """Stem Arrow lists of words. Python sees each distinct word of a batch at most once."""
-    cached_stem = lru_cache(maxsize=1 << 17)(stem)
-    for lists in batches:
-        encoded = lists.values.dictionary_encode()
-        words = encoded.dictionary
-        can_change = pc.match_substring_regex(words, "[a-z]$")
-        changed = [cached_stem(word) for word in words.filter(can_change).to_pylist()]
-        stems = pc.replace_with_mask(words, can_change, pa.array(changed, words.type))
-        stemmed = type(lists).from_arrays(lists.offsets, stems.take(encoded.indices))
-        yield pc.if_else(lists.is_valid(), stemmed, None)
+def stem_texts(batches: Iterator[pa.Array], stop_words: frozenset[str]) -> Iterator[pa.Array]:
+    """Reduce each text to the stems of its lower-cased words that are not stop words.
+
+    Arrow cuts a batch at its spaces and puts it together again. Python sees each distinct
+    piece once, and plain numbers, which make up most of those, not at all.
+    """
+
+    @lru_cache(maxsize=1 << 17)
+    def stem_piece(piece: str) -> str | None:
+        words = _WORD.findall(piece.lower())
+        return " ".join(stem(word) for word in words if word not in stop_words) or None
+
+    for texts in batches:
+        lists = pc.split_pattern(texts.cast(pa.string()), " ")
+        encoded = pc.ascii_trim(lists.values, _PUNCTUATION).dictionary_encode()
+        pieces = encoded.dictionary
+        is_wordy = pc.invert(pc.ascii_is_decimal(pieces))
+        stemmed = [*map(stem_piece, pieces.filter(is_wordy).to_numpy(zero_copy_only=False))]
+        pieces = pc.replace_with_mask(pieces, is_wordy, pa.array(stemmed, pa.string()))
+        spaced = pc.binary_join_element_wise(pieces, "", " ").fill_null("").take(encoded.indices)
+        lists = pa.ListArray.from_arrays(lists.offsets, spaced, mask=texts.is_null())
+        yield pc.ascii_rtrim(pc.binary_join(lists, ""), " ").cast(texts.type)
 
 
 def _shape(word: str) -> str:

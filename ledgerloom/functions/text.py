@@ -1,10 +1,12 @@
 """Descriptions: the words that stay the same when another bank words a transaction."""
 
-from collections.abc import Collection
+from collections.abc import Collection, Iterator
 
+import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from ledgerloom.functions import stemmer
 
@@ -37,18 +39,32 @@ def remove_stop_words(tokens: Column, stop_words: Collection[str] = ENGLISH_STOP
 
 
 def stem_tokens(tokens: Column) -> Column:
-    """Replace each token with its stem. Spark has no stemmer, so this runs on Arrow."""
-    return F.arrow_udf(stemmer.stem_batches, "array<string>")(tokens)
+    """Replace each token of `tokenize` with its stem."""
+    return words_of(normalize_description(F.array_join(tokens, " "), stop_words=()))
 
 
 def normalize_description(
     description: Column, stop_words: Collection[str] = ENGLISH_STOP_WORDS
 ) -> Column:
-    """The stems of a description's significant words, in order. Null stays null.
+    """The stems of a description's significant words, joined by spaces. Null stays null.
 
     `The Velmo Bakeries #12` and `VELMO BAKERY 12` both give `velmo bakeri 12`.
+
+    This is `tokenize`, `remove_stop_words` and `stem_tokens` in one step. Spark has no
+    stemmer, so the text must go to Arrow anyway, and doing all three there takes half the time.
     """
-    return F.array_join(stem_tokens(remove_stop_words(tokenize(description), stop_words)), " ")
+    ignored = frozenset(stop_words)
+
+    @F.arrow_udf(StringType())
+    def stems(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        return stemmer.stem_texts(batches, ignored)
+
+    return stems(description)
+
+
+def words_of(text: Column) -> Column:
+    """The words of a text in which only spaces separate them."""
+    return F.array_remove(F.split(text, " "), "")
 
 
 def payee_of(words: Column) -> Column:

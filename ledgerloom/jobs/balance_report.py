@@ -55,8 +55,8 @@ def publish_report(
     """
     manifest = materialize(manifest)
     warn_about_missing_files(manifest, output_dir)
-    quarantine_malformed_rows(manifest, balance_rows, output_dir, fail_on_malformed)
-    latest = balances.latest_balances(balances.balance_history(balance_rows))
+    latest, malformed = balances.latest_and_malformed(balance_rows)
+    quarantine_malformed_rows(manifest, malformed, output_dir, fail_on_malformed)
     rows = materialize(report.balance_report(report.listed_rows(manifest, latest), categories))
     columns = {
         "Account Name": "account_name",
@@ -84,13 +84,12 @@ def warn_about_missing_files(manifest: DataFrame, output_dir: str) -> None:
 
 
 def quarantine_malformed_rows(
-    manifest: DataFrame, balance_rows: DataFrame, output_dir: str, fail: bool = False
+    manifest: DataFrame, malformed: DataFrame, output_dir: str, fail: bool = False
 ) -> None:
     """List the malformed rows of the listed files in `malformed_rows`; raise on any if `fail`."""
     listed = manifest.select("file_id", "file_path").distinct()
-    malformed = balances.malformed_balance_rows(balance_rows).join(listed, "file_id")
     path = f"{output_dir}/malformed_rows"
-    quarantined = report_problems(malformed, path, "malformed balance row")
+    quarantined = report_problems(malformed.join(listed, "file_id"), path, "malformed balance row")
     if fail and not quarantined.isEmpty():
         raise ValueError(f"the balance files have malformed rows; see {path}")
 

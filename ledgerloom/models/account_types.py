@@ -59,7 +59,7 @@ def _describe_accounts(history: DataFrame) -> DataFrame:
     )
     features = F.concat(
         F.array(F.lit("any account")),
-        word_features(tokenize(F.col("account_name"))),
+        word_features(F.array_join(tokenize(F.col("account_name")), " ")),
         F.coalesce("traits", F.array()),
     )
     return (

@@ -12,7 +12,7 @@ from pyspark.ml.feature import HashingTF
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerloom.functions.text import ENGLISH_STOP_WORDS, remove_stop_words, stem_tokens, tokenize
+from ledgerloom.functions.text import ENGLISH_STOP_WORDS, normalize_description
 from ledgerloom.models.features import tagged, word_features
 
 # Together these bound the model at 64 MB. A label outside the commonest is never suggested.
@@ -45,7 +45,7 @@ def predict_spend_categories(
 def _with_features(rows: DataFrame, stop_words: Collection[str]) -> DataFrame:
     amount = F.nanvl("amount", F.lit(None))
     size = F.least(F.log2(F.abs(amount) + 1), F.lit(64))
-    stems = stem_tokens(remove_stop_words(tokenize(F.coalesce("description", F.lit(""))), stop_words))
+    stems = normalize_description(F.coalesce("description", F.lit("")), stop_words)
     amount_term = F.coalesce(tagged("amount", F.signum(amount), size), F.lit("no amount"))
     terms = rows.withColumn("terms", F.array_append(word_features(stems), amount_term))
     hashing = HashingTF(inputCol="terms", outputCol="features", numFeatures=_HASHED_FEATURES)

@@ -13,6 +13,7 @@ from ledgerloom.plans.components import connected_components
 from ledgerloom.plans.staging import compute_once, materialize
 
 HISTORY_COLUMNS = ("file_id", "row_no", "balance_date", "amount", "account_name")
+_FAULT_COLUMNS = ("row_no", "date_text", "amount_text", "problem")
 
 
 def parse_balance_rows(balance_rows: DataFrame) -> DataFrame:
@@ -38,7 +39,7 @@ def malformed_balance_rows(balance_rows: DataFrame) -> DataFrame:
     return (
         parse_balance_rows(balance_rows)
         .where(F.col("problem").isNotNull())
-        .select("file_id", "row_no", "date_text", "amount_text", "problem")
+        .select("file_id", *_FAULT_COLUMNS)
     )
 
 
@@ -53,6 +54,17 @@ def latest_balances(history: DataFrame) -> DataFrame:
     return newest.select("file_id", "newest.*").select(*HISTORY_COLUMNS)
 
 
+def latest_and_malformed(balance_rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """`latest_balances` and `malformed_balance_rows` from a single pass over the rows."""
+    fault = F.when(F.col("problem").isNotNull(), F.struct(*_FAULT_COLUMNS)).alias("fault")
+    both = materialize(
+        parse_balance_rows(balance_rows).groupBy("file_id", fault).agg(newest_row().alias("newest"))
+    )
+    latest = both.where(F.col("fault").isNull()).select("file_id", "newest.*")
+    malformed = both.where(F.col("fault").isNotNull()).select("file_id", "fault.*")
+    return latest.select(*HISTORY_COLUMNS), malformed
+
+
 def merge_latest_balances(stored: DataFrame, arrivals: DataFrame) -> DataFrame:
     """Fold newly arrived history into stored latest balances, noting each file's `outcome`.
 

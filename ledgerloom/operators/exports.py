@@ -55,23 +55,45 @@ def record_problem() -> Column:
 def parse_records(lines: DataFrame, layouts: DataFrame) -> DataFrame:
     """Type each record and name its `problem`, if any. Works on streams as well.
 
-    `other_values` holds the fields of the layout's `other_fields`.
+    The raw `fields` are kept only where the layout `has_other_columns`.
     """
-    fields = F.col("fields")
+    has_other_columns = F.size("other_fields") > 0
     typed = (
         split_records(lines, layouts)
         .withColumn("txn_date", match_date(F.col("date_text"), F.col("date_regex")))
         .withColumn("amount", parse_amount(F.col("amount_text")))
-        .withColumn("problem", record_problem())
+        .select(
+            *lines.columns,
+            "ledger_name",
+            "received_at",
+            *TRANSACTION,
+            has_other_columns.alias("has_other_columns"),
+            "other_fields",
+            F.when(has_other_columns, F.col("fields")).alias("fields"),
+            record_problem().alias("problem"),
+        )
+    )
+    return compute_once(typed, "txn_date", "amount", "problem")
+
+
+def judge_exports(layouts: DataFrame, records: DataFrame) -> DataFrame:
+    """The layouts with `record_count`, `bad_records` and a `verdict`, 'ok' if importable."""
+    counts = records.groupBy("file_id").agg(
+        F.count("*").alias("record_count"), F.count("problem").alias("bad_records")
     )
-    other_values = F.transform("other_fields", lambda position: field_value(fields, position))
-    return compute_once(typed, "txn_date", "amount", "problem").select(
-        *lines.columns,
-        "ledger_name",
-        "received_at",
-        *TRANSACTION,
-        other_values.alias("other_values"),
-        "problem",
+    is_mapped = F.col("layout_problem").isNull()
+    verdict = (
+        F.when(~is_mapped, F.col("layout_problem"))
+        .when(F.col("bad_records") > 0, "bad_record")
+        .when(F.size("other_fields") > 0, "extra_column")
+        .otherwise("ok")
+    )
+    return layouts.join(counts, "file_id", "left").withColumns(
+        {
+            "verdict": verdict,
+            "record_count": F.coalesce("record_count", F.lit(0)),
+            "bad_records": F.when(is_mapped, F.coalesce("bad_records", F.lit(0))),
+        }
     )
 
 
@@ -87,30 +109,19 @@ class Exports:
         self.layouts = materialize(resolve_layouts(files, sidecars))
         self.lines = lines
 
+    def parse(self) -> DataFrame:
+        """Every record of every export, for a single pass; see `parse_records`."""
+        return parse_records(self.lines, self.layouts)
+
     @cached_property
     def records(self) -> DataFrame:
-        """Every record of every export; see `parse_records`."""
-        return materialize(parse_records(self.lines, self.layouts).drop("line_text"))
+        """The result of `parse`, kept for several passes."""
+        return materialize(self.parse().drop("line_text"))
 
     @cached_property
     def verdicts(self) -> DataFrame:
-        """The layouts with `record_count`, `bad_records` and a `verdict`, 'ok' if importable."""
-        counts = self.records.groupBy("file_id").agg(
-            F.count("*").alias("record_count"), F.count("problem").alias("bad_records")
-        )
-        is_mapped = F.col("layout_problem").isNull()
-        verdict = (
-            F.when(~is_mapped, F.col("layout_problem"))
-            .when(F.col("bad_records") > 0, "bad_record")
-            .when(F.size("other_fields") > 0, "extra_column")
-            .otherwise("ok")
-        )
-        columns = {
-            "verdict": verdict,
-            "record_count": F.coalesce("record_count", F.lit(0)),
-            "bad_records": F.when(is_mapped, F.coalesce("bad_records", F.lit(0))),
-        }
-        return materialize(self.layouts.join(counts, "file_id", "left").withColumns(columns))
+        """See `judge_exports`."""
+        return materialize(judge_exports(self.layouts, self.records))
 
     def readable(self) -> DataFrame:
         return self.verdicts.where(F.col("verdict").isin("ok", "extra_column"))
@@ -119,11 +130,17 @@ class Exports:
         return self.verdicts.where(F.col("verdict") == "ok")
 
     def readable_records(self) -> DataFrame:
+        """The records of the readable exports; `other_values` are those of `other_fields`."""
         damaged = self.verdicts.where(F.col("verdict") == "bad_record")
-        return self.records.where(F.col("problem").isNull()).join(damaged, "file_id", "left_anti")
+        values = F.transform("other_fields", lambda place: field_value(F.col("fields"), place))
+        return (
+            self.records.where(F.col("problem").isNull())
+            .join(damaged, "file_id", "left_anti")
+            .withColumn("other_values", values)
+        )
 
     def importable_records(self) -> DataFrame:
-        return self.readable_records().where(F.size("other_values") == 0)
+        return self.readable_records().where(~F.col("has_other_columns"))
 
     def rejected(self) -> DataFrame:
         """The exports that cannot be imported, with the reason."""
@@ -180,10 +197,14 @@ def covered_periods(exports: Exports) -> DataFrame:
     Exports are grouped by their first day, so a window sees one row per day at most.
     """
     starts = (
-        exports.readable_records()
-        .where(F.col("txn_date").isNotNull())
+        exports.parse()
         .groupBy("ledger_name", "file_id")
-        .agg(F.min("txn_date").alias("first_date"), F.max("txn_date").alias("last_date"))
+        .agg(
+            F.min("txn_date").alias("first_date"),
+            F.max("txn_date").alias("last_date"),
+            (F.count("problem") == 0).alias("is_readable"),
+        )
+        .where(F.col("is_readable") & F.col("first_date").isNotNull())
         .groupBy("ledger_name", "first_date")
         .agg(F.max("last_date").alias("last_date"), F.count("*").alias("export_count"))
     )

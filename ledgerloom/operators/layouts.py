@@ -61,24 +61,43 @@ def resolve_layouts(files: DataFrame, sidecars: DataFrame) -> DataFrame:
     - `layout_problem`: null, 'bad_sidecar', 'bad_header' or 'missing_column', and for the
       last of these the `missing_columns`. A file without a problem is *mapped*.
     """
-    names = F.col("column_names")
-    header = F.col("header")
-    last_of_equal_names = F.transform(
-        header,
-        lambda name, index: F.when(
-            ~F.array_contains(F.slice(header, index + 2, F.size(header)), name), name
-        ),
+    chosen = F.struct(
+        F.coalesce("given_sidecar_id", "sibling_sidecar_id").alias("sidecar_id"), "header_text"
     )
-    named = (
-        files.withColumn("sidecar_id", F.coalesce("given_sidecar_id", "sibling_sidecar_id"))
-        .join(parse_sidecars(sidecars), "sidecar_id", "left")
-        .withColumn("header", header_names(F.col("header_text")))
-        .withColumn(
-            "column_names",
-            F.aggregate(F.coalesce("renames", F.array()), last_of_equal_names, _apply_rename),
+    keyed = files.withColumn("layout", chosen)
+    layouts = _describe_layouts(_rename_headers(keyed.select("layout").distinct(), sidecars))
+    return keyed.join(layouts, "layout").drop("layout")
+
+
+def sidecar_json(sources: list[Column], date_format: Column) -> Column:
+    """The sidecar that maps three source columns to Date, Amount and Description."""
+    entries = [
+        F.struct(
+            F.lit(name).alias("name"),
+            source.alias("source"),
+            F.when(F.lit(name == "Date"), date_format).alias("format"),
         )
+        for name, source in zip(CANONICAL_COLUMNS, sources, strict=True)
+    ]
+    return F.to_json(F.struct(F.array(*entries).alias("columns")), {"ignoreNullFields": "true"})
+
+
+def _rename_headers(layouts: DataFrame, sidecars: DataFrame) -> DataFrame:
+    def unless_repeated_later(name: Column, index: Column) -> Column:
+        return F.when(~F.array_contains(F.slice("header", index + 2, F.size("header")), name), name)
+
+    distinct_names = F.transform("header", unless_repeated_later)
+    renamed = F.aggregate(F.coalesce("renames", F.array()), distinct_names, _apply_rename)
+    header = header_names(F.col("layout.header_text")).alias("header")
+    return (
+        layouts.select("layout", "layout.sidecar_id", header)
+        .join(parse_sidecars(sidecars), "sidecar_id", "left")
+        .withColumn("column_names", renamed)
     )
 
+
+def _describe_layouts(renamed: DataFrame) -> DataFrame:
+    names = F.col("column_names")
     is_broken = F.col("sidecar_id").isNotNull() & F.col("renames").isNull()
     missing = F.when(~is_broken, missing_columns(names))
     problem = F.when(is_broken, "bad_sidecar").when(names.isNull(), "bad_header")
@@ -86,8 +105,8 @@ def resolve_layouts(files: DataFrame, sidecars: DataFrame) -> DataFrame:
         names, lambda name, index: F.when(~name.isin(*CANONICAL_COLUMNS), index + 1)
     )
     date_format = F.coalesce("date_format", F.lit(ISO_FORMAT))
-    return compute_once(named, "column_names").select(
-        *files.columns,
+    return renamed.select(
+        "layout",
         names,
         *(
             F.array_position(names, name).cast("int").alias(f"{name.lower()}_field")
@@ -101,19 +120,6 @@ def resolve_layouts(files: DataFrame, sidecars: DataFrame) -> DataFrame:
     )
 
 
-def sidecar_json(sources: list[Column], date_format: Column) -> Column:
-    """The sidecar that maps three source columns to Date, Amount and Description."""
-    entries = [
-        F.struct(
-            F.lit(name).alias("name"),
-            source.alias("source"),
-            F.when(F.lit(name == "Date"), date_format).alias("format"),
-        )
-        for name, source in zip(CANONICAL_COLUMNS, sources, strict=True)
-    ]
-    return F.to_json(F.struct(F.array(*entries).alias("columns")), {"ignoreNullFields": "true"})
-
-
 def _apply_rename(names: Column, entry: Column) -> Column:
     source, target = entry["source"], entry["name"]
     renamed = F.transform(

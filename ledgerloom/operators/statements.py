@@ -74,8 +74,9 @@ def key_digest() -> Column:
 
     Among a trillion keys, the chance that any two share a digest is about 1e-15.
     """
-    parts = [F.coalesce(F.col(name).cast("string"), F.lit("?")) for name in MATCH_KEY]
-    return F.unhex(F.substring(F.sha2(F.concat_ws("|", *parts), 256), 1, 32))
+    parts = [*MATCH_KEY, *map(F.isnull, MATCH_KEY)]
+    halves = [F.lpad(F.hex(F.xxhash64(F.lit(seed), *parts)), 16, "0") for seed in (1, 2)]
+    return F.unhex(F.concat(*halves))
 
 
 def key_sets(normalized: DataFrame, owner: str = "file_id") -> DataFrame:

@@ -70,9 +70,9 @@ def load_balance_history(
     """All rows of the listed files as one typed table. Malformed rows go to quarantine."""
     books = Books(spark, data_dir)
     manifest = books.manifest()
-    job.quarantine_malformed_rows(
-        manifest, books["balance_rows"], output_dir or scratch_folder(spark), fail_on_malformed
-    )
+    malformed = balances.malformed_balance_rows(books["balance_rows"])
+    output_dir = output_dir or scratch_folder(spark)
+    job.quarantine_malformed_rows(manifest, malformed, output_dir, fail_on_malformed)
     return money_as_double(report.listed_rows(manifest, books.history()))
 
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerloom.jobs import export_reports as job
 from ledgerloom.operators.columns import money_as_double
-from ledgerloom.operators.exports import covered_periods, text_cells
+from ledgerloom.operators.exports import covered_periods, judge_exports, text_cells
 from ledgerloom.plans.staging import scratch_folder
 from ledgerloom.queries.books import Books
 from ledgerloom.schemas import TRANSACTION
@@ -30,7 +30,8 @@ def scan_csv_strings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def validate_exports(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each export, 'ok' or the first reason for which an import would reject it."""
-    verdicts = Books(spark, data_dir).exports().verdicts
+    exports = Books(spark, data_dir).exports()
+    verdicts = judge_exports(exports.layouts, exports.parse())
     return verdicts.select("file_id", "verdict", "missing_columns", "record_count", "bad_records")
 
 

@@ -74,7 +74,7 @@ def track_profiles(
 
 
 def _judge_records(lines: DataFrame, layouts: DataFrame) -> DataFrame:
-    problem = F.coalesce("problem", F.when(F.size("other_values") > 0, "extra_column"))
+    problem = F.coalesce("problem", F.when(F.col("has_other_columns"), "extra_column"))
     strays = lines.where(F.col("line_text") != "").join(layouts, "file_id", "left_anti")
     return (
         parse_records(lines, layouts)
