@@ -15,12 +15,17 @@ _GROUPED_NUMBER = rf"\A *+[+-]?+{_GROUPED_UNITS}(?:\.[0-9]+)? *+\z"
 _LONG_LIMIT = 2.0**63
 
 
-def parse_amount(text: Column) -> Column:
-    """Read a signed amount of up to 16 digits and two decimals; other text gives null.
+def is_amount_text(text: Column) -> Column:
+    """Whether a text is a signed amount of up to 16 digits and two decimals.
 
     Commas are accepted only as groups of three, so `12,50` is never taken for 1250.
     """
-    return F.when(text.rlike(_AMOUNT_TEXT), _without_commas(text).try_cast(MONEY))
+    return text.rlike(_AMOUNT_TEXT)
+
+
+def parse_amount(text: Column) -> Column:
+    """The value of a text that `is_amount_text`, else null."""
+    return F.when(is_amount_text(text), _without_commas(text).try_cast(MONEY))
 
 
 def parse_number(text: Column) -> Column:

@@ -13,7 +13,10 @@ from ledgerloom.sinks.store import Store, Table
 from ledgerloom.sources.export_files import ExportFile, read_exports
 
 CANONICAL_EXPORTS = Table(
-    "canonical_exports", "file_id bigint, sort_no bigint, csv_text string", ("file_id", "sort_no")
+    "canonical_exports",
+    "file_id bigint, sort_no bigint, csv_text string",
+    key=("file_id", "sort_no"),
+    is_ordered=True,
 )
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.text import tokenize
-from ledgerloom.models.features import tagged, word_features
+from ledgerloom.models.features import tagged
 from ledgerloom.operators.balances import balance_movements, latest_balances
 from ledgerloom.plans.staging import materialize
 
@@ -59,7 +59,7 @@ def _describe_accounts(history: DataFrame) -> DataFrame:
     )
     features = F.concat(
         F.array(F.lit("any account")),
-        word_features(F.array_join(tokenize(F.col("account_name")), " ")),
+        F.filter(tokenize(F.col("account_name")), lambda word: ~word.rlike("[0-9]")),
         F.coalesce("traits", F.array()),
     )
     return (

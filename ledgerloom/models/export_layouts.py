@@ -9,12 +9,12 @@ and ledger, then with the same header, then with a column of the same name.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerloom.functions.amounts import parse_amount
+from ledgerloom.functions.amounts import is_amount_text
 from ledgerloom.functions.csv_text import header_names, raw_fields, unquote
 from ledgerloom.functions.dates import ISO_FORMAT, date_regex, match_date
-from ledgerloom.operators.exports import Exports
+from ledgerloom.operators.exports import Exports, judge_exports
 from ledgerloom.operators.layouts import sidecar_json
-from ledgerloom.plans.staging import local_table, materialize
+from ledgerloom.plans.staging import broadcast_if_small, local_table, materialize
 
 ROLE_FIELDS = ("date_field", "amount_field", "description_field")
 
@@ -43,16 +43,17 @@ def guess_layouts(exports: Exports) -> DataFrame:
     It takes a well-formed header of three or more `names`, and a record. An export's own
     sidecar has no say in its guess, so the mapped exports measure the accuracy.
     """
+    verdicts = materialize(judge_exports(exports.layouts, exports.parse()))
     headers = materialize(
-        exports.verdicts.where(F.col("record_count") > 0)
+        verdicts.where(F.col("record_count") > 0)
         .select("file_id", "ledger_name", header_names(F.col("header_text")).alias("names"))
         .where(F.size("names") >= 3)
     )
     columns = headers.select("*", F.posexplode("names").alias("index", "name")).select(
         "file_id", (F.col("index") + 1).alias("position"), _contexts().alias("contexts")
     )
-    ballots = materialize(_ballots(columns, exports.readable()))
-    cells = materialize(_cell_counts(exports.lines, headers))
+    ballots = materialize(_ballots(columns, verdicts.where(F.col("bad_records") == 0)))
+    cells = materialize(_cell_counts(exports.lines, exports.lookup(headers)))
     evidence = _cell_evidence(columns, cells).unionByName(
         _date_evidence(cells, ballots), allowMissingColumns=True
     )
@@ -100,21 +101,21 @@ def _votes(columns: DataFrame, ballots: DataFrame) -> DataFrame:
 
 
 def _cell_counts(lines: DataFrame, headers: DataFrame) -> DataFrame:
-    """Per column, its non-empty cells. Only those that could be dates keep their `text`."""
-    text = F.col("text")
-    is_amount = parse_amount(text).isNotNull()
-    could_be_date = text.rlike("[0-9]{6}|[0-9]+[^0-9]+[0-9]+") & ~text.rlike("[A-Za-z]{4}")
+    """Per column, its non-empty cells. Only those that could be dates keep a `date_text`."""
+    text, is_amount = F.col("text"), F.col("is_amount")
+    is_money = is_amount & (text.contains(".") | text.contains("-"))
+    could_be_date = ~is_money & ~text.rlike("[A-Za-z]{4}") & text.rlike("[0-9]{2}")
     return (
         lines.join(headers.select("file_id", F.size("names").alias("width")), "file_id")
         .select("file_id", "width", F.posexplode_outer(raw_fields(F.col("line_text"))))
-        .where(F.col("pos") < F.col("width"))
-        .select("file_id", (F.col("pos") + 1).alias("position"), F.trim(unquote(F.col("col"))).alias("text"))
-        .where(text != "")
+        .where((F.col("pos") < F.col("width")) & ~F.col("col").isin("", '""'))
+        .withColumns({"position": F.col("pos") + 1, "text": F.trim(unquote(F.col("col")))})
+        .withColumn("is_amount", is_amount_text(text))
         .groupBy(*_COLUMN, F.when(could_be_date, text).alias("date_text"))
         .agg(
             F.count("*").alias("cells"),
             F.count_if(is_amount).alias("amounts"),
-            F.count_if(is_amount & text.rlike("[-.]")).alias("signed_or_with_cents"),
+            F.count_if(is_money).alias("signed_or_with_cents"),
             F.sum(F.length(text)).alias("characters"),
         )
     )
@@ -144,7 +145,7 @@ def _cell_evidence(columns: DataFrame, cells: DataFrame) -> DataFrame:
 def _date_evidence(cells: DataFrame, ballots: DataFrame) -> DataFrame:
     """The formats that read a column's cells. The one that spans fewer days is likelier.
 
-    A text is tried only with the formats that have the same separators.
+    Each distinct text is tried once, and only with formats that have the same separators.
     """
 
     def separators(text: str, others: str) -> Column:
@@ -159,17 +160,22 @@ def _date_evidence(cells: DataFrame, ballots: DataFrame) -> DataFrame:
         .select("*", separators("date_pattern", "%.|[A-Za-z0-9]"))
         .withColumn("regex", date_regex(F.col("date_pattern")))
     )
-    return (
-        cells.select("*", separators("date_text", "[A-Za-z0-9]"))
+    readings = materialize(
+        cells.select("date_text")
+        .distinct()
+        .select("*", separators("date_text", "[A-Za-z0-9]"))
         .join(formats, "separators")
-        .where(~F.col("only_user").eqNullSafe(F.col("file_id")))
         .withColumn("day", match_date(F.col("date_text"), F.col("regex")))
+        .drop("separators", "regex")
+    )
+    return (
+        cells.join(broadcast_if_small(readings.where(F.col("day").isNotNull())), "date_text")
+        .where(~F.col("only_user").eqNullSafe(F.col("file_id")))
         .groupBy(*_COLUMN, F.lit(0).alias("role"), "date_pattern")
         .agg(
-            F.sum(F.when(F.col("day").isNotNull(), F.col("cells"))).alias("fits"),
+            F.sum("cells").alias("fits"),
             F.datediff(F.min("day"), F.max("day")).cast("bigint").alias("hint"),
         )
-        .where(F.col("fits") > 0)
     )
 
 

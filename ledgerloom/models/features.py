@@ -3,15 +3,8 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from ledgerloom.functions.text import payee_of, words_of
-
 
 def tagged(tag: str, *values: Column) -> Column:
     """A feature such as `size:-1:4` that no word can be mistaken for; null if a value is."""
     parts = [part for value in values for part in (F.lit(":"), value.cast("int").cast("string"))]
     return F.concat(F.lit(tag), *parts)
-
-
-def word_features(words: Column) -> Column:
-    """The distinct space-separated words without digits, as numbers do not generalise."""
-    return F.array_distinct(words_of(payee_of(words)))

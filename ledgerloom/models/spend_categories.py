@@ -12,8 +12,8 @@ from pyspark.ml.feature import HashingTF
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerloom.functions.text import ENGLISH_STOP_WORDS, normalize_description
-from ledgerloom.models.features import tagged, word_features
+from ledgerloom.functions.text import ENGLISH_STOP_WORDS, normalize_description, payee_of, words_of
+from ledgerloom.models.features import tagged
 
 # Together these bound the model at 64 MB. A label outside the commonest is never suggested.
 MAX_LABELS = 128
@@ -33,20 +33,24 @@ def predict_spend_categories(
         return others.withColumn("predicted_category", F.lit(None).cast("string"))
 
     label_index = F.array_position(F.lit(labels), F.col("spend_category")) - 1
-    examples = training.withColumn("label", label_index).where(F.col("label") >= 0)
-    learner = NaiveBayes(smoothing=0.01, probabilityCol="", rawPredictionCol="")
-    model = learner.fit(_with_features(examples, stop_words))
+    labelled = training.withColumn("label", label_index).where(F.col("label") >= 0)
+    examples = _with_terms(labelled, stop_words).groupBy("label", "terms").count()
+    learner = NaiveBayes(smoothing=0.01, weightCol="count", probabilityCol="", rawPredictionCol="")
+    model = learner.fit(_with_features(examples))
     predicted = F.get(F.lit(labels), F.col("prediction").cast("int"))
-    return model.transform(_with_features(others, stop_words)).select(
+    return model.transform(_with_features(_with_terms(others, stop_words))).select(
         *statement_rows.columns, predicted.alias("predicted_category")
     )
 
 
-def _with_features(rows: DataFrame, stop_words: Collection[str]) -> DataFrame:
+def _with_terms(rows: DataFrame, stop_words: Collection[str]) -> DataFrame:
+    """`terms`: the payee's words, and one word for the amount's sign and order of size."""
     amount = F.nanvl("amount", F.lit(None))
     size = F.least(F.log2(F.abs(amount) + 1), F.lit(64))
-    stems = normalize_description(F.coalesce("description", F.lit("")), stop_words)
-    amount_term = F.coalesce(tagged("amount", F.signum(amount), size), F.lit("no amount"))
-    terms = rows.withColumn("terms", F.array_append(word_features(stems), amount_term))
-    hashing = HashingTF(inputCol="terms", outputCol="features", numFeatures=_HASHED_FEATURES)
-    return hashing.transform(terms)
+    payee = payee_of(normalize_description(F.col("description"), stop_words))
+    return rows.withColumn("terms", F.concat_ws(" ", payee, tagged("amount", F.signum(amount), size)))
+
+
+def _with_features(rows: DataFrame) -> DataFrame:
+    hashing = HashingTF(inputCol="words", outputCol="features", numFeatures=_HASHED_FEATURES, binary=True)
+    return hashing.transform(rows.withColumn("words", words_of(F.col("terms"))))

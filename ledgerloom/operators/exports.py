@@ -20,7 +20,7 @@ from ledgerloom.functions.csv_text import (
 from ledgerloom.functions.dates import format_date, match_date
 from ledgerloom.operators.layouts import resolve_layouts
 from ledgerloom.plans.running import number_by_position
-from ledgerloom.plans.staging import compute_once, materialize
+from ledgerloom.plans.staging import broadcast_if_small, compute_once, materialize
 from ledgerloom.schemas import CANONICAL_COLUMNS, TRANSACTION
 
 
@@ -108,10 +108,15 @@ class Exports:
     def __init__(self, files: DataFrame, lines: DataFrame, sidecars: DataFrame):
         self.layouts = materialize(resolve_layouts(files, sidecars))
         self.lines = lines
+        self._export_count = self.layouts.count()
+
+    def lookup(self, per_export: DataFrame) -> DataFrame:
+        """Ready a table of at most one row per export for joining to the records."""
+        return broadcast_if_small(per_export, self._export_count)
 
     def parse(self) -> DataFrame:
         """Every record of every export, for a single pass; see `parse_records`."""
-        return parse_records(self.lines, self.layouts)
+        return parse_records(self.lines, self.lookup(self.layouts))
 
     @cached_property
     def records(self) -> DataFrame:
@@ -135,7 +140,7 @@ class Exports:
         values = F.transform("other_fields", lambda place: field_value(F.col("fields"), place))
         return (
             self.records.where(F.col("problem").isNull())
-            .join(damaged, "file_id", "left_anti")
+            .join(self.lookup(damaged), "file_id", "left_anti")
             .withColumn("other_values", values)
         )
 
@@ -156,7 +161,7 @@ class Exports:
         """The lines that keep a mapped export from being readable."""
         mapped = self.layouts.where(F.col("layout_problem").isNull())
         return (
-            parse_records(self.lines, mapped)
+            parse_records(self.lines, self.lookup(mapped))
             .where(F.col("problem").isNotNull())
             .select("file_id", "line_no", "line_text", "problem")
         )
@@ -167,7 +172,7 @@ def text_cells(exports: Exports) -> DataFrame:
 
     An empty field gives the empty string and a missing one null; surplus fields are dropped.
     """
-    layouts = exports.layouts.where(F.col("column_names").isNotNull())
+    layouts = exports.lookup(exports.layouts.where(F.col("column_names").isNotNull()))
     return (
         compute_once(split_records(exports.lines, layouts), "fields")
         .where(F.col("fields").isNotNull())

@@ -28,8 +28,11 @@ _NO_DAY = -(1 << 40)
 def score_candidates(compared: DataFrame, keys: DataFrame) -> DataFrame:
     """Add `shared_keys`, `union_keys` and `overlap_pct`, given materialized `key_sets`."""
     pairs = materialize(with_sizes(_distinct_pairs(compared), keys))
-    shared = count_shared(pairs, keys).select(*PAIR, "shared")
-    counted = pairs.join(shared, PAIR, "left").fillna(0, ["shared"])
+    is_itself = F.col("left_id") == F.col("right_id")
+    shared = count_shared(pairs.where(~is_itself), keys).select(*PAIR, "shared")
+    counted = pairs.join(shared, PAIR, "left").withColumn(
+        "shared", F.coalesce("shared", F.when(is_itself, F.col("left_size")).otherwise(0))
+    )
     return compared.join(counted, PAIR).select(*compared.columns, *_score_columns())
 
 

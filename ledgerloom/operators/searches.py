@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from ledgerloom.functions.globs import glob_regex, literal_anchor, literal_ends
 from ledgerloom.operators.statements import check_statements
-from ledgerloom.plans.staging import materialize
+from ledgerloom.plans.staging import broadcast_if_small, materialize, spread
 
 
 def match_patterns(searches: DataFrame, files: DataFrame) -> DataFrame:
@@ -28,7 +28,8 @@ def match_patterns(searches: DataFrame, files: DataFrame) -> DataFrame:
     )
     forms = patterns.select("form_id", "form", F.size("form").alias("depth")).distinct()
     matches = (
-        files.withColumn("segments", F.split("file_path", "/"))
+        spread(files)
+        .withColumn("segments", F.split("file_path", "/"))
         .withColumn("depth", F.size("segments"))
         .join(forms, "depth")
         .withColumn("anchor", literal_anchor(F.col("segments"), F.col("form")))
@@ -45,7 +46,7 @@ def list_candidates(searches: DataFrame, statement_files: DataFrame) -> DataFram
     The probe's columns are `probe_id`, `probe_problem` and `probe_missing_columns`. A probe
     that is not among the statements has the problem 'not_found'.
     """
-    statements = materialize(check_statements(statement_files).drop("folder", "file_format"))
+    statements = check_statements(statement_files).drop("folder", "file_format")
     probes = statements.toDF("probe_id", "probe_path", "probe_problem", "probe_missing_columns")
     problem = F.when(F.col("probe_id").isNull(), "not_found").otherwise(F.col("probe_problem"))
     probed = searches.join(probes, "probe_path", "left").withColumn("probe_problem", problem)
@@ -71,7 +72,7 @@ def searched_statements(candidates: DataFrame) -> DataFrame:
     """The `file_id` of every usable probe and of its usable candidates."""
     usable_ids = F.array("probe_id", F.when(F.col("problem").isNull(), F.col("file_id")))
     probed = candidates.where(F.col("probe_problem").isNull())
-    return probed.select(F.explode(usable_ids).alias("file_id")).distinct()
+    return broadcast_if_small(probed.select(F.explode(usable_ids).alias("file_id")).distinct())
 
 
 def unusable_statements(candidates: DataFrame) -> DataFrame:

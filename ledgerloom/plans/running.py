@@ -23,39 +23,40 @@ def position_blocks(position: Column) -> list[Column]:
     return [F.shiftright(position, 2 * BLOCK_BITS), F.shiftright(position, BLOCK_BITS)]
 
 
+def fraction_block(fraction: Column) -> Column:
+    """A block for a value spread evenly from 0 to 1; the larger the group, the more blocks."""
+    return F.floor(fraction * F.ceil(F.col("_rows") / (SPLIT_ABOVE_ROWS << 2)))
+
+
 def running_sum(
     rows: DataFrame,
     value: Column,
     name: str,
     *,
     group: Sequence[str] = (),
-    blocks: Sequence[Column],
     order: Sequence[Column | str],
-    split_above: int = SPLIT_ABOVE_ROWS,
+    blocks: Sequence[Column],
 ) -> DataFrame:
-    """Add `name`: the sum of `value` over the group's rows up to and including each row.
+    """Add `name`: the sum of `value` over the group's rows, by `order`, up to each row.
 
-    Rows are ordered by `blocks`, then by `order`. `blocks` are integers, coarse to fine,
-    at which a large group may be cut. They and the `group` columns must not be null.
+    `blocks` are integers, coarse to fine, at which a large group may be cut; taken together
+    they must never decrease along `order`. They and the `group` columns must not be null.
     Null values add nothing. `rows` is read more than once, so materialize a costly input.
     """
     levels = [f"_block{depth}" for depth in range(len(blocks))]
     valued = rows.withColumn("_value", F.coalesce(value, F.lit(0)))
-    cut = split = valued.withColumns(dict(zip(levels, blocks)))
     if group:
-        large = F.broadcast(_largest_groups(rows, group, split_above))
-        split = cut.join(large, list(group))
-        cut = valued.join(large, list(group), "left").withColumns(
-            {
-                level: F.when(F.col("_rows").isNotNull(), block).otherwise(0)
-                for level, block in zip(levels, blocks)
-            }
-        )
+        large = F.broadcast(_largest_groups(rows, group))
+        only_if_large = [F.when(F.col("_rows").isNotNull(), block).otherwise(0) for block in blocks]
+        split = valued.join(large, list(group)).withColumns(dict(zip(levels, blocks)))
+        cut = valued.join(large, list(group), "left").withColumns(dict(zip(levels, only_if_large)))
+    else:
+        cut = split = valued.withColumns(dict(zip(levels, blocks)))
 
     keys = [*group, *levels]
     so_far = (
         Window.partitionBy(*keys)
-        .orderBy(*blocks, *order)
+        .orderBy(*order)
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
     total = F.col("_within") + F.coalesce("_offset", F.lit(0))
@@ -71,11 +72,11 @@ def number_rows(
     name: str,
     *,
     group: Sequence[str] = (),
-    blocks: Sequence[Column],
     order: Sequence[Column | str],
+    blocks: Sequence[Column],
 ) -> DataFrame:
     """Add `name`: each row's place in its group, from 1. See `running_sum`."""
-    return running_sum(rows, F.lit(1), name, group=group, blocks=blocks, order=order)
+    return running_sum(rows, F.lit(1), name, group=group, order=order, blocks=blocks)
 
 
 def number_by_position(
@@ -83,14 +84,14 @@ def number_by_position(
 ) -> DataFrame:
     """Add `name`: the `position` column with its gaps closed, from 1 in each group."""
     blocks = position_blocks(F.col(position))
-    return number_rows(rows, name, group=group, blocks=blocks, order=[position])
+    return number_rows(rows, name, group=group, order=[position], blocks=blocks)
 
 
-def _largest_groups(rows: DataFrame, group: Sequence[str], split_above: int) -> DataFrame:
+def _largest_groups(rows: DataFrame, group: Sequence[str]) -> DataFrame:
     return (
         rows.groupBy(*group)
         .agg(F.count("*").alias("_rows"))
-        .where(F.col("_rows") > split_above)
+        .where(F.col("_rows") > SPLIT_ABOVE_ROWS)
         .orderBy(F.desc("_rows"), *group)
         .limit(MAX_SPLIT_GROUPS)
     )

@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+MAX_BROADCAST_ROWS = 250_000
+
 _CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 
@@ -38,6 +40,24 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def broadcast_if_small(rows: DataFrame, count: int | None = None) -> DataFrame:
+    """Mark narrow rows for broadcast if there are few; with more, a join shuffles as usual.
+
+    Spark cannot tell the size of a materialized join, and would shuffle the other side
+    just in case. The rows are counted here unless their `count` is given.
+    """
+    count = rows.count() if count is None else count
+    return F.broadcast(rows) if count <= MAX_BROADCAST_ROWS else rows
+
+
+def spread(rows: DataFrame) -> DataFrame:
+    """Deal rows out to all cores, ahead of a step that makes much work of each one.
+
+    Spark sizes tasks by their input, and would give all of that work to a few.
+    """
+    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism)
+
+
 def local_table(spark: SparkSession, rows: Iterable[tuple], schema: str) -> DataFrame:
     """A table of a job's arguments, such as paths, sent as Arrow so that its size is known."""
     struct = StructType.fromDDL(schema)

@@ -4,25 +4,30 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-# Rows are often joined to their file and then grouped by it. By default Spark leaves a
-# skewed join partition whole in that case, to save the grouping a shuffle.
-_ALWAYS_SPLIT_SKEW = "spark.sql.adaptive.forceOptimizeSkewedJoin"
+_JOIN_SETTINGS = {
+    # Rows are often joined to their file and then grouped by it. By default Spark leaves a
+    # skewed join partition whole in that case, to save the grouping a shuffle.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Skip the sorts of a join once every partition of one side is seen to be this small.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+}
 
 _DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
-    _ALWAYS_SPLIT_SKEW: "true",
 }
 
 
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session with the library's defaults, overridden by `settings`."""
     builder = SparkSession.builder.appName("ledgerloom")
-    return builder.config(map={**_DEFAULTS, **(settings or {})}).getOrCreate()
+    return tune_joins(builder.config(map={**_DEFAULTS, **(settings or {})}).getOrCreate())
 
 
-def split_skewed_joins(spark: SparkSession) -> None:
-    """Have Spark split every skewed join, unless the session's owner chose otherwise."""
-    if spark.conf.get(_ALWAYS_SPLIT_SKEW, None) is None:
-        spark.conf.set(_ALWAYS_SPLIT_SKEW, "true")
+def tune_joins(spark: SparkSession) -> SparkSession:
+    """Have Spark split every skewed join. A setting made by the session's owner stays."""
+    for name, value in _JOIN_SETTINGS.items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)
+    return spark

@@ -25,25 +25,19 @@ def read_lines(spark: SparkSession, files: Sequence[InputFile]) -> DataFrame:
 
 def read_records(spark: SparkSession, files: Sequence[InputFile]) -> DataFrame:
     """Like `read_lines`, but a record is one row, numbered by its first line, without its end."""
-    lines = read_lines(spark, files)
-    spanned = materialize(_lines_of_long_records(lines))
-    pieces = F.sort_array(F.collect_list(F.struct("line_no", "line_text")))
-    rejoined = (
-        lines.join(spanned, ["file_id", "line_no"])
-        .groupBy("file_id", "first_line")
-        .agg(F.array_join(pieces["line_text"], "\n"))
-    )
+    records = read_lines(spark, files)
+    odd_lines = materialize(_lines_with_odd_quotes(records))
+    if not odd_lines.where("opens").isEmpty():
+        records = _rejoin(records, broadcast_if_small(materialize(_spanned_lines(odd_lines))))
     text = F.col("line_text")
     without_end = F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text)
-    records = lines.join(spanned, ["file_id", "line_no"], "left_anti").union(rejoined)
-    return materialize(records.withColumn("line_text", without_end))
+    return records.withColumn("line_text", without_end)
 
 
 def headers(records: DataFrame) -> DataFrame:
     """The `header_text` of each file that is not empty."""
-    return records.where(F.col("line_no") == 1).select("file_id", "line_text").toDF(
-        "file_id", "header_text"
-    )
+    first_records = records.where(F.col("line_no") == 1)
+    return materialize(first_records.select("file_id", F.col("line_text").alias("header_text")))
 
 
 def after_header(records: DataFrame) -> DataFrame:
@@ -51,32 +45,46 @@ def after_header(records: DataFrame) -> DataFrame:
     return records.where((F.col("line_no") > 1) & (F.col("line_text") != ""))
 
 
-def _lines_of_long_records(lines: DataFrame) -> DataFrame:
-    """Each `line_no` of a record that spans lines, with the record's `first_line`.
-
-    Such a record runs from one line with an odd number of quotes to the next. A line with a
-    stray quote fits neither role or finds no partner, and stays a malformed record by itself.
-    """
+def _lines_with_odd_quotes(lines: DataFrame) -> DataFrame:
     text = F.col("line_text")
     quotes = F.octet_length(text) - F.octet_length(F.replace(text, F.lit('"'), F.lit("")))
-    odd_lines = lines.where(quotes % 2 == 1).select(
+    return lines.where(quotes % 2 == 1).select(
         "file_id",
         "line_no",
         ends_inside_quotes(text).alias("opens"),
         starts_inside_quotes(text).alias("closes"),
     )
-    odd = materialize(number_by_position(materialize(odd_lines), "turn", "line_no", ["file_id"]))
+
+
+def _spanned_lines(odd_lines: DataFrame) -> DataFrame:
+    """Each `line_no` of a record that spans lines, with the record's `first_line`.
+
+    Such a record runs from one line with an odd number of quotes to the next. A line with a
+    stray quote fits neither role or finds no partner, and stays a malformed record by itself.
+    """
+    odd = materialize(number_by_position(odd_lines, "turn", "line_no", group=["file_id"]))
     openers = odd.where("opens").select("file_id", "turn", F.col("line_no").alias("first_line"))
     closers = odd.where("closes").withColumn("turn", F.col("turn") - 1)
-    spans = materialize(openers.join(closers, ["file_id", "turn"]))
+    spans = openers.join(closers, ["file_id", "turn"])
+    if not closers.where("opens").isEmpty():
+        spans = _every_other_span(materialize(spans))
+    line_no = F.explode(F.sequence("first_line", "line_no")).alias("line_no")
+    return spans.select("file_id", "first_line", line_no)
 
-    # Where lines could close one record or open the next, every other span is a real one.
-    chained = number_by_position(spans, "span_no", "turn", ["file_id"]).withColumn(
-        "chain", F.col("turn") - F.col("span_no")
-    )
+
+def _every_other_span(spans: DataFrame) -> DataFrame:
+    """Where a line could close one record or open the next, it does only the first."""
+    numbered = number_by_position(spans, "span_no", "turn", group=["file_id"])
+    chained = numbered.withColumn("chain", F.col("turn") - F.col("span_no"))
     starts = chained.groupBy("file_id", "chain").agg(F.min("turn").alias("first_turn"))
-    return (
-        chained.join(starts, ["file_id", "chain"])
-        .where((F.col("turn") - F.col("first_turn")) % 2 == 0)
-        .select("file_id", "first_line", F.explode(F.sequence("first_line", "line_no")).alias("line_no"))
+    is_real = (F.col("turn") - F.col("first_turn")) % 2 == 0
+    return chained.join(starts, ["file_id", "chain"]).where(is_real)
+
+
+def _rejoin(lines: DataFrame, spanned: DataFrame) -> DataFrame:
+    place = ["file_id", "line_no"]
+    pieces = F.sort_array(F.collect_list(F.struct("line_no", "line_text")))["line_text"]
+    long_records = materialize(
+        lines.join(spanned, place).groupBy("file_id", "first_line").agg(F.array_join(pieces, "\n"))
     )
+    return lines.join(spanned, place, "left_anti").union(long_records)

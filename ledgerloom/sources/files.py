@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerloom.filesystem import FileStatus, FileSystem, literal_path
-from ledgerloom.plans.staging import local_table, materialize, scratch_folder
+from ledgerloom.plans.staging import broadcast_if_small, local_table, materialize, scratch_folder
 
 _LISTING_THREADS = 16
 _SCHEME_AND_HOST = re.compile(r"(?:[A-Za-z][\w+.-]*:(?://[^/]*)?(?=/))?")
@@ -88,7 +88,7 @@ def scan_paths(files: Sequence[InputFile]) -> list[str]:
 def file_ids(spark: SparkSession, files: Sequence[InputFile]) -> DataFrame:
     """`file_id` by `uri`, the value of a scan's `_metadata.file_path`."""
     rows = [(file.status.uri, file.file_id) for file in files]
-    return local_table(spark, rows, "uri string, file_id bigint")
+    return broadcast_if_small(local_table(spark, rows, "uri string, file_id bigint"), len(rows))
 
 
 def number_scanned_rows(scan: DataFrame, files: Sequence[InputFile], *columns: Column) -> DataFrame:
@@ -105,11 +105,12 @@ def number_scanned_rows(scan: DataFrame, files: Sequence[InputFile], *columns: C
     values = scan.select(*columns).columns
     rows = materialize(scan.select(*columns, *(place[name].alias(name) for name in place)))
     rows_so_far = F.sum("rows").over(Window.partitionBy("uri").orderBy("split"))
-    splits = (
+    splits = materialize(
         rows.groupBy("uri", "split")
         .agg(F.count("*").alias("rows"), F.max("serial").alias("last_serial"))
         .select("uri", "split", (rows_so_far - F.col("last_serial")).alias("shift"))
         .join(file_ids(scan.sparkSession, files), "uri")
     )
     row_no = (F.col("serial") + F.col("shift")).alias("row_no")
-    return rows.join(splits, ["uri", "split"]).select("file_id", row_no, *values)
+    placed = rows.join(broadcast_if_small(splits), ["uri", "split"])
+    return placed.select("file_id", row_no, *values)

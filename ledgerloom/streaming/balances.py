@@ -6,6 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ledgerloom.operators import report
 from ledgerloom.operators.balances import balance_history, newest_row, parse_balance_rows
+from ledgerloom.plans.staging import materialize
 from ledgerloom.sinks.store import Store, Table
 from ledgerloom.streaming.runner import start, start_upserts
 
@@ -46,7 +47,7 @@ def track_subtotals(
 
     def publish(changed: DataFrame) -> None:
         store = Store(changed.sparkSession, store_dir)
-        store.upsert(CURRENT_BALANCES, changed)
+        store.upsert(CURRENT_BALANCES, materialize(changed))
         entries = report.listed_rows(manifest, store.read(CURRENT_BALANCES))
         store.overwrite(SUBTOTALS, report.sum_by_type(report.join_categories(entries, categories)))
         store.commit()

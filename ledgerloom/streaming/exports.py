@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ledgerloom.operators.exports import parse_records
 from ledgerloom.operators.profiles import amount_mean
-from ledgerloom.plans.staging import materialize
+from ledgerloom.plans.staging import broadcast_if_small, materialize
 from ledgerloom.schemas import TRANSACTION
 from ledgerloom.sinks.ledger_store import LedgerStore
 from ledgerloom.sinks.store import Store, Table
@@ -38,6 +38,7 @@ def import_lines(
     The ledgers themselves tell what has been seen, so a repeat is recognised however late
     it comes, and no second copy of them is kept as stream state.
     """
+    layouts = broadcast_if_small(layouts)
 
     def merge(lines: DataFrame) -> None:
         records = materialize(_judge_records(lines, layouts))
@@ -55,8 +56,9 @@ def track_profiles(
     """Keep `EXPORT_PROFILES`: each ledger's record and error counts, dates and amounts."""
     is_sound = F.col("problem").isNull()
     txn_date, amount = (F.when(is_sound, F.col(name)) for name in ("txn_date", "amount"))
+    mapped = broadcast_if_small(layouts.where(F.col("layout_problem").isNull()))
     profiles = (
-        parse_records(export_lines, layouts.where(F.col("layout_problem").isNull()))
+        parse_records(export_lines, mapped)
         .groupBy("ledger_name")
         .agg(
             F.count("*").alias("record_count"),

@@ -25,7 +25,7 @@ def start(
     return (
         stream.writeStream.outputMode("update")
         .option("checkpointLocation", f"{store_dir}/progress")
-        .foreachBatch(lambda batch, _: apply_batch(materialize(batch)))
+        .foreachBatch(lambda batch, _: apply_batch(batch))
         .trigger(**trigger)
         .start()
     )
@@ -38,7 +38,7 @@ def start_upserts(
 
     def upsert(changed: DataFrame) -> None:
         store = Store(changed.sparkSession, store_dir)
-        store.upsert(table, changed)
+        store.upsert(table, materialize(changed))
         store.commit()
 
     return start(aggregates, store_dir, upsert, interval)
