@@ -99,11 +99,12 @@ def stem_texts(batches: Iterator[pa.Array], stop_words: frozenset[str]) -> Itera
         words = _WORD.findall(piece.lower())
         return " ".join(stem(word) for word in words if word not in stop_words) or None
 
+    stop_list = pa.array(stop_words, pa.string())
     for texts in batches:
         lists = pc.split_pattern(texts.cast(pa.string()), " ")
         encoded = pc.ascii_trim(lists.values, _PUNCTUATION).dictionary_encode()
         pieces = encoded.dictionary
-        is_wordy = pc.invert(pc.ascii_is_decimal(pieces))
+        is_wordy = pc.or_(pc.invert(pc.ascii_is_decimal(pieces)), pc.is_in(pieces, stop_list))
         stemmed = [*map(stem_piece, pieces.filter(is_wordy).to_numpy(zero_copy_only=False))]
         pieces = pc.replace_with_mask(pieces, is_wordy, pa.array(stemmed, pa.string()))
         spaced = pc.binary_join_element_wise(pieces, "", " ").fill_null("").take(encoded.indices)

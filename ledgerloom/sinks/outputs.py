@@ -15,10 +15,11 @@ logger = logging.getLogger(__name__)
 
 MAX_LOGGED_PROBLEMS = 100
 
-# Standard CSV. Spark's defaults escape with backslashes and trim spaces.
+# Standard CSV. Spark's defaults escape with backslashes, trim spaces and drop NULs.
 CSV_OPTIONS = {
     "header": "true",
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "lineSep": "\n",
     "emptyValue": "",
     "ignoreLeadingWhiteSpace": "false",

@@ -45,3 +45,11 @@ def awkward_dir(spark, tmp_path_factory) -> str:
 @pytest.fixture(scope="session")
 def empty_dir(spark, tmp_path_factory) -> str:
     return write_tables(spark, tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture
+def inbox(tmp_path) -> Path:
+    """An empty folder whose name needs escaping both in URIs and in glob patterns."""
+    folder = tmp_path / "my {books} 100%+é"
+    folder.mkdir()
+    return folder
