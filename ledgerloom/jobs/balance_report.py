@@ -9,10 +9,12 @@ from ledgerloom.functions.amounts import format_fixed
 from ledgerloom.functions.dates import format_date
 from ledgerloom.operators import balances, report
 from ledgerloom.plans.staging import materialize
-from ledgerloom.sinks.outputs import report_problems, write_csv
+from ledgerloom.sinks.outputs import check_csv_header, report_problems, write_csv
 from ledgerloom.sinks.store import Store, Table
 from ledgerloom.sources.balance_files import read_balance_rows, read_categories, read_manifest
 
+REPORT_COLUMNS = ("Account Name", "Amount", "Date", "Total", "account_type")
+
 LATEST_BALANCES = Table(
     "latest_balances",
     "file_id bigint, row_no bigint, balance_date date, amount decimal(18,2), account_name string",
@@ -66,6 +68,7 @@ def publish_report(
         "account_type": "account_type",
     }
     write_csv(rows, f"{output_dir}/balances.csv", columns, ["line_no", "account_type"], sep)
+    check_csv_header(rows.sparkSession, f"{output_dir}/balances.csv", REPORT_COLUMNS, sep)
     return BalanceReport(rows, publish_subtotals(rows, output_dir, sep))
 
 

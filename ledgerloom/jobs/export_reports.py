@@ -59,7 +59,11 @@ def store_canonical_csv(exports: Exports, store: Store) -> DataFrame:
 
 def write_download(ledger_rows: DataFrame, path: str) -> None:
     """Write one ledger in its own order, under the header Date,Amount,Description."""
-    columns = {"Date": format_date(F.col("txn_date")), "Amount": "amount", "Description": "description"}
+    columns = {
+        "Date": format_date(F.col("txn_date")),
+        "Amount": "amount",
+        "Description": "description",
+    }
     write_csv(ledger_rows, path, columns, order=["row_no"])
 
 

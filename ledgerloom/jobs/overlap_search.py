@@ -10,6 +10,7 @@ from ledgerloom.functions.amounts import format_fixed
 from ledgerloom.functions.text import ENGLISH_STOP_WORDS
 from ledgerloom.operators import overlap, searches
 from ledgerloom.operators.statements import key_sets, prepare_transactions
+from ledgerloom.plans.set_joins import PAIR
 from ledgerloom.plans.staging import local_table, materialize
 from ledgerloom.schemas import TABLE_SCHEMAS
 from ledgerloom.sinks.outputs import report_problems, write_csv
@@ -84,7 +85,7 @@ def score_searches(
     searched = searches.searched_statements(candidates)
     keys = materialize(key_sets(prepare_transactions(searched, statement_rows, stop_words)))
     scores = overlap.score_candidates(searches.comparisons(candidates), keys)
-    return scores.drop(*overlap.PAIR).withColumn("pct_text", format_fixed(F.col("overlap_pct")))
+    return scores.drop(*PAIR).withColumn("pct_text", format_fixed(F.col("overlap_pct")))
 
 
 def report_unusable(candidates: DataFrame, output_dir: str) -> DataFrame:

@@ -73,7 +73,9 @@ def proposed_sidecars(exports: Exports, guesses: DataFrame) -> DataFrame:
 def _contexts() -> Column:
     """Three ever wider circles of columns that are probably used in the same way."""
     return F.array(
-        F.xxhash64("index", "names", "ledger_name"), F.xxhash64("index", "names"), F.xxhash64("name")
+        F.xxhash64("index", "names", "ledger_name"),
+        F.xxhash64("index", "names"),
+        F.xxhash64("name"),
     )
 
 

@@ -28,11 +28,12 @@ def forecast_balances(movements: DataFrame, cut_off: date, trial_days: int = 90)
     history = movements.where(F.col("balance_date") < cut_off)
     dampings = _learn_dampings(_extend_trends(history, cut_off - timedelta(days=trial_days)))
     damping = F.coalesce("damping", "steadiness")
-    predicted = F.round(F.col("last_amount") + damping * F.col("trend"), 2)
+    change = damping * F.col("trend")
+    predicted = F.round(F.col("last_amount") + change, 2).alias("predicted_amount")
     return (
         _extend_trends(movements, cut_off)
         .join(F.broadcast(dampings), "steadiness", "left")
-        .select("file_id", "balance_date", "amount", "last_amount", predicted.alias("predicted_amount"))
+        .select("file_id", "balance_date", "amount", "last_amount", predicted)
     )
 
 

@@ -27,7 +27,8 @@ def predict_spend_categories(
     is_training = F.col("spend_category").isNotNull() & (F.col("txn_date") < cut_off)
     training = statement_rows.where(is_training)
     others = statement_rows.where(~F.coalesce(is_training, F.lit(False)))
-    commonest = training.groupBy("spend_category").count().orderBy(F.desc("count"), "spend_category")
+    label_counts = training.groupBy("spend_category").count()
+    commonest = label_counts.orderBy(F.desc("count"), "spend_category")
     labels = [row.spend_category for row in commonest.take(MAX_LABELS)]
     if not labels:
         return others.withColumn("predicted_category", F.lit(None).cast("string"))
@@ -48,9 +49,13 @@ def _with_terms(rows: DataFrame, stop_words: Collection[str]) -> DataFrame:
     amount = F.nanvl("amount", F.lit(None))
     size = F.least(F.log2(F.abs(amount) + 1), F.lit(64))
     payee = payee_of(normalize_description(F.col("description"), stop_words))
-    return rows.withColumn("terms", F.concat_ws(" ", payee, tagged("amount", F.signum(amount), size)))
+    return rows.withColumn(
+        "terms", F.concat_ws(" ", payee, tagged("amount", F.signum(amount), size))
+    )
 
 
 def _with_features(rows: DataFrame) -> DataFrame:
-    hashing = HashingTF(inputCol="words", outputCol="features", numFeatures=_HASHED_FEATURES, binary=True)
+    hashing = HashingTF(
+        inputCol="words", outputCol="features", numFeatures=_HASHED_FEATURES, binary=True
+    )
     return hashing.transform(rows.withColumn("words", words_of(F.col("terms"))))

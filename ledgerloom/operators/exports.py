@@ -19,6 +19,7 @@ from ledgerloom.functions.csv_text import (
 )
 from ledgerloom.functions.dates import format_date, match_date
 from ledgerloom.operators.layouts import resolve_layouts
+from ledgerloom.plans.copies import group_copies
 from ledgerloom.plans.running import number_by_position
 from ledgerloom.plans.staging import broadcast_if_small, compute_once, materialize
 from ledgerloom.schemas import CANONICAL_COLUMNS, TRANSACTION
@@ -196,6 +197,24 @@ def canonical_csv(exports: Exports) -> DataFrame:
     return headers.union(numbered.select("file_id", F.col("record_no") + 1, "csv_text"))
 
 
+def repeated_exports(exports: Exports) -> DataFrame:
+    """Readable exports with the same distinct transactions as one of a smaller `file_id`.
+
+    Layout and line order do not matter. Exports without records repeat nothing.
+    """
+    transaction = F.struct(*TRANSACTION, *map(F.isnull, TRANSACTION))
+    members = exports.readable_records().select("file_id", transaction).toDF("set_id", "member")
+    ledgers = exports.layouts.select("file_id", "ledger_name")
+    return (
+        group_copies(members.distinct())
+        .withColumnsRenamed({"set_id": "file_id", "size": "transaction_count"})
+        .where(F.col("file_id") != F.col("original_id"))
+        .join(ledgers, "file_id")
+        .join(ledgers.toDF("original_id", "original_ledger"), "original_id")
+        .select("file_id", "ledger_name", "original_id", "original_ledger", "transaction_count")
+    )
+
+
 def covered_periods(exports: Exports) -> DataFrame:
     """Per ledger, the unbroken runs of days that its exports span, and the gap before each.
 

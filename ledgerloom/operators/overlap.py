@@ -8,8 +8,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.operators.searches import comparisons
-from ledgerloom.operators.statements import MATCH_KEY, key_digest
+from ledgerloom.operators.statements import MATCH_KEY, as_members, key_digest, key_sets
 from ledgerloom.plans.set_joins import (
+    PAIR,
+    SIZED_PAIR,
     attach_to_sides,
     common_members,
     count_shared,
@@ -19,8 +21,6 @@ from ledgerloom.plans.set_joins import (
 )
 from ledgerloom.plans.staging import materialize
 
-PAIR = ["left_id", "right_id"]
-
 # Stands for a null date. It is further from every real day than any tolerance.
 _NO_DAY = -(1 << 40)
 
@@ -46,11 +46,7 @@ def best_matches(scores: DataFrame) -> DataFrame:
 
 def shared_transactions(compared: DataFrame, keys: DataFrame) -> DataFrame:
     """The `transaction_keys` behind each score, with their first row on either side."""
-    members = materialize(
-        keys.select(
-            F.col("file_id").alias("set_id"), key_digest().alias("member"), "first_row_no", *MATCH_KEY
-        )
-    )
+    members = materialize(as_members(keys, "first_row_no", *MATCH_KEY))
     common = common_members(with_sizes(compared.drop("file_path"), members), members)
     return common.select(
         "search_id",
@@ -64,18 +60,17 @@ def shared_transactions(compared: DataFrame, keys: DataFrame) -> DataFrame:
 def unmatched_transactions(candidates: DataFrame, prepared: DataFrame) -> DataFrame:
     """The rows of each usable probe that no candidate but the probe itself holds."""
     shown = ["row_no", "txn_date", "whole_amount", "description"]
-    rows = materialize(
-        prepared.select(F.col("file_id").alias("set_id"), key_digest().alias("member"), *shown)
-    )
+    rows = materialize(as_members(prepared, *shown))
     keys = materialize(rows.select("set_id", "member").distinct())
     others = comparisons(candidates).where(F.col("left_id") != F.col("right_id"))
-    matched = common_members(with_sizes(others.select("search_id", *PAIR), keys), keys)
+    common = common_members(with_sizes(others.select("search_id", *PAIR), keys), keys)
+    matched = common.select("search_id", "member").distinct()
     return (
         candidates.where(F.col("probe_problem").isNull())
         .select("search_id", F.col("probe_id").alias("set_id"))
         .distinct()
         .join(rows, "set_id")
-        .join(matched.select("search_id", "member").distinct(), ["search_id", "member"], "left_anti")
+        .join(matched, matched.columns, "left_anti")
         .select("search_id", *shown)
     )
 
@@ -86,17 +81,14 @@ def score_in_common_period(compared: DataFrame, prepared: DataFrame) -> DataFram
     A shared dated key always lies in that period, so only the two sizes need recounting,
     which is done from each statement's keys per day.
     """
-    keys = materialize(
-        prepared.where(F.col("txn_date").isNotNull())
-        .select(F.col("file_id").alias("set_id"), key_digest().alias("member"), "txn_date")
-        .distinct()
-    )
+    keys = materialize(key_sets(prepared.where(F.col("txn_date").isNotNull()), "txn_date"))
     spans = keys.groupBy("set_id").agg(
         F.count("*").alias("size"), F.min("txn_date").alias("from"), F.max("txn_date").alias("to")
     )
     periods = materialize(
         attach_to_sides(_distinct_pairs(compared), spans)
-        .where((F.col("left_from") <= F.col("right_to")) & (F.col("right_from") <= F.col("left_to")))
+        .where(F.col("left_from") <= F.col("right_to"))
+        .where(F.col("right_from") <= F.col("left_to"))
         .withColumn("first_date", F.greatest("left_from", "right_from"))
         .withColumn("last_date", F.least("left_to", "right_to"))
     )
@@ -112,7 +104,7 @@ def score_in_common_period(compared: DataFrame, prepared: DataFrame) -> DataFram
             )
         )
     )
-    shared = count_shared(periods.select(*PAIR, "left_size", "right_size"), keys)
+    shared = count_shared(periods.select(*SIZED_PAIR), keys)
     return (
         compared.join(sizes, PAIR, "left")
         .join(shared.select(*PAIR, "shared"), PAIR, "left")
@@ -139,16 +131,14 @@ def score_with_date_tolerance(compared: DataFrame, prepared: DataFrame, max_days
     )
     matching = _largest_matching(F.col("left.days"), F.col("right.days"), max_days)
     matched = common_members(pairs, series).groupBy(*PAIR).agg(F.sum(matching).alias("shared"))
-    return (
-        compared.join(pairs.join(matched, PAIR, "left").fillna(0, ["shared"]), PAIR)
-        .select(
-            "search_id",
-            "file_id",
-            F.col("left_size").alias("probe_keys"),
-            F.col("right_size").alias("candidate_keys"),
-            F.col("shared").alias("matched_keys"),
-            overlap_percent().alias("overlap_pct"),
-        )
+    counted = pairs.join(matched, PAIR, "left").fillna(0, ["shared"])
+    return compared.join(counted, PAIR).select(
+        "search_id",
+        "file_id",
+        F.col("left_size").alias("probe_keys"),
+        F.col("right_size").alias("candidate_keys"),
+        F.col("shared").alias("matched_keys"),
+        overlap_percent().alias("overlap_pct"),
     )
 
 
@@ -157,7 +147,11 @@ def _largest_matching(left: Column, right: Column, max_days: int) -> Column:
 
     def advance(at: Column, _: Column) -> Column:
         gap = F.get(left, at["left"]) - F.get(right, at["right"])
-        moves = {"left": gap <= max_days, "right": gap >= -max_days, "pairs": F.abs(gap) <= max_days}
+        moves = {
+            "left": gap <= max_days,
+            "right": gap >= -max_days,
+            "pairs": F.abs(gap) <= max_days,
+        }
         return F.struct(
             *(F.when(moves[name], at[name] + 1).otherwise(at[name]).alias(name) for name in moves)
         )

@@ -194,5 +194,7 @@ def _changes_by_type(closings: DataFrame, categories: DataFrame) -> DataFrame:
         .select("account_type", "amount", "count", F.inline(bookings))
         .where(F.col("month").isNotNull())
         .groupBy("account_type", "month")
-        .agg(F.sum(weight).alias("entry_count"), money_sum(weight * F.col("amount")).alias("amount"))
+        .agg(
+            F.sum(weight).alias("entry_count"), money_sum(weight * F.col("amount")).alias("amount")
+        )
     )

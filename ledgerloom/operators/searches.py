@@ -28,7 +28,7 @@ def match_patterns(searches: DataFrame, files: DataFrame) -> DataFrame:
     )
     forms = patterns.select("form_id", "form", F.size("form").alias("depth")).distinct()
     matches = (
-        spread(files)
+        spread(files, "file_path")
         .withColumn("segments", F.split("file_path", "/"))
         .withColumn("depth", F.size("segments"))
         .join(forms, "depth")

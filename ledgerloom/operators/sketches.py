@@ -8,7 +8,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.operators.statements import key_digest
-from ledgerloom.plans.set_joins import as_side, attach_to_sides, expand_copies, originals
+from ledgerloom.plans.copies import expand_copies, originals
+from ledgerloom.plans.set_joins import PAIR, as_side, attach_to_sides
 from ledgerloom.plans.staging import materialize
 
 # A theta sketch keeps 2^10 hashes, 8 KB. An overlap is then exact for small statements,
@@ -30,10 +31,10 @@ def summarize_statements(prepared: DataFrame) -> DataFrame:
 
 def estimate_scores(compared: DataFrame, summaries: DataFrame) -> DataFrame:
     """The `estimated_pct` of each comparison, from `summarize_statements` alone."""
-    pairs = compared.select("left_id", "right_id").distinct()
+    pairs = compared.select(*PAIR).distinct()
     sketched = attach_to_sides(pairs, summaries.withColumnRenamed("file_id", "set_id"))
-    estimates = sketched.select(*pairs.columns, _estimated_percent().alias("estimated_pct"))
-    return compared.join(estimates, pairs.columns).select("search_id", "file_id", "estimated_pct")
+    estimates = sketched.select(*PAIR, _estimated_percent().alias("estimated_pct"))
+    return compared.join(estimates, PAIR).select("search_id", "file_id", "estimated_pct")
 
 
 def near_copies(prepared: DataFrame, min_percent: float = 65) -> DataFrame:
@@ -60,12 +61,12 @@ def near_copies(prepared: DataFrame, min_percent: float = 65) -> DataFrame:
         as_side(banded, "left", "band")
         .join(as_side(banded, "right", "band"), "band")
         .where(F.col("left_id") <= F.col("right_id"))
-        .select("left_id", "right_id")
+        .select(*PAIR)
         .distinct()
     )
     similar = (
         attach_to_sides(pairs, summaries.select("set_id", "sketch"))
-        .select(*pairs.columns, _estimated_percent().alias("estimated_pct"))
+        .select(*PAIR, _estimated_percent().alias("estimated_pct"))
         .where(F.col("estimated_pct") >= min_percent)
     )
     return expand_copies(similar, copies).select(

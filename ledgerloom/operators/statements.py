@@ -79,9 +79,14 @@ def key_digest() -> Column:
     return F.unhex(F.concat(*halves))
 
 
-def key_sets(normalized: DataFrame, owner: str = "file_id") -> DataFrame:
-    """Each owner's distinct match keys, as the `set_id` and `member` of `plans.set_joins`."""
-    return normalized.select(F.col(owner).alias("set_id"), key_digest().alias("member")).distinct()
+def as_members(normalized: DataFrame, *details: str, owner: str = "file_id") -> DataFrame:
+    """Rows as the `set_id` and `member` of `plans.set_joins`, with any further columns."""
+    return normalized.select(F.col(owner).alias("set_id"), key_digest().alias("member"), *details)
+
+
+def key_sets(normalized: DataFrame, *key_parts: str, owner: str = "file_id") -> DataFrame:
+    """Each owner's distinct match keys `as_members`, with any parts of the key in plain."""
+    return as_members(normalized, *key_parts, owner=owner).distinct()
 
 
 def transaction_keys(prepared: DataFrame) -> DataFrame:

@@ -7,12 +7,11 @@ Sets are never joined on their members alone, because one member that many sets
 pair them all. Pairs are chosen first, and then each is checked by walking its smaller set.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerloom.plans.staging import materialize
-
-RARE_HOLDERS = 32
+PAIR = ["left_id", "right_id"]
+SIZED_PAIR = [*PAIR, "left_size", "right_size"]
 
 
 def set_sizes(members: DataFrame) -> DataFrame:
@@ -20,6 +19,12 @@ def set_sizes(members: DataFrame) -> DataFrame:
     return members.groupBy("set_id").agg(F.count("*").alias("size"))
 
 
+def as_side(rows: DataFrame, side: str, *shared: str) -> DataFrame:
+    """Rename `set_id` to `<side>_id`, and any other column but `shared` to `<side>_<name>`."""
+    names = {name: f"{side}_{name}" for name in rows.columns if name not in shared}
+    return rows.withColumnsRenamed({**names, "set_id": f"{side}_id"})
+
+
 def attach_to_sides(pairs: DataFrame, facts: DataFrame) -> DataFrame:
     """Add each column of `facts`, one row per `set_id`, as `left_*` and as `right_*`."""
     for side in ("left", "right"):
@@ -27,12 +32,6 @@ def attach_to_sides(pairs: DataFrame, facts: DataFrame) -> DataFrame:
     return pairs
 
 
-def as_side(rows: DataFrame, side: str, *shared: str) -> DataFrame:
-    """Rename `set_id` to `<side>_id`, and any other column but `shared` to `<side>_<name>`."""
-    names = {name: f"{side}_{name}" for name in rows.columns if name not in shared}
-    return rows.withColumnsRenamed({**names, "set_id": f"{side}_id"})
-
-
 def with_sizes(pairs: DataFrame, members: DataFrame) -> DataFrame:
     """Turn pairs into sized pairs."""
     return attach_to_sides(pairs, set_sizes(members)).fillna(0, ["left_size", "right_size"])
@@ -79,157 +78,3 @@ def union_size() -> Column:
 def overlap_percent() -> Column:
     """The Jaccard similarity of such a pair, from 0 to 100. Two empty sets give 0."""
     return F.coalesce(F.try_divide("shared", union_size()) * 100, F.lit(0.0))
-
-
-def fingerprint() -> Column:
-    """Aggregate: 128 bits that are equal for equal sets, in whatever order they are stored."""
-    halves = [F.bit_xor(F.xxhash64(F.lit(half), "member")) for half in ("high", "low")]
-    return F.struct(halves[0].alias("high"), halves[1].alias("low"))
-
-
-def group_copies(members: DataFrame) -> DataFrame:
-    """Each set's `size` and `original_id`: the smallest id among the sets equal to it."""
-    sets = members.groupBy("set_id").agg(F.count("*").alias("size"), fingerprint().alias("print"))
-    first_ids = sets.groupBy("size", "print").agg(F.min("set_id").alias("original_id"))
-    return materialize(sets.join(first_ids, ["size", "print"]).drop("print"))
-
-
-def originals(copies: DataFrame) -> DataFrame:
-    """One set of each group of `group_copies`."""
-    return copies.where(F.col("set_id") == F.col("original_id")).drop("original_id")
-
-
-def similar_originals(members: DataFrame, copies: DataFrame, min_percent: float) -> DataFrame:
-    """The sized pairs of originals that overlap by at least `min_percent`, with `shared`.
-
-    This is prefix filtering (Xiao et al., "Efficient similarity joins for near duplicate
-    detection", 2008). Members are ordered rarest first, and a member's `reach` is how many
-    of its set come no earlier. A pair shares no more than the reach of its rarest common
-    member, so members of low reach, which are the widespread ones, propose no pairs.
-    """
-    ranked = _rank_shared_members(members, copies)
-    size, reach = F.col("size"), F.col("reach")
-    as_smaller = ranked.where(reach * (100 + min_percent) >= size * 2 * min_percent)
-    as_larger = ranked.where(reach * 100 >= size * min_percent)
-    most_shared = F.least("left_reach", "right_reach")
-    both_sizes = F.col("left_size") + F.col("right_size")
-    candidates = (
-        as_side(as_smaller, "left", "member")
-        .join(as_side(as_larger, "right", "member"), "member")
-        .where(F.struct("left_size", "left_id") < F.struct("right_size", "right_id"))
-        .where(most_shared * (100 + min_percent) >= both_sizes * min_percent)
-        .select("left_id", "right_id", "left_size", "right_size")
-        .distinct()
-    )
-    counted = count_shared(candidates, ranked)
-    return counted.where(F.col("shared") * 100 >= union_size() * min_percent)
-
-
-def nested_originals(members: DataFrame, copies: DataFrame) -> DataFrame:
-    """The sized pairs of originals in which the right set holds all of the left one.
-
-    Such a set holds the left one's rarest member, so only its holders are checked.
-    """
-    counted = _count_holders(members, copies)
-    rarest = (
-        counted.groupBy("set_id", "size")
-        .agg(F.min(F.struct("holders", "member")).alias("rarest"), F.count("*").alias("count"))
-        .where(F.col("count") == F.col("size"))
-        .select("set_id", "size", "rarest.member")
-    )
-    candidates = (
-        as_side(rarest, "left", "member")
-        .join(as_side(counted, "right", "member"), "member")
-        .where(F.col("left_size") < F.col("right_size"))
-        .select("left_id", "right_id", "left_size", "right_size")
-    )
-    return count_shared(candidates, counted).where(F.col("shared") == F.col("left_size"))
-
-
-def expand_copies(pairs: DataFrame, copies: DataFrame) -> DataFrame:
-    """Turn pairs of originals into the pairs of their copies, as `low_id` and `high_id`.
-
-    An original paired with itself stands for the pairs within its group.
-    """
-    groups = copies.select(F.col("original_id").alias("set_id"), F.col("set_id").alias("copy"))
-    return (
-        attach_to_sides(pairs, groups)
-        .where((F.col("left_id") != F.col("right_id")) | (F.col("left_copy") < F.col("right_copy")))
-        .withColumn("low_id", F.least("left_copy", "right_copy"))
-        .withColumn("high_id", F.greatest("left_copy", "right_copy"))
-    )
-
-
-def best_holders(
-    left: DataFrame, right: DataFrame, min_percent: float, rare_holders: int = RARE_HOLDERS
-) -> DataFrame:
-    """For each left set, the right set that holds most of it, if that is `min_percent` or more.
-
-    Returns `left_id`, `right_id` and `shared`; ties go to the smallest `right_id`. Members
-    with up to `rare_holders` right sets are counted by a plain join. The widespread ones
-    are only looked up, for the pairs found that way and for one more pair per left set:
-    the best among the right sets that might share nothing else with it.
-    """
-    holders = right.groupBy("member").agg((F.count("*") <= rare_holders).alias("is_rare"))
-    held = materialize(left.join(holders, "member").withColumnRenamed("set_id", "left_id"))
-    right = right.withColumnRenamed("set_id", "right_id")
-    sizes = as_side(set_sizes(left), "left")
-    is_enough = F.col("shared") * 100 >= F.col("left_size") * min_percent
-    pair = ["left_id", "right_id"]
-    total = F.sum("shared").alias("shared")
-
-    widespread = held.where(~F.col("is_rare")).select("left_id", "member", F.lit(1).alias("shared"))
-    mostly_widespread = widespread.groupBy("left_id").agg(total).join(sizes, "left_id")
-    outsiders = _best_by_widespread_members(
-        widespread.join(mostly_widespread.where(is_enough), "left_id", "left_semi"), right
-    )
-    by_rare = held.where("is_rare").join(right, "member").select(*pair, F.lit(1).alias("shared"))
-    candidates = materialize(
-        by_rare.union(outsiders.select(*pair, F.lit(0))).groupBy(*pair).agg(total)
-    )
-    by_widespread = (
-        candidates.select(*pair).join(widespread, "left_id").join(right, ["right_id", "member"])
-    )
-    scores = candidates.union(by_widespread.select(*pair, "shared")).groupBy(*pair).agg(total)
-    return _best_right(scores).join(sizes, "left_id").where(is_enough).drop("left_size")
-
-
-def _best_by_widespread_members(left: DataFrame, right: DataFrame) -> DataFrame:
-    """Few different sets can be made of widespread members, so equal ones are merged first."""
-    left = left.select(F.col("left_id").alias("set_id"), "member")
-    right = right.withColumnRenamed("right_id", "set_id").join(left, "member", "left_semi")
-    left_copies = group_copies(left)
-    scores = (
-        as_side(left.join(originals(left_copies), "set_id"), "left", "member")
-        .join(as_side(right.join(originals(group_copies(right)), "set_id"), "right", "member"), "member")
-        .groupBy("left_id", "right_id")
-        .agg(F.count("*").alias("shared"))
-    )
-    best = _best_right(scores).withColumnRenamed("left_id", "original_id")
-    return left_copies.join(best, "original_id").withColumnRenamed("set_id", "left_id")
-
-
-def _best_right(scores: DataFrame) -> DataFrame:
-    first_of_best = F.min_by("right_id", F.struct(-F.col("shared"), "right_id"))
-    return scores.groupBy("left_id").agg(
-        first_of_best.alias("right_id"), F.max("shared").alias("shared")
-    )
-
-
-def _count_holders(members: DataFrame, copies: DataFrame) -> DataFrame:
-    """The members that several originals hold, with that number and their set's `size`."""
-    kept = members.select("set_id", "member").join(originals(copies), "set_id")
-    holders = kept.groupBy("member").agg(F.count("*").alias("holders"))
-    return materialize(kept.join(holders.where(F.col("holders") > 1), "member"))
-
-
-def _rank_shared_members(members: DataFrame, copies: DataFrame) -> DataFrame:
-    """Equally rare members get the same reach, so the window sees counts and not members."""
-    counted = _count_holders(members, copies)
-    commonest_first = Window.partitionBy("set_id").orderBy(F.desc("holders"))
-    reaches = (
-        counted.groupBy("set_id", "holders")
-        .count()
-        .select("set_id", "holders", F.sum("count").over(commonest_first).alias("reach"))
-    )
-    return materialize(counted.join(reaches, ["set_id", "holders"]).drop("holders"))

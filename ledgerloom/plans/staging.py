@@ -50,12 +50,12 @@ def broadcast_if_small(rows: DataFrame, count: int | None = None) -> DataFrame:
     return F.broadcast(rows) if count <= MAX_BROADCAST_ROWS else rows
 
 
-def spread(rows: DataFrame) -> DataFrame:
-    """Deal rows out to all cores, ahead of a step that makes much work of each one.
+def spread(rows: DataFrame, *keys: str) -> DataFrame:
+    """Deal rows out to all cores by `keys`, ahead of a step that makes much work of each one.
 
     Spark sizes tasks by their input, and would give all of that work to a few.
     """
-    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism)
+    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *keys)
 
 
 def local_table(spark: SparkSession, rows: Iterable[tuple], schema: str) -> DataFrame:

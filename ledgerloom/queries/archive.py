@@ -21,7 +21,9 @@ def approx_similar_statements(spark: SparkSession, data_dir: str) -> DataFrame:
 def statement_families(spark: SparkSession, data_dir: str, min_percent: float = 50) -> DataFrame:
     """Statements that are copies or successive downloads of one history, by chains of overlap."""
     books = Books(spark, data_dir)
-    return archive.statement_families(books.usable_statements(), books.statement_keys(), min_percent)
+    return archive.statement_families(
+        books.usable_statements(), books.statement_keys(), min_percent
+    )
 
 
 def contained_statements(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,7 +41,7 @@ def minimal_statement_cover(spark: SparkSession, data_dir: str) -> DataFrame:
 def route_statements(spark: SparkSession, data_dir: str, min_percent: float = 50) -> DataFrame:
     """The ledger that each statement belongs to, judged by the transactions they share."""
     books = Books(spark, data_dir)
-    ledger_keys = materialize(key_sets(books.normalize(books["ledger_rows"]), "ledger_name"))
+    ledger_keys = materialize(key_sets(books.normalize(books["ledger_rows"]), owner="ledger_name"))
     return archive.route_statements(
         books.usable_statements(), books.statement_keys(), ledger_keys, min_percent
     )

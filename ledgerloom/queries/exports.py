@@ -4,7 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerloom.jobs import export_reports as job
 from ledgerloom.operators.columns import money_as_double
-from ledgerloom.operators.exports import covered_periods, judge_exports, text_cells
+from ledgerloom.operators.exports import (
+    covered_periods,
+    judge_exports,
+    repeated_exports,
+    text_cells,
+)
 from ledgerloom.plans.staging import scratch_folder
 from ledgerloom.queries.books import Books
 from ledgerloom.schemas import TRANSACTION
@@ -64,3 +69,8 @@ def export_csv(spark: SparkSession, data_dir: str, output_dir: str | None = None
 def export_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """The periods that each ledger's exports cover, and the gaps that still need an export."""
     return covered_periods(Books(spark, data_dir).exports())
+
+
+def duplicate_exports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exports that were handed in twice, in whatever layout and for whichever ledger."""
+    return repeated_exports(Books(spark, data_dir).exports())

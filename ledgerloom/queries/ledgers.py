@@ -126,3 +126,8 @@ def unusual_amounts(spark: SparkSession, data_dir: str, spreads: float = 10) ->
     """Payments far larger than is usual for their ledger, such as misplaced decimal points."""
     ledger_rows = Books(spark, data_dir)["ledger_rows"]
     return money_as_double(spending.unusual_payments(ledger_rows, spreads))
+
+
+def ledger_gaps(spark: SparkSession, data_dir: str, factor: int = 6) -> DataFrame:
+    """Unusually long stretches without a transaction, where an import may have been missed."""
+    return ledgers.silent_periods(Books(spark, data_dir)["ledger_rows"], factor)

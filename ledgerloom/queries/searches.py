@@ -27,7 +27,8 @@ def find_overlap(spark: SparkSession, data_dir: str, output_dir: str | None = No
     books = Books(spark, data_dir)
     statements = Statements(books["statement_files"], books["statement_rows"])
     output_dir = output_dir or scratch_folder(spark)
-    return job.run_searches(books["overlap_searches"], statements, output_dir, books.stop_words).best
+    results = job.run_searches(books["overlap_searches"], statements, output_dir, books.stop_words)
+    return results.best
 
 
 def overlap_scores(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

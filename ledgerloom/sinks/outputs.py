@@ -62,10 +62,15 @@ def write_csv(
     `columns` maps each heading to its value.
     """
     values = [F.col(value) if isinstance(value, str) else value for value in columns.values()]
-    table = assert_columns(rows.orderBy(*order).select(*values).toDF(*columns), list(columns))
+    table = rows.orderBy(*order).select(*values).toDF(*columns)
     publish(rows.sparkSession, table.write.format("csv").options(sep=sep, **CSV_OPTIONS), path)
 
 
+def check_csv_header(spark: SparkSession, path: str, expected: Sequence[str], sep: str) -> None:
+    """Raise unless the CSV at `path` reads back with exactly the expected columns."""
+    assert_columns(spark.read.options(sep=sep, **CSV_OPTIONS).csv(literal_path(path)), expected)
+
+
 def report_problems(problems: DataFrame, path: str, what: str) -> DataFrame:
     """Write every problem to a table, warn about the first ones and return the table."""
     written = write_table(problems, path)

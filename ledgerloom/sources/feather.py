@@ -41,7 +41,8 @@ def scan_feather(spark: SparkSession, paths: list[str], columns: Sequence[str])
             place = {"uri": pa.repeat(uri, size), "place": pa.array(range(start, start + size))}
             yield as_batch(size, values | place)
             start += size
-        yield as_batch(1, {"uri": pa.repeat(uri, 1), "column_names": pa.array([reader.schema.names])})
+        names = pa.array([reader.schema.names])
+        yield as_batch(1, {"uri": pa.repeat(uri, 1), "column_names": names})
 
     def decode(groups: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for group in groups:

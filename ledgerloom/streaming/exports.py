@@ -78,15 +78,15 @@ def track_profiles(
 def _judge_records(lines: DataFrame, layouts: DataFrame) -> DataFrame:
     problem = F.coalesce("problem", F.when(F.col("has_other_columns"), "extra_column"))
     strays = lines.where(F.col("line_text") != "").join(layouts, "file_id", "left_anti")
-    return (
-        parse_records(lines, layouts)
-        .withColumn("problem", problem)
-        .unionByName(strays.withColumn("problem", F.lit("unknown_export")), allowMissingColumns=True)
+    records = parse_records(lines, layouts).withColumn("problem", problem)
+    return records.unionByName(
+        strays.withColumn("problem", F.lit("unknown_export")), allowMissingColumns=True
     )
 
 
 def _quarantine(store: Store, refused: DataFrame) -> None:
-    store.append(QUARANTINE, refused.join(store.read(QUARANTINE), list(QUARANTINE.key), "left_anti"))
+    unlisted = refused.join(store.read(QUARANTINE), list(QUARANTINE.key), "left_anti")
+    store.append(QUARANTINE, unlisted)
     store.commit()
 
 

@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ledgerloom.functions.text import ENGLISH_STOP_WORDS
-from ledgerloom.operators.overlap import PAIR, best_matches, score_candidates
+from ledgerloom.operators.overlap import best_matches, score_candidates
 from ledgerloom.operators.searches import comparisons, searched_statements
 from ledgerloom.operators.statements import key_sets, prepare_transactions
+from ledgerloom.plans.set_joins import PAIR
 from ledgerloom.plans.staging import materialize
 from ledgerloom.sinks.store import Store, Table
 from ledgerloom.streaming.runner import start

@@ -27,21 +27,70 @@ DESCRIPTIONS = [
     "carriage\rreturn\r\nand more\r",
     "#hash first",
     "İSTANBUL ΟΔΟΣ Straße",
-    "café café x² ٣",
+    "cafe\u0301 café x² ٣",
     "\U0001f600 smile ～",
     "～ wave",
     "12345",
     "dying skies generalizations " * 450,
 ]
-DAYS = [None, date(1969, 12, 30), *(date(2024, month, day) for month in range(1, 6) for day in (1, 3, 6))]
+DAYS = [
+    None,
+    date(1969, 12, 30),
+    *(date(2024, month, day) for month in range(1, 6) for day in (1, 3, 6)),
+]
 AMOUNTS = [None, *map(Decimal, "0.00 -0.50 -4.75 -4.10 -5.00 12.30 1204.50 -90000.01".split())]
 
-GOOD_DATE_TEXTS = [None, "", "  ", "2024-1-5", " 2024-01-05 ", "2024-02-29", "2024-12-31", "1999-06-30"]
+GOOD_DATE_TEXTS = [
+    None,
+    "",
+    "  ",
+    "2024-1-5",
+    " 2024-01-05 ",
+    "2024-02-29",
+    "2024-12-31",
+    "1999-06-30",
+]
 GOOD_DATE_TEXTS += ["2024-10-02", "2024-10-01", "0001-01-01"]
-BAD_DATE_TEXTS = ["2023-02-29", "0000-01-01", "24-01-05", "2024-01-05\n", "\t2024-01-05", "2024-01-05T1"]
-GOOD_AMOUNT_TEXTS = [None, "", " ", "1,200.00", "1200", " +7.5 ", "-0.00", "-7.05", "0,001", "123,456,789"]
-BAD_AMOUNT_TEXTS = ["12,50", "4.999", "1e3", ".5", "5.", "- 5", "٣", "1" * 17, "12,345,678,901,234,567"]
-ACCOUNT_NAMES = [None, "", "Savings", "savings", "Savings ", "Card, \"gold\"", *map("Plan {}".format, range(40))]
+BAD_DATE_TEXTS = [
+    "2023-02-29",
+    "0000-01-01",
+    "24-01-05",
+    "2024-01-05\n",
+    "\t2024-01-05",
+    "2024-01-05T1",
+]
+GOOD_AMOUNT_TEXTS = [
+    None,
+    "",
+    " ",
+    "1,200.00",
+    "1200",
+    " +7.5 ",
+    "-0.00",
+    "-7.05",
+    "0,001",
+    "123,456,789",
+]
+BAD_AMOUNT_TEXTS = [
+    "12,50",
+    "4.999",
+    "1e3",
+    ".5",
+    "5.",
+    "- 5",
+    "٣",
+    "1" * 17,
+    "12,345,678,901,234,567",
+]
+ACCOUNT_NAMES = [
+    None,
+    "",
+    "Savings",
+    "savings",
+    "Savings ",
+    "Card, \"gold\"",
+    *map("Plan {}".format, range(40)),
+]
 
 DATE_FORMATS = ["%m/%d/%Y", "%Y%m%d", "%d-%b-%y", "%b %d, %Y", "(%d)[%m]$%Y.", "%d%b%Y", "%y!%m%d"]
 BROKEN_SIDECARS = [
@@ -62,12 +111,11 @@ BROKEN_SIDECARS = [
     ),
 ]
 FOLDERS = ["", "home/", "home/a b/", "home/{x}+%_/", "home/.hid/", "home/é[1]/", "/home/b/"]
-PATTERNS = [
-    "*", "*/*", "*/*/*", "home/**", "home/*/*.csv", "home/.*/*", "home/.*", "home/{x}+%_/*",
-    "home/é[[]1]/*", "home/é[1]/*", "home/[!a]*/s?.*", "home/*/s[0-3]*", "home/s[3-0]*",
-    "home/*/s[!3-0]*.*t", "home/*/[]s]*", "home/*/[^s]*", "home/*/[s-]*", "home/[", "home?a b/*",
-    "home[/]a b/*", "/*/*/*", "HOME/*", "*s*1*.*v*", "",
-]
+PATTERNS = """
+    * */* */*/* /*/*/* home/** home/*/*.csv home/.*/* home/.* home/{x}+%_/* HOME/* *s*1*.*v*
+    home/é[[]1]/* home/é[1]/* home/[!a]*/s?.* home/*/s[0-3]* home/s[3-0]* home/*/s[!3-0]*.*t
+    home/*/[]s]* home/*/[^s]* home/*/[s-]* home/[
+""".split() + ["home?a b/*", "home[/]a b/*", ""]
 
 
 def awkward_tables(seed: int) -> dict[str, list[tuple]]:
@@ -84,35 +132,51 @@ def awkward_tables(seed: int) -> dict[str, list[tuple]]:
 def _positions(rng: random.Random, count: int) -> list[int]:
     """Unique positions with small and huge gaps, some of them negative."""
     scales = (3, 20_000, 1 << 34)
-    return list(dict.fromkeys(rng.randrange(-scale, 40 * scale) for scale in rng.choices(scales, k=count)))
+    return list(
+        dict.fromkeys(rng.randrange(-scale, 40 * scale) for scale in rng.choices(scales, k=count))
+    )
 
 
 def _balances(rng: random.Random) -> dict[str, list[tuple]]:
     paths = [f"/books/history/ledger {n}.csv" for n in range(14)]
     paths += ["/books/ledger 1.csv", "/ledger 2", "/books/history/é%+.csv.csv"]
-    spellings = ["{}", " {}\t", " {}\r", "../..{}", "/.././/{}/", "x/../../../..{}/.", " {}\x85"]
+    spellings = [
+        "{}",
+        " {}\t",
+        "\u00a0{}\r",
+        "../..{}",
+        "/.././/{}/",
+        "x/../../../..{}/.",
+        "\u2003{}\x85",
+    ]
     lines = [rng.choice(spellings).format(path) for path in rng.choices(paths, k=30)]
-    lines += ["", " \t ", "ledger 3.csv", "./LEDGER 3.csv", "absent.csv", "/", ".."]
+    lines += ["", " \t\u00a0", "ledger 3.csv", "./LEDGER 3.csv", "absent.csv", "/", ".."]
     rows = []
     for file_id in range(2, len(paths) + 2):
         names = rng.sample(ACCOUNT_NAMES, 2) + rng.sample(ACCOUNT_NAMES[:12], 1)
         dates = rng.sample(GOOD_DATE_TEXTS, 3) * 3 + [rng.choice(BAD_DATE_TEXTS)]
         for row_no in _positions(rng, rng.choice([1, 2, 25])):
             amount = rng.choice(GOOD_AMOUNT_TEXTS * 3 + BAD_AMOUNT_TEXTS)
-            arrived = datetime(2024, 12, 1) + timedelta(microseconds=rng.choice([-1, 0, 10**12, -5 * 10**12]))
+            arrived = datetime(2024, 12, 1) + timedelta(
+                microseconds=rng.choice([-1, 0, 10**12, -5 * 10**12])
+            )
             rows.append((file_id, row_no, rng.choice(dates), amount, rng.choice(names), arrived))
     types = [None, "", "cash", "Cash", "loan", "\U0001f600", "～"]
     return {
         "manifest_lines": list(zip(_positions(rng, 60), lines)),
         "balance_files": list(enumerate(paths)),
         "balance_rows": rows,
-        "account_categories": [(rng.choice(ACCOUNT_NAMES[:25]), rng.choice(types)) for _ in range(30)],
+        "account_categories": [
+            (rng.choice(ACCOUNT_NAMES[:25]), rng.choice(types)) for _ in range(30)
+        ],
     }
 
 
 def _exports(rng: random.Random) -> dict[str, list[tuple]]:
     def sidecar(*entries: tuple) -> str:
-        return json.dumps({"columns": [dict(zip(("name", "source", "format"), e)) for e in entries]})
+        return json.dumps(
+            {"columns": [dict(zip(("name", "source", "format"), e)) for e in entries]}
+        )
 
     def field(text: str | None) -> str:
         text = text or ""
@@ -122,13 +186,23 @@ def _exports(rng: random.Random) -> dict[str, list[tuple]]:
     # Each layout is a sidecar, a date format and the header as (name, what it holds).
     plain = [("Date", 0), ("Amount", 1), ("Description", 2)]
     layouts = [
-        (sidecar(("Date", "When", form), ("Description", 'Memo, "x"')), form, [('Memo, "x"', 2), ("When", 0), plain[1]])
+        (
+            sidecar(("Date", "When", form), ("Description", 'Memo, "x"')),
+            form,
+            [('Memo, "x"', 2), ("When", 0), plain[1]],
+        )
         for form in DATE_FORMATS
     ]
-    swap = sidecar(("T", "Date"), ("Date", "Amount", "%d.%m.%Y"), ("Amount", "T"), ("Date", "Absent"))
+    swap = sidecar(
+        ("T", "Date"), ("Date", "Amount", "%d.%m.%Y"), ("Amount", "T"), ("Date", "Absent")
+    )
     layouts += [
         (swap, "%Y-%m-%d", [("Date", 1), ("Amount", 0), plain[2]]),
-        (sidecar(("Description", "Payee")), "%Y-%m-%d", [("Description", 3), *plain[:2], ("Payee", 2)]),
+        (
+            sidecar(("Description", "Payee")),
+            "%Y-%m-%d",
+            [("Description", 3), *plain[:2], ("Payee", 2)],
+        ),
         (sidecar(), "%Y-%m-%d", [("Amount", 3), *plain]),
         (sidecar(("Z", "Note")), "%Y-%m-%d", [("Note", 3), *plain, ("a,b", 2), ("", 3)]),
         (sidecar(("Memo", "Description")), "%Y-%m-%d", plain),
@@ -140,18 +214,36 @@ def _exports(rng: random.Random) -> dict[str, list[tuple]]:
     files, lines = [], [(999, 1, "a line of no export")]
     for file_id, choice in enumerate([*range(len(layouts)), *rng.choices(range(sound), k=45)]):
         _, form, header = layouts[choice]
-        header_text = rng.choice(["", "﻿"]) + ",".join(field(name) for name, _ in header)
+        header_text = rng.choice(["", "\ufeff"]) + ",".join(field(name) for name, _ in header)
         if rng.random() < 0.1:
-            header_text = rng.choice([None, "", "﻿", 'Date,"Amount'])
-        ids = rng.choice([(choice, None), (None, choice), (choice, 0)] * 6 + [(None, None), (500, choice)])
+            header_text = rng.choice([None, "", "\ufeff", 'Date,"Amount'])
+        ids = rng.choice(
+            [(choice, None), (None, choice), (choice, 0)] * 6 + [(None, None), (500, choice)]
+        )
         received = datetime(2024, 6, rng.randint(1, 3))
-        files.append((file_id, f"{file_id}.csv", f"ledger {rng.randrange(24)}", *ids, header_text, received))
+        files.append(
+            (file_id, f"{file_id}.csv", f"ledger {rng.randrange(24)}", *ids, header_text, received)
+        )
         for line_no in _positions(rng, rng.choice([0, 3, 12])):
             day, amount = rng.choice(DAYS[:6]), rng.choice(AMOUNTS[::2])
-            date_text = day and rng.choice([str.upper, str.lower, " {} ".format])(day.strftime(form))
-            values = [date_text, amount and f"{amount:,}", rng.choice(DESCRIPTIONS[:3] * 9 + DESCRIPTIONS), "x"]
+            spellings = [str.upper, str.lower, " {} ".format]
+            date_text = day and rng.choice(spellings)(day.strftime(form))
+            values = [
+                date_text,
+                amount and f"{amount:,}",
+                rng.choice(DESCRIPTIONS[:3] * 9 + DESCRIPTIONS),
+                "x",
+            ]
             text = ",".join(field(values[index]) for _, index in header)
-            damage = ["", " ", text + ",", text + '"', f"1{text}", text.replace(".", ".00"), f"{text}\n"]
+            damage = [
+                "",
+                " ",
+                text + ",",
+                text + '"',
+                f"1{text}",
+                text.replace(".", ".00"),
+                f"{text}\n",
+            ]
             lines.append((file_id, line_no, rng.choice(damage) if rng.random() < 0.06 else text))
     return {
         "sidecars": [(index, layout[0]) for index, layout in enumerate(layouts)],
@@ -172,13 +264,18 @@ def _statements(rng: random.Random) -> dict[str, list[tuple]]:
 
     names = ["ostrevan-operating", "", " é%20/x ", *map("ledger {}".format, range(10))]
     ledger_rows = [
-        (name, row_no, *row) for name in names for row_no, row in zip(_positions(rng, 60), excerpt())
+        (name, row_no, *row)
+        for name in names
+        for row_no, row in zip(_positions(rng, 60), excerpt())
     ]
     files, rows = [], []
     for file_id in range(70):
-        extension = rng.choice(["csv", "parquet", "feather", "avro"] * 8 + ["CSV", "csv\n", "csv.bak"])
+        extension = rng.choice(
+            ["csv", "parquet", "feather", "avro"] * 8 + ["CSV", "csv\n", "csv.bak"]
+        )
         path = f"{rng.choice(FOLDERS)}{rng.choice(['s', 's', 's', '.s'])}{file_id}.{extension}"
-        columns = [["Amount", None, "Date", "Description", "Date"]] * 25 + [[], ["date", None, "Amount"]]
+        complete = ["Amount", None, "Date", "Description", "Date"]
+        columns = [complete] * 25 + [[], ["date", None, "Amount"]]
         if file_id:
             files.append((file_id, path, rng.choice(columns)))
         reworded = rng.random() < 0.2

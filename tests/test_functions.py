@@ -112,7 +112,16 @@ def test_globs_match_as_in_a_shell_and_never_lose_a_match_to_their_anchor(evalua
         anchors = [globs.literal_anchor(F.split(side, "/"), ends) for side in (path, pattern)]
         return F.regexp_like(path, globs.glob_regex(pattern)) & (anchors[0] == anchors[1])
 
-    tokens = [*"**??[]!-./ab\\&^", "[a-b]", "[!a]", "[]a]", "[b-a]", "[.-a]", "[a&&b]", "\U0001f600"]
+    tokens = [
+        *"**??[]!-./ab\\&^",
+        "[a-b]",
+        "[!a]",
+        "[]a]",
+        "[b-a]",
+        "[.-a]",
+        "[a&&b]",
+        "\U0001f600",
+    ]
     patterns = random_texts(tokens, 4, 400)
     names = random_texts("aaab./]-\\&\U0001f600", 3, 60)
     cases = [(path, pattern) for path in names for pattern in patterns]
@@ -145,13 +154,17 @@ def test_descriptions_are_normalised(evaluate):
         None: None,
     }
     assert evaluate(text.normalize_description, list(cases)) == list(cases.values())
-    own_list = evaluate(lambda c: text.normalize_description(c, {"12", "shop"}), ["The Shop #12 13"])
+    own_list = evaluate(
+        lambda c: text.normalize_description(c, {"12", "shop"}), ["The Shop #12 13"]
+    )
     assert own_list == ["the 13"]
 
 
 def test_normalising_in_one_step_equals_its_three_steps(evaluate):
     def in_steps(description: Column) -> Column:
-        return F.array_join(text.stem_tokens(text.remove_stop_words(text.tokenize(description))), " ")
+        return F.array_join(
+            text.stem_tokens(text.remove_stop_words(text.tokenize(description))), " "
+        )
 
     texts = random_texts([*"  _#'.\n\u00a0\u0301İΣΑß²٣7", "THE", "Parking", "ties", "s"], 8, 2000)
     assert evaluate(text.normalize_description, texts) == evaluate(in_steps, texts)

@@ -42,13 +42,26 @@ def balance_books(inbox) -> tuple[str, str]:
     histories = {
         "savings": ["2023-12-19,1500.25,Rainy Day", "2023-11-30,1000.00,Rainy Day"],
         "_current": ['"2023-10-02","8,400.10","Everyday"', '"2023-10-02","7,400.10","Everyday"'],
-        "card": ["2023-12-01,-200,Old Card", "2023-12-15,-350.25,Card", ",-1,Card", "2024-01-01,12,50,Card"],
+        "card": [
+            "2023-12-01,-200,Old Card",
+            "2023-12-15,-350.25,Card",
+            ",-1,Card",
+            "2024-01-01,12,50,Card",
+        ],
         "shares": ['2023-12-10,500,"Shares, ""A"""'],
         "empty": [],
     }
     for name, rows in histories.items():
         write_lines(inbox / f"{name}.csv", "Date,Amount,Account Name", *rows)
-    listed = ["savings.csv", "", "  _current.csv\r", "gone.csv", "empty.csv", "x/../card.csv", f"{inbox}/shares.csv"]
+    listed = [
+        "savings.csv",
+        "",
+        "  _current.csv\r",
+        "gone.csv",
+        "empty.csv",
+        "x/../card.csv",
+        f"{inbox}/shares.csv",
+    ]
     types = ["Rainy Day,cash", "Everyday,cash", "Card,credit", "Card,debt", "Unused,loan"]
     return (
         write_lines(inbox / "balances.txt", *listed),
@@ -124,7 +137,9 @@ def test_imports_create_merge_reject_and_apply_each_export_once(spark, inbox, ba
     assert json.loads((inbox / "store/ledgers.json").read_text()) == CANONICAL_SIDECAR
 
 
-def test_an_import_that_stops_changes_nothing_and_can_be_rerun(spark, inbox, bank_export, monkeypatch):
+def test_an_import_that_stops_changes_nothing_and_can_be_rerun(
+    spark, inbox, bank_export, monkeypatch
+):
     def stop(_: Store) -> None:
         raise InterruptedError
 
@@ -144,7 +159,9 @@ def test_an_import_that_stops_changes_nothing_and_can_be_rerun(spark, inbox, ban
 def test_exports_are_profiled_through_the_given_sidecar_first(spark, inbox, bank_export, caplog):
     records = [f"1/{day}/2023,{day if day < 5 else ''},x" for day in range(1, 6)]
     export = bank_export("a", *records)
-    overridden = ExportFile(export.path, sidecar_path=write_lines(inbox / "b.json", '{"columns": []}'))
+    overridden = ExportFile(
+        export.path, sidecar_path=write_lines(inbox / "b.json", '{"columns": []}')
+    )
     (profile,) = profile_files(spark, [export, overridden], f"{inbox}/out").collect()
     assert (profile.date_min, profile.date_max) == (date(2023, 1, 1), date(2023, 1, 5))
     assert (profile.amount_q1, profile.amount_q2, profile.amount_q3) == (2, 3, 3)
@@ -154,7 +171,9 @@ def test_exports_are_profiled_through_the_given_sidecar_first(spark, inbox, bank
 
 
 def test_exports_are_converted_to_canonical_csv(spark, inbox, bank_export):
-    export = bank_export("a", '7, é ,"1,200",1/5/2023', ',"a\nb",,', header="Code,Memo,Value,Posted")
+    export = bank_export(
+        "a", '7, é ,"1,200",1/5/2023', ',"a\nb",,', header="Code,Memo,Value,Posted"
+    )
     main(["convert", export.path, "--output", f"{inbox}/out"])
     expected = 'Date,Amount,Description,Code\n2023-01-05,1200.00, é ,7\n,,"a\nb",\n'
     assert read_parts(inbox / "out/exports/file_id=1", header=False) == expected
@@ -168,7 +187,9 @@ def test_stored_canonical_csv_is_retrievable_by_export(spark, awkward_dir, inbox
 
 
 def test_a_download_holds_exactly_the_returned_lines(spark, tmp_path, inbox):
-    rows = [("mine", -n, None, Decimal("-0.50"), text) for n, text in enumerate([*DESCRIPTIONS, "a\rb"])]
+    rows = [
+        ("mine", -n, None, Decimal("-0.50"), text) for n, text in enumerate([*DESCRIPTIONS, "a\rb"])
+    ]
     folder = write_tables(spark, tmp_path, ledger_rows=rows)
     lines = tuples(select_account(spark, folder, str(inbox), "mine"), "row_no", "csv_text")
     expected = "Date,Amount,Description\n" + "".join(f"{text}\n" for _, text in lines)
@@ -179,10 +200,13 @@ def test_a_download_holds_exactly_the_returned_lines(spark, tmp_path, inbox):
 def probe(inbox) -> str:
     def statement(*rows: tuple) -> pa.Table:
         days, amounts, texts = zip(*rows)
-        return pa.table({"Date": [date(2023, 1, d) for d in days], "Amount": amounts, "Description": texts})
+        return pa.table(
+            {"Date": [date(2023, 1, d) for d in days], "Amount": amounts, "Description": texts}
+        )
 
     pyarrow.parquet.write_table(
-        statement((5, -4, "coffee shop"), (6, 1200, "payment employer"), (8, -9, "Rent")), inbox / "a.parquet"
+        statement((5, -4, "coffee shop"), (6, 1200, "payment employer"), (8, -9, "Rent")),
+        inbox / "a.parquet",
     )
     pyarrow.feather.write_feather(statement((7, 0.5, "parked")), inbox / "b.feather")
     write_lines(inbox / "c.csv", "Date,Amount,Description")
@@ -199,7 +223,8 @@ def probe(inbox) -> str:
 
 def test_searches_find_the_best_file_and_fail_one_by_one(spark, inbox, probe):
     patterns = ["?.*", "c.csv", "*.csv", "*.xlsx"]
-    requests = [(probe, f"{inbox}/{pattern}") for pattern in patterns] + [(f"{inbox}/no.csv", probe)]
+    requests = [(probe, f"{inbox}/{pattern}") for pattern in patterns]
+    requests.append((f"{inbox}/no.csv", probe))
     assert tuples(search_files(spark, requests, f"{inbox}/out").best) == [
         (1, "ok", 3, f"{inbox}/a.parquet", 50.0),
         (2, "ok", 1, f"{inbox}/c.csv", 0.0),

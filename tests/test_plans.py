@@ -11,10 +11,13 @@ from pyspark.sql import functions as F
 
 from ledgerloom.operators.archive import overlapping_pairs, statement_families
 from ledgerloom.operators.ledgers import running_totals, sort_ledgers
-from ledgerloom.plans import running, set_joins, staging
+from ledgerloom.plans import running, staging
 from ledgerloom.plans.components import connected_components
+from ledgerloom.plans.copies import group_copies
+from ledgerloom.plans.holders import best_holders
 from ledgerloom.plans.quartiles import exact_quartiles
 from ledgerloom.plans.set_cover import irredundant_cover
+from ledgerloom.plans.similarity import connecting_originals, similar_originals
 from ledgerloom.plans.staging import local_table, materialize
 from tests.support import tuples
 
@@ -48,7 +51,10 @@ def random_sets(seed: int, count: int) -> dict[int, set[int]]:
     rng = random.Random(seed)
     starts = [rng.randrange(10, 200, 5) for _ in range(count)]
     return {
-        n: {*range(start, start + rng.choice([0, 2, 10, 20])), *rng.sample(range(6), rng.randint(1, 5))}
+        n: {
+            *range(start, start + rng.choice([0, 2, 10, 20])),
+            *rng.sample(range(6), rng.randint(1, 5)),
+        }
         for n, start in enumerate(starts)
     }
 
@@ -88,36 +94,54 @@ def test_components_of_a_long_chain_a_star_and_loners(spark):
     chain = random.Random(1).sample(range(1000), 1000)
     edges = [*zip(chain, chain[1:]), *((1500, leaf) for leaf in range(1000, 2000))]
     nodes = spark.range(2002).toDF("node")
-    found = connected_components(nodes, local_table(spark, edges, "a long, b long"), edges_per_task=20)
-    expected = [(n, n // 1000 * 1000, 1000) for n in range(2000)] + [(2000, 2000, 1), (2001, 2001, 1)]
-    assert tuples(found) == expected
+    found = connected_components(
+        nodes, local_table(spark, edges, "a long, b long"), edges_per_task=20
+    )
+    expected = [(n, n // 1000 * 1000, 1000) for n in range(2000)]
+    assert tuples(found) == [*expected, (2000, 2000, 1), (2001, 2001, 1)]
 
 
 @pytest.mark.parametrize("min_percent", [20, 50, 100])
 def test_overlapping_pairs_equal_brute_force(spark, min_percent):
     sets = random_sets(seed=2, count=150)
-    counts = [(a, b, len(sets[a] & sets[b]), len(sets[a] | sets[b])) for a, b in combinations(sets, 2)]
+    counts = [
+        (a, b, len(sets[a] & sets[b]), len(sets[a] | sets[b])) for a, b in combinations(sets, 2)
+    ]
     expected = [pair for pair in counts if pair[2] * 100 >= pair[3] * min_percent]
     found = overlapping_pairs(as_members(spark, sets), min_percent).drop("overlap_pct")
     assert expected and tuples(found) == expected
 
 
-def test_a_crowd_of_copies_is_one_family_without_being_paired_up(spark):
+@pytest.mark.parametrize("versions", [1, 50_000])
+def test_a_crowd_of_copies_or_near_copies_is_one_family(spark, versions):
     # Pairing up these statements would take over a billion comparisons.
-    copies = spark.range(50_000).toDF("file_id")
-    members = F.explode(F.sequence(F.lit(1), F.lit(4))).alias("member")
-    keys = materialize(copies.select(F.col("file_id").alias("set_id"), members))
-    families = statement_families(copies, keys, min_percent=50)
+    files = spark.range(50_000).toDF("file_id")
+    members = F.explode(F.array_append(F.lit([-1, -2, -3, -4]), F.col("file_id") % versions))
+    keys = materialize(files.select(F.col("file_id").alias("set_id"), members.alias("member")))
+    families = statement_families(files, keys, min_percent=50)
     assert tuples(families.drop("file_id").distinct()) == [(0, 50_000)]
 
 
+def test_linking_through_leaders_connects_the_same_sets(spark):
+    members = as_members(spark, random_sets(seed=5, count=150))
+    copies, nodes = group_copies(members), spark.range(150).toDF("node")
+    through_leaders, through_all = (
+        tuples(connected_components(nodes, pairs.select("left_id", "right_id").toDF("a", "b")))
+        for pairs in (
+            connecting_originals(members, copies, 50, crowd=3),
+            similar_originals(members, copies, 50),
+        )
+    )
+    assert through_leaders == through_all
+
+
 @pytest.mark.parametrize("rare_holders", [0, 3, 1000])
 def test_best_holders_equal_brute_force(spark, rare_holders):
     left = random_sets(seed=3, count=80)
     right = {f"ledger {n}": members for n, members in random_sets(seed=4, count=40).items()}
     best = [(n, *min((-len(left[n] & right[name]), name) for name in right)) for n in left]
     expected = [(n, name, -score) for n, score, name in best if -2 * score >= len(left[n])]
-    found = set_joins.best_holders(
+    found = best_holders(
         as_members(spark, left), as_members(spark, right, "string"), 50, rare_holders
     )
     assert tuples(found) == expected

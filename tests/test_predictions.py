@@ -42,7 +42,8 @@ def test_account_types_are_mostly_right_and_ignore_the_accounts_own_label(spark,
 
     books, (name, _, guess) = Books(spark, sample_dir), known[0]
     relabelled = books["account_categories"].withColumn(
-        "account_type", F.when(F.col("account_name") == name, "boat").otherwise(F.col("account_type"))
+        "account_type",
+        F.when(F.col("account_name") == name, "boat").otherwise(F.col("account_type")),
     )
     assert (name, "boat", guess) in tuples(predict_account_types(books.history(), relabelled))
 
@@ -93,10 +94,15 @@ def test_forecasts_beat_the_last_balance_and_ignore_later_amounts(spark, sample_
 
 
 def test_guessed_layouts_equal_those_of_the_sidecars(spark, sample_dir):
-    guesses = {row[0]: row[1:] for row in tuples(predictions.infer_export_layout(spark, sample_dir))}
+    guesses = {
+        row[0]: row[1:] for row in tuples(predictions.infer_export_layout(spark, sample_dir))
+    }
     readable = {row[0] for row in by_sql(sample_dir, "scan_csv_meta")}
     truths = {
-        file_id: (*(names.index(name) + 1 for name in ("Date", "Amount", "Description")), date_format)
+        file_id: (
+            *(names.index(name) + 1 for name in ("Date", "Amount", "Description")),
+            date_format,
+        )
         for file_id, _, _, date_format, names, *_ in by_sql(sample_dir, "export_layouts")
         if file_id in readable
     }

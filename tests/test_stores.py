@@ -55,7 +55,9 @@ def test_any_text_survives_the_csv_store(spark, inbox):
     def text() -> str:
         return "".join(rng.choices('",\\\r\n\t #\0\ufeffé', k=rng.randint(1, 4)))
 
-    rows = [(text(), n, date(1, 1, 1), Decimal("-9999999999999999.99"), text()) for n in range(3000)]
+    rows = [
+        (text(), n, date(1, 1, 1), Decimal("-9999999999999999.99"), text()) for n in range(3000)
+    ]
     store = LedgerStore(spark, inbox)
     store.overwrite(table(spark, "ledger_rows", rows))
     store.commit()
