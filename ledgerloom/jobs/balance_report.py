@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from ledgerloom.functions.amounts import format_fixed
 from ledgerloom.functions.dates import format_date
 from ledgerloom.operators import balances, report
-from ledgerloom.plans.staging import materialize
+from ledgerloom.plans.staging import materialize, run_together
 from ledgerloom.sinks.outputs import check_csv_header, report_problems, write_csv
 from ledgerloom.sinks.store import Store, Table
 from ledgerloom.sources.balance_files import read_balance_rows, read_categories, read_manifest
@@ -55,11 +55,26 @@ def publish_report(
     Missing files are skipped and listed in `missing_files`. Malformed rows are set aside
     in `malformed_rows`, or stop the job before it changes the report if `fail_on_malformed`.
     """
+    spark = manifest.sparkSession
     manifest = materialize(manifest)
-    warn_about_missing_files(manifest, output_dir)
     latest, malformed = balances.latest_and_malformed(balance_rows)
-    quarantine_malformed_rows(manifest, malformed, output_dir, fail_on_malformed)
-    rows = materialize(report.balance_report(report.listed_rows(manifest, latest), categories))
+    entries = report.listed_rows(manifest, latest)
+    rows, *_ = run_together(
+        spark,
+        lambda: materialize(report.balance_report(entries, categories)),
+        lambda: warn_about_missing_files(manifest, output_dir),
+        lambda: quarantine_malformed_rows(manifest, malformed, output_dir, fail_on_malformed),
+    )
+    subtotals, _ = run_together(
+        spark,
+        lambda: publish_subtotals(rows, output_dir, sep),
+        lambda: write_report(rows, f"{output_dir}/balances.csv", sep),
+    )
+    return BalanceReport(rows, subtotals)
+
+
+def write_report(report_rows: DataFrame, path: str, sep: str = ",") -> None:
+    """Write the report in manifest order, and check that it reads back with `REPORT_COLUMNS`."""
     columns = {
         "Account Name": "account_name",
         "Amount": format_fixed(F.col("amount")),
@@ -67,9 +82,8 @@ def publish_report(
         "Total": format_fixed(F.col("total")),
         "account_type": "account_type",
     }
-    write_csv(rows, f"{output_dir}/balances.csv", columns, ["line_no", "account_type"], sep)
-    check_csv_header(rows.sparkSession, f"{output_dir}/balances.csv", REPORT_COLUMNS, sep)
-    return BalanceReport(rows, publish_subtotals(rows, output_dir, sep))
+    write_csv(report_rows, path, columns, ["line_no", "account_type"], sep)
+    check_csv_header(report_rows.sparkSession, path, REPORT_COLUMNS, sep)
 
 
 def publish_subtotals(report_rows: DataFrame, output_dir: str, sep: str = ",") -> DataFrame:

@@ -11,7 +11,7 @@ from ledgerloom.functions.text import ENGLISH_STOP_WORDS
 from ledgerloom.operators import overlap, searches
 from ledgerloom.operators.statements import key_sets, prepare_transactions
 from ledgerloom.plans.set_joins import PAIR
-from ledgerloom.plans.staging import local_table, materialize
+from ledgerloom.plans.staging import local_table, materialize, run_together
 from ledgerloom.schemas import TABLE_SCHEMAS
 from ledgerloom.sinks.outputs import report_problems, write_csv
 from ledgerloom.sources.files import expand_glob
@@ -68,10 +68,13 @@ def run_searches(
     An unusable file fails the searches that it is part of and no others.
     """
     candidates = searches.list_candidates(requested, statements.files)
-    unusable = report_unusable(candidates, output_dir)
-    outcomes = materialize(searches.search_outcomes(candidates))
+    outcomes = searches.search_outcomes(candidates)
     sound = candidates.join(outcomes.where(F.col("outcome") == "ok"), "search_id", "left_semi")
-    scores = materialize(score_searches(sound, statements.rows, stop_words))
+    scores, unusable = run_together(
+        requested.sparkSession,
+        lambda: materialize(score_searches(materialize(sound), statements.rows, stop_words)),
+        lambda: report_unusable(candidates, output_dir),
+    )
     columns = {"Search": "search_id", "File": "file_path", "Overlap": "pct_text"}
     write_csv(scores, f"{output_dir}/scores.csv", columns, ["search_id", "file_path"])
     best = outcomes.join(overlap.best_matches(scores), "search_id", "left")

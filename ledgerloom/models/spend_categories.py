@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from ledgerloom.functions.text import ENGLISH_STOP_WORDS, normalize_description, payee_of, words_of
 from ledgerloom.models.features import tagged
+from ledgerloom.plans.staging import materialize
 
 # Together these bound the model at 64 MB. A label outside the commonest is never suggested.
 MAX_LABELS = 128
@@ -35,7 +36,7 @@ def predict_spend_categories(
 
     label_index = F.array_position(F.lit(labels), F.col("spend_category")) - 1
     labelled = training.withColumn("label", label_index).where(F.col("label") >= 0)
-    examples = _with_terms(labelled, stop_words).groupBy("label", "terms").count()
+    examples = materialize(_with_terms(labelled, stop_words).groupBy("label", "terms").count())
     learner = NaiveBayes(smoothing=0.01, weightCol="count", probabilityCol="", rawPredictionCol="")
     model = learner.fit(_with_features(examples))
     predicted = F.get(F.lit(labels), F.col("prediction").cast("int"))

@@ -4,12 +4,14 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-_JOIN_SETTINGS = {
+_PLAN_SETTINGS = {
     # Rows are often joined to their file and then grouped by it. By default Spark leaves a
     # skewed join partition whole in that case, to save the grouping a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Skip the sorts of a join once every partition of one side is seen to be this small.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # Parsing and stemming cost far more than reading, so even a small table is worth splitting.
+    "spark.sql.files.openCostInBytes": "1m",
 }
 
 _DEFAULTS = {
@@ -23,12 +25,12 @@ _DEFAULTS = {
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session with the library's defaults, overridden by `settings`."""
     builder = SparkSession.builder.appName("ledgerloom")
-    return tune_joins(builder.config(map={**_DEFAULTS, **(settings or {})}).getOrCreate())
+    return tune_plans(builder.config(map={**_DEFAULTS, **(settings or {})}).getOrCreate())
 
 
-def tune_joins(spark: SparkSession) -> SparkSession:
-    """Have Spark split every skewed join. A setting made by the session's owner stays."""
-    for name, value in _JOIN_SETTINGS.items():
+def tune_plans(spark: SparkSession) -> SparkSession:
+    """Apply the settings that balance work over tasks, except where the owner has set them."""
+    for name, value in _PLAN_SETTINGS.items():
         if spark.conf.get(name, None) is None:
             spark.conf.set(name, value)
     return spark

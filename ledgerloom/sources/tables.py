@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerloom.filesystem import literal_path
 from ledgerloom.schemas import TABLE_SCHEMAS
-from ledgerloom.session import tune_joins
+from ledgerloom.session import tune_plans
 
 MAX_STOP_WORDS = 100_000
 
@@ -15,7 +15,7 @@ class Tables:
     """Opens `<folder>/<name>.parquet`, a file or a folder of parts, by its declared schema."""
 
     def __init__(self, spark: SparkSession, folder: str):
-        self._spark = tune_joins(spark)
+        self._spark = tune_plans(spark)
         self._folder = literal_path(str(folder))
 
     def __getitem__(self, name: str) -> DataFrame:

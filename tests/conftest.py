@@ -17,6 +17,7 @@ def spark():
             "spark.master": "local[*]",
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "6g",
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",
             "spark.buffer.pageSize": "2m",
             "spark.ui.enabled": "false",
             "spark.ui.showConsoleProgress": "false",
