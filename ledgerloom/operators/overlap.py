@@ -19,7 +19,7 @@ from ledgerloom.plans.set_joins import (
     union_size,
     with_sizes,
 )
-from ledgerloom.plans.staging import materialize
+from ledgerloom.plans.staging import broadcast_if_small, materialize
 
 # Stands for a null date. It is further from every real day than any tolerance.
 _NO_DAY = -(1 << 40)
@@ -29,7 +29,7 @@ def score_candidates(compared: DataFrame, keys: DataFrame) -> DataFrame:
     """Add `shared_keys`, `union_keys` and `overlap_pct`, given materialized `key_sets`."""
     pairs = materialize(with_sizes(_distinct_pairs(compared), keys))
     is_itself = F.col("left_id") == F.col("right_id")
-    shared = count_shared(pairs.where(~is_itself), keys).select(*PAIR, "shared")
+    shared = count_shared(broadcast_if_small(pairs.where(~is_itself)), keys).select(*PAIR, "shared")
     counted = pairs.join(shared, PAIR, "left").withColumn(
         "shared", F.coalesce("shared", F.when(is_itself, F.col("left_size")).otherwise(0))
     )
@@ -104,7 +104,7 @@ def score_in_common_period(compared: DataFrame, prepared: DataFrame) -> DataFram
             )
         )
     )
-    shared = count_shared(periods.select(*SIZED_PAIR), keys)
+    shared = count_shared(broadcast_if_small(periods.select(*SIZED_PAIR)), keys)
     return (
         compared.join(sizes, PAIR, "left")
         .join(shared.select(*PAIR, "shared"), PAIR, "left")
@@ -130,7 +130,8 @@ def score_with_date_tolerance(compared: DataFrame, prepared: DataFrame, max_days
         attach_to_sides(_distinct_pairs(compared), sizes).fillna(0, ["left_size", "right_size"])
     )
     matching = _largest_matching(F.col("left.days"), F.col("right.days"), max_days)
-    matched = common_members(pairs, series).groupBy(*PAIR).agg(F.sum(matching).alias("shared"))
+    common = common_members(broadcast_if_small(pairs), series)
+    matched = common.groupBy(*PAIR).agg(F.sum(matching).alias("shared"))
     counted = pairs.join(matched, PAIR, "left").fillna(0, ["shared"])
     return compared.join(counted, PAIR).select(
         "search_id",

@@ -9,6 +9,8 @@ from ledgerloom.functions.text import payee_of
 from ledgerloom.plans.components import connected_components
 from ledgerloom.plans.staging import compute_once, materialize
 
+_MERGE_GROUPS = 512
+
 
 def with_payee(normalized: DataFrame) -> DataFrame:
     """The rows that name a payee, with that `payee`."""
@@ -46,14 +48,20 @@ def alias_groups(usable: DataFrame, prepared: DataFrame, min_sightings: int) ->
 def frequent_payees(prepared: DataFrame, min_share: float) -> DataFrame:
     """Every payee on at least `min_share` of the rows, and none on less than half of that.
 
-    Each task sends one frequent-items sketch, so the payees themselves are never shuffled.
-    The sketch is sized to miscount by less than a quarter of `min_share`.
+    Each task sends one frequent-items sketch, so the payees themselves are never shuffled,
+    and the sketches are merged in two stages. They are sized to miscount by less than a
+    quarter of `min_share`.
     """
-    reported, tracked = math.ceil(2 / min_share), math.ceil(20 / min_share)
-    heaviest = F.call_function("approx_top_k", F.col("payee"), F.lit(reported), F.lit(tracked))
+    reported, tracked = (F.lit(math.ceil(factor / min_share)) for factor in (2, 20))
+    sketch = F.call_function("approx_top_k_accumulate", "payee", tracked)
+    merged = F.call_function("approx_top_k_combine", "sketch", tracked)
+    heaviest = F.call_function("approx_top_k_estimate", merged, reported)
     return (
         with_payee(prepared)
-        .agg(heaviest.alias("heaviest"), F.count("*").alias("rows"))
+        .groupBy((F.spark_partition_id() % _MERGE_GROUPS).alias("merge_group"))
+        .agg(sketch.alias("sketch"), F.count("*").alias("rows"))
+        .groupBy(F.lit(True).alias("any_rows"))
+        .agg(heaviest.alias("heaviest"), F.sum("rows").alias("rows"))
         .select("rows", F.inline("heaviest"))
         .where(F.col("count") >= F.col("rows") * 0.75 * min_share)
         .select(F.col("item").alias("payee"), F.col("count").alias("estimated_rows"))

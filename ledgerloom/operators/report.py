@@ -62,19 +62,29 @@ def balance_report(entries: DataFrame, categories: DataFrame) -> DataFrame:
     )
 
 
-def sum_by_type(report: DataFrame) -> DataFrame:
-    """Per account type, null included: `entry_count`, `amount` and its `first_line`."""
-    return report.groupBy("account_type").agg(
-        F.count("*").alias("entry_count"),
-        money_sum("amount").alias("amount"),
+def weigh_categories(entries: DataFrame, categories: DataFrame) -> DataFrame:
+    """Like `join_categories`, but equal category rows add to `copies` instead of repeating."""
+    counted = categories.groupBy("account_name", "account_type").agg(F.count("*").alias("copies"))
+    return join_categories(entries, counted).fillna(1, ["copies"])
+
+
+def sum_by_type(typed: DataFrame) -> DataFrame:
+    """Per account type, null included: `entry_count`, `amount` and its `first_line`.
+
+    `typed` holds report rows, or the result of `weigh_categories`.
+    """
+    copies = F.col("copies") if "copies" in typed.columns else F.lit(1)
+    return typed.groupBy("account_type").agg(
+        F.sum(copies).alias("entry_count"),
+        money_sum(F.col("amount") * copies).alias("amount"),
         F.min("line_no").alias("first_line"),
     )
 
 
-def subtotals(report: DataFrame) -> DataFrame:
-    """The amount of each account type, with `sort_no` in order of first appearance."""
+def subtotals(typed: DataFrame) -> DataFrame:
+    """The amounts of `sum_by_type`, with `sort_no` in order of first appearance."""
     return number_rows(
-        materialize(sum_by_type(report)),
+        materialize(sum_by_type(typed)),
         "sort_no",
         blocks=position_blocks(F.col("first_line")),
         order=["first_line", "account_type"],
@@ -185,13 +195,10 @@ def _changes_by_type(closings: DataFrame, categories: DataFrame) -> DataFrame:
         F.struct(F.col("month"), F.col("listings").alias("weight")),
         F.struct(F.col("superseded_in").alias("month"), (-F.col("listings")).alias("weight")),
     )
-    weight = F.col("weight") * F.coalesce("count", F.lit(1))
+    weight = F.col("weight") * F.col("copies")
     return (
-        join_categories(
-            closings.withColumn("superseded_in", superseded_in),
-            categories.groupBy("account_name", "account_type").count(),
-        )
-        .select("account_type", "amount", "count", F.inline(bookings))
+        weigh_categories(closings.withColumn("superseded_in", superseded_in), categories)
+        .select("account_type", "amount", "copies", F.inline(bookings))
         .where(F.col("month").isNotNull())
         .groupBy("account_type", "month")
         .agg(

@@ -19,9 +19,6 @@ _THETA_BITS = 10
 # 2^14 HyperLogLog registers give a standard error of 0.8 percent.
 _HLL_BITS = 14
 
-# MinHash bands and hashes per band. A pair at 80 percent shares a band 998 times in 1,000.
-_BANDS, _BAND_WIDTH = 12, 4
-
 
 def summarize_statements(prepared: DataFrame) -> DataFrame:
     """One theta `sketch` of the match keys of each non-empty statement."""
@@ -37,14 +34,18 @@ def estimate_scores(compared: DataFrame, summaries: DataFrame) -> DataFrame:
     return compared.join(estimates, PAIR).select("search_id", "file_id", "estimated_pct")
 
 
-def near_copies(prepared: DataFrame, min_percent: float = 65) -> DataFrame:
+def near_copies(
+    prepared: DataFrame, min_percent: float = 65, band_count: int = 12, band_width: int = 4
+) -> DataFrame:
     """Nearly all pairs of statements that overlap by 80 percent or more.
 
-    MinHash bands propose pairs, and those whose sketches estimate less than `min_percent`
-    are dropped. Statements with equal summaries enter the bands as one.
+    MinHash bands propose pairs: by default 998 in 1,000 of those at 80 percent. A larger
+    archive wants wider bands and more of them. Pairs whose sketches estimate less than
+    `min_percent` are dropped. Statements with equal summaries enter the bands as one.
     """
-    minima = [F.min(F.xxhash64(F.lit(seed), "key_hash")) for seed in range(_BANDS * _BAND_WIDTH)]
-    bands = F.array(*(F.xxhash64(*minima[band::_BANDS]) for band in range(_BANDS)))
+    seeds = range(band_count * band_width)
+    minima = [F.min(F.xxhash64(F.lit(seed), "key_hash")) for seed in seeds]
+    bands = F.array(*(F.xxhash64(*minima[band::band_count]) for band in range(band_count)))
     summaries = materialize(
         prepared.select(F.col("file_id").alias("set_id"), _key_hash())
         .groupBy("set_id")
@@ -60,7 +61,7 @@ def near_copies(prepared: DataFrame, min_percent: float = 65) -> DataFrame:
     pairs = (
         as_side(banded, "left", "band")
         .join(as_side(banded, "right", "band"), "band")
-        .where(F.col("left_id") <= F.col("right_id"))
+        .where(F.col("left_id") < F.col("right_id"))
         .select(*PAIR)
         .distinct()
     )
@@ -69,7 +70,8 @@ def near_copies(prepared: DataFrame, min_percent: float = 65) -> DataFrame:
         .select(*PAIR, _estimated_percent().alias("estimated_pct"))
         .where(F.col("estimated_pct") >= min_percent)
     )
-    return expand_copies(similar, copies).select(
+    equal = originals(copies).select("set_id", "set_id", F.lit(100.0))
+    return expand_copies(similar.union(equal), copies).select(
         F.col("low_id").alias("file_a"), F.col("high_id").alias("file_b"), "estimated_pct"
     )
 

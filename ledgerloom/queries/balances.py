@@ -43,7 +43,7 @@ def balance_subtotals(
 ) -> DataFrame:
     """The report's amounts by account type, in order of first appearance; written as CSV."""
     books = Books(spark, data_dir)
-    rows = report.join_categories(books.report_entries(), books["account_categories"])
+    rows = report.weigh_categories(books.report_entries(), books["account_categories"])
     return money_as_double(job.publish_subtotals(rows, output_dir or scratch_folder(spark)))
 
 

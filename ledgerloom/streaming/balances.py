@@ -17,7 +17,7 @@ CURRENT_BALANCES = Table(
     key=("file_id",),
 )
 SUBTOTALS = Table(
-    "subtotals", "account_type string, entry_count bigint, amount decimal(28,2)", ("account_type",)
+    "subtotals", "account_type string, entry_count bigint, amount decimal(38,2)", ("account_type",)
 )
 ARRIVALS = Table(
     "arrivals",
@@ -49,7 +49,7 @@ def track_subtotals(
         store = Store(changed.sparkSession, store_dir)
         store.upsert(CURRENT_BALANCES, materialize(changed))
         entries = report.listed_rows(manifest, store.read(CURRENT_BALANCES))
-        store.overwrite(SUBTOTALS, report.sum_by_type(report.join_categories(entries, categories)))
+        store.overwrite(SUBTOTALS, report.sum_by_type(report.weigh_categories(entries, categories)))
         store.commit()
 
     return start(_newest_by_file(balance_rows), store_dir, publish, interval)

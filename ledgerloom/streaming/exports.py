@@ -78,7 +78,9 @@ def track_profiles(
 def _judge_records(lines: DataFrame, layouts: DataFrame) -> DataFrame:
     problem = F.coalesce("problem", F.when(F.col("has_other_columns"), "extra_column"))
     strays = lines.where(F.col("line_text") != "").join(layouts, "file_id", "left_anti")
-    records = parse_records(lines, layouts).withColumn("problem", problem)
+    records = parse_records(lines, layouts).withColumns(
+        {"problem": problem, "line_text": F.when(problem.isNotNull(), F.col("line_text"))}
+    )
     return records.unionByName(
         strays.withColumn("problem", F.lit("unknown_export")), allowMissingColumns=True
     )

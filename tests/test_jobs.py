@@ -1,7 +1,7 @@
 """The jobs from files to files, on small cases worked out by hand. All accounts are made up."""
 
 import json
-from datetime import date
+from datetime import date, datetime
 from decimal import Decimal
 from pathlib import Path
 
@@ -16,7 +16,7 @@ from ledgerloom.jobs.export_reports import CANONICAL_EXPORTS, profile_files
 from ledgerloom.jobs.ledger_import import import_files
 from ledgerloom.jobs.overlap_search import find_overlap, search_files
 from ledgerloom.queries.exports import export_csv
-from ledgerloom.queries.ledgers import select_account
+from ledgerloom.queries.ledgers import import_log, select_account
 from ledgerloom.sinks.ledger_store import CANONICAL_SIDECAR, LedgerStore
 from ledgerloom.sinks.store import Store
 from ledgerloom.sources.export_files import ExportFile
@@ -137,6 +137,17 @@ def test_imports_create_merge_reject_and_apply_each_export_once(spark, inbox, ba
     assert json.loads((inbox / "store/ledgers.json").read_text()) == CANONICAL_SIDECAR
 
 
+def test_exports_are_applied_in_order_of_arrival(spark, tmp_path):
+    files = [
+        (file_id, "a.csv", "new", None, None, "Date,Amount,Description", datetime(2024, 1, day))
+        for file_id, day in [(1, 9), (2, 5), (3, 5)]
+    ]
+    lines = [(1, 1, ",1,a"), (1, 2, ",3,c"), (2, 1, ",1,a"), (2, 2, ",1,a"), (3, 1, ",2,b")]
+    folder = write_tables(spark, tmp_path, export_files=files, export_lines=lines)
+    log = tuples(import_log(spark, folder), "file_id", "outcome", "new_rows", "ledger_size")
+    assert log == [(1, "merged", 1, 3), (2, "created", 1, 2), (3, "merged", 1, 2)]
+
+
 def test_an_import_that_stops_changes_nothing_and_can_be_rerun(
     spark, inbox, bank_export, monkeypatch
 ):
