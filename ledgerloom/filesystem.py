@@ -1,6 +1,6 @@
 """File metadata and small control files, on any file system that Spark can read.
 
-Data rows never pass through here, and nothing here deletes.
+Nothing here deletes.
 """
 
 import re
@@ -30,6 +30,7 @@ class FileSystem:
         self._path_class = self._jvm.org.apache.hadoop.fs.Path
 
     def exists(self, path: str) -> bool:
+        """Whether there is a file or folder at `path`."""
         system, target = self._open(path)
         return system.exists(target)
 
@@ -79,6 +80,7 @@ class FileSystem:
             raise OSError(f"could not move {source} to {destination}")
 
     def copy(self, source: str, destination: str) -> None:
+        """Copy a file, which stays where it is."""
         self._jvm.org.apache.hadoop.fs.FileUtil.copy(
             *self._open(source), *self._open(destination), False, self._conf
         )

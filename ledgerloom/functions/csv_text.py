@@ -13,25 +13,24 @@ _FIELD = rf'(?:"{_QUOTED_TEXT}"|[^,"\r\n]*+)'
 
 
 def raw_fields(record: Column) -> Column:
-    """The fields of a record with their quoting still on, or null if it is malformed."""
+    """The fields of a record with inner quotes still doubled, or null if it is malformed."""
     is_plain = ~(record.contains('"') | record.contains("\r") | record.contains("\n"))
     is_well_formed = record.rlike(rf"\A{_FIELD}(?:,{_FIELD})*+\z")
-    terminated = F.concat(record, F.lit(","))
+    content = F.lit(f'"?+((?<="){_QUOTED_TEXT}|[^,]*+)"?+,')
     return F.when(is_plain, F.split(record, ",")).when(
-        is_well_formed, F.regexp_extract_all(terminated, F.lit(f"({_FIELD}),"))
+        is_well_formed, F.regexp_extract_all(F.concat(record, F.lit(",")), content)
     )
 
 
 def unquote(field: Column) -> Column:
     """The text of one element of `raw_fields`."""
-    inner = field.substr(F.lit(2), F.length(field) - 2)
-    return F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
+    return F.replace(field, F.lit('""'), F.lit('"'))
 
 
 def field_value(fields: Column, position: Column | int) -> Column:
     """The text at a position of `raw_fields`, counted from 1; null if empty or absent."""
     field = F.get(fields, position - 1)
-    return F.when(~field.isin("", '""'), unquote(field))
+    return F.when(field != "", unquote(field))
 
 
 def header_names(header: Column) -> Column:

@@ -51,7 +51,7 @@ def normalize_description(
     `The Velmo Bakeries #12` and `VELMO BAKERY 12` both give `velmo bakeri 12`.
 
     This is `tokenize`, `remove_stop_words` and `stem_tokens` in one step. Spark has no
-    stemmer, so the text must go to Arrow anyway, and doing all three there takes half the time.
+    stemmer, so the text must go to Arrow anyway, and doing all three there is twice as fast.
     """
     ignored = frozenset(stop_words)
 

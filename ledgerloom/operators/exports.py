@@ -14,6 +14,7 @@ from ledgerloom.functions.csv_text import (
     csv_record,
     field_value,
     is_malformed,
+    quote,
     raw_fields,
     unquote,
 )
@@ -98,9 +99,11 @@ def judge_exports(layouts: DataFrame, records: DataFrame) -> DataFrame:
     )
 
 
-def transaction_texts() -> Column:
-    """A transaction's date, amount and description as the texts of a canonical CSV record."""
-    return F.array(format_date(F.col("txn_date")), F.col("amount").cast("string"), "description")
+def transaction_csv() -> Column:
+    """A transaction's date, amount and description as a canonical CSV record."""
+    plain = [format_date(F.col("txn_date")), F.col("amount").cast("string")]
+    fields = [F.coalesce(text, F.lit("")) for text in plain]
+    return F.concat_ws(",", *fields, quote(F.col("description")))
 
 
 class Exports:
@@ -130,9 +133,11 @@ class Exports:
         return materialize(judge_exports(self.layouts, self.records))
 
     def readable(self) -> DataFrame:
+        """The `verdicts` of the readable exports."""
         return self.verdicts.where(F.col("verdict").isin("ok", "extra_column"))
 
     def importable(self) -> DataFrame:
+        """The `verdicts` of the importable exports."""
         return self.verdicts.where(F.col("verdict") == "ok")
 
     def readable_records(self) -> DataFrame:
@@ -146,6 +151,7 @@ class Exports:
         )
 
     def importable_records(self) -> DataFrame:
+        """The records of the importable exports."""
         return self.readable_records().where(~F.col("has_other_columns"))
 
     def rejected(self) -> DataFrame:
@@ -191,7 +197,7 @@ def canonical_csv(exports: Exports) -> DataFrame:
     headers = exports.readable().select(
         "file_id", F.lit(1).cast("bigint").alias("sort_no"), header.alias("csv_text")
     )
-    text = csv_record(F.concat(transaction_texts(), F.col("other_values")))
+    text = F.concat_ws(",", transaction_csv(), F.transform("other_values", quote))
     lines = exports.readable_records().select("file_id", "line_no", text.alias("csv_text"))
     numbered = number_by_position(lines, "record_no", "line_no", group=["file_id"])
     return headers.union(numbered.select("file_id", F.col("record_no") + 1, "csv_text"))

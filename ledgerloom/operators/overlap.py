@@ -158,7 +158,8 @@ def _largest_matching(left: Column, right: Column, max_days: int) -> Column:
         )
 
     start = F.struct(*(F.lit(0).alias(name) for name in ("left", "right", "pairs")))
-    return F.aggregate(F.concat(left, right), start, advance)["pairs"]
+    walked = F.aggregate(F.concat(left, right), start, advance)
+    return F.when(left == right, F.size(left)).otherwise(walked["pairs"])
 
 
 def _distinct_pairs(compared: DataFrame) -> DataFrame:

@@ -17,25 +17,32 @@ class Books(Tables):
     """A folder of input tables, with the first steps of the jobs on them."""
 
     def manifest(self) -> DataFrame:
+        """Each manifest line with the file that it names."""
         paths = report.manifest_paths(self["manifest_lines"], MANIFEST_FOLDER)
         return report.find_listed_files(paths, self["balance_files"])
 
     def history(self) -> DataFrame:
+        """The valid balance rows, typed."""
         return balances.balance_history(self["balance_rows"])
 
     def latest_balances(self) -> DataFrame:
+        """The newest valid row of each balance file."""
         return balances.latest_balances(self.history())
 
     def report_entries(self) -> DataFrame:
+        """Each manifest line with its file's latest balance."""
         return report.listed_rows(self.manifest(), self.latest_balances())
 
     def exports(self) -> Exports:
+        """All exports, with their layouts worked out."""
         return Exports(self["export_files"], self["export_lines"], self["sidecars"])
 
     def normalize(self, rows: DataFrame) -> DataFrame:
+        """Add the match key to `rows`, by this folder's stop words."""
         return statements.normalize(rows, self.stop_words)
 
     def usable_statements(self) -> DataFrame:
+        """The statements that can be compared."""
         return statements.usable_statements(self["statement_files"])
 
     def prepared(self) -> DataFrame:
@@ -43,13 +50,16 @@ class Books(Tables):
         return self._prepare(self.usable_statements())
 
     def statement_keys(self) -> DataFrame:
+        """The materialized key sets of all usable statements."""
         return materialize(statements.key_sets(self.prepared()))
 
     @cached_property
     def candidates(self) -> DataFrame:
+        """Each search with the statements that its pattern matches."""
         return searches.list_candidates(self["overlap_searches"], self["statement_files"])
 
     def comparisons(self) -> DataFrame:
+        """Each usable probe with each of its usable candidates."""
         return searches.comparisons(self.candidates)
 
     def searched_rows(self) -> DataFrame:

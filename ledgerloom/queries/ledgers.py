@@ -15,11 +15,16 @@ from ledgerloom.sinks.ledger_store import LedgerStore
 def import_ledger(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """All ledgers after the importable exports are merged in; stored as CSV with a sidecar.
 
-    `ledger_import.import_files` does the same for CSV files and an existing store.
+    A new store starts from the `ledger_rows` table. `ledger_import.import_files` runs the
+    same import on CSV files.
     """
     books = Books(spark, data_dir)
     store = LedgerStore(spark, output_dir or scratch_folder(spark))
-    rows = ledger_import.apply_exports(store, books.exports(), books["ledger_rows"])
+    exports = ledger_import.pending_exports(
+        store, books["export_files"], books["export_lines"], books["sidecars"]
+    )
+    stored = store.rows() if store.exists() else books["ledger_rows"]
+    rows = ledger_import.apply_exports(store, exports, stored)
     return money_as_double(rows.withColumnRenamed("row_no", "sort_no"))
 
 

@@ -1,6 +1,6 @@
 """Finding input files, and tying the rows of a many-file scan to their file and place.
 
-Spark's file sources take a list of paths, so paths are handled here. Contents never are.
+Spark's file sources take a list of paths, so this process holds the paths, but no rows.
 """
 
 import re

@@ -1,4 +1,8 @@
-"""How every stream here is started."""
+"""How every stream here is started.
+
+A stream writes to the `Store` in its `store_dir`. To give that more than the default number
+of buckets, commit an empty one there first.
+"""
 
 from collections.abc import Callable
 

@@ -69,6 +69,13 @@ def test_storing_the_ledgers_again_gives_the_same_rows(spark, awkward_dir, inbox
     assert tuples(ledgers.sink_ledger(spark, awkward_dir, str(inbox))) == first
 
 
+def test_importing_again_applies_no_export_twice(spark, sample_dir, inbox):
+    first = tuples(ledgers.import_ledger(spark, sample_dir, str(inbox)))
+    imported = tuples(LedgerStore(spark, inbox).imports())
+    assert tuples(ledgers.import_ledger(spark, sample_dir, str(inbox))) == first
+    assert tuples(LedgerStore(spark, inbox).imports()) == imported
+
+
 def test_inserting_by_match_key_keeps_stored_rows_and_happens_once(spark, awkward_dir, inbox):
     stored = tuples(spark.read.parquet(f"{awkward_dir}/ledger_rows.parquet"))
     inserted = ledgers.import_by_match_key(spark, awkward_dir, str(inbox)).count()
