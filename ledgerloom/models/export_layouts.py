@@ -132,12 +132,13 @@ def _cell_evidence(columns: DataFrame, cells: DataFrame) -> DataFrame:
 
     nothing = F.lit(0).cast("bigint")
     options = F.array(
-        option(0, ISO_FORMAT, nothing, nothing),
+        option(0, ISO_FORMAT, nothing, -F.sum("cells")),
         option(1, "", F.sum("amounts"), F.sum("signed_or_with_cents")),
         option(2, "", nothing, F.sum("characters")),
     )
     return (
         columns.join(cells, _COLUMN, "left")
+        .fillna(0)
         .groupBy(*_COLUMN)
         .agg(options.alias("options"))
         .select(*_COLUMN, F.inline("options"))
@@ -192,9 +193,11 @@ def _choose(options: DataFrame) -> DataFrame:
     # Only the cells can rule a date format out; for the other roles the votes come first.
     first = F.when(F.col("role") == 0, fits).otherwise(0).alias("first")
     merit = F.struct(first, *votes, total("hint", "hint"), fits, "position", "date_pattern", "role")
+    is_backed = (F.count("hint") > 0) | (F.sum("votes") > 0)
     chosen = (
         options.groupBy(*_COLUMN, "role", "date_pattern")
-        .agg(merit.alias("merit"))
+        .agg(merit.alias("merit"), is_backed.alias("is_backed"))
+        .where("is_backed")
         .groupBy("file_id")
         .agg(F.collect_list("merit").alias("free"))
     )

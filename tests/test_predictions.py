@@ -77,6 +77,8 @@ def test_spend_categories_come_only_from_labels_before_the_cut_off(spark):
     )
     predicted = tuples(predict_spend_categories(rows, cut_off), "row_no", "predicted_category")
     assert predicted == [(4, "food"), (5, "income"), (6, "income"), (7, "food")]
+    one_label = predict_spend_categories(rows.where("row_no > 2"), cut_off)
+    assert tuples(one_label, "predicted_category") == [("income",)] * 4
     untrained = predict_spend_categories(rows, date(2020, 1, 1))
     assert tuples(untrained, "predicted_category") == [(None,)] * 7
 
@@ -110,6 +112,13 @@ def test_guessed_layouts_equal_those_of_the_sidecars(spark, sample_dir):
     assert fmean(guesses[file_id] == truth for file_id, truth in truths.items()) >= 0.95
 
 
+def test_every_export_with_a_header_and_a_record_gets_a_whole_guess(spark, awkward_dir):
+    guesses = tuples(predictions.infer_export_layout(spark, awkward_dir))
+    eligible = {row[0] for row in by_sql(awkward_dir, "export_records") if len(row[5] or ()) >= 3}
+    assert [guess[0] for guess in guesses] == sorted(eligible)
+    assert all(len(set(guess[1:4])) == 3 and None not in guess for guess in guesses)
+
+
 def test_a_guess_ignores_the_exports_own_sidecar_and_makes_a_working_one(spark):
     def exports(sidecar: str | None) -> Exports:
         file = (1, "a.csv", "a", sidecar and 1, None, "Memo,Sum,Day,Code", datetime(2024, 1, 1))
@@ -133,6 +142,18 @@ def test_a_guess_ignores_the_exports_own_sidecar_and_makes_a_working_one(spark):
     assert tuples(guess_layouts(exports(json.dumps(misleading)))) == tuples(guesses)
 
 
+def test_an_export_without_dates_does_not_get_its_own_format_back(spark):
+    sidecar = json.dumps({"columns": [{"name": "Date", "source": "Date", "format": "%y~%m~%d"}]})
+    lines = table(spark, "export_lines", [(1, 1, ",-4.75,Velmo Bakery")])
+    sidecars = table(spark, "sidecars", [(1, sidecar)])
+
+    def guess(sidecar_id: int | None) -> list[tuple]:
+        file = (1, "a.csv", "a", sidecar_id, None, "Date,Amount,Description", datetime(2024, 1, 1))
+        return tuples(guess_layouts(Exports(table(spark, "export_files", [file]), lines, sidecars)))
+
+    assert guess(1) == guess(None) == [(1, 1, 2, 3, "%Y-%m-%d", ["Date", "Amount", "Description"])]
+
+
 def test_links_are_found_despite_cuts_delays_and_changed_cents(spark):
     # The payees and their damage are made up for the test.
     rng = random.Random(5)
