@@ -48,25 +48,44 @@ def connecting_originals(
     return stars.union(_check_meetings(meetings, ranked, min_percent))
 
 
-def nested_originals(members: DataFrame, copies: DataFrame) -> DataFrame:
-    """The sized pairs of originals in which the right set holds all of the left one.
+def nested_originals(
+    members: DataFrame, copies: DataFrame, ranks: DataFrame, crowd: int = CROWD
+) -> DataFrame:
+    """Sized pairs of originals in which the right set holds all of the left one.
 
-    Such a set holds the left one's rarest member, so only its holders are checked.
+    They include each left set's superset of the lowest `rank`, which `ranks` gives by
+    `set_id`. A superset holds the left set's rarest member, so only its holders are checked.
+    If those are more than `crowd`, the lowest-ranked is tried first, and often settles it.
     """
     counted = _count_holders(members, copies)
-    rarest = (
+    rarest = materialize(
         counted.groupBy("set_id", "size")
         .agg(F.min(F.struct("holders", "member")).alias("rarest"), F.count("*").alias("count"))
         .where(F.col("count") == F.col("size"))
-        .select("set_id", "size", "rarest.member")
+        .select("set_id", "size", "rarest.*")
     )
-    candidates = (
-        as_side(rarest, "left", "member")
-        .join(as_side(counted, "right", "member"), "member")
-        .where(F.col("left_size") < F.col("right_size"))
-        .select(*SIZED_PAIR)
+    seekers, holders = as_side(rarest, "left", "member"), as_side(counted, "right", "member")
+    is_larger = F.col("left_size") < F.col("right_size")
+
+    def keep_nested(meetings: DataFrame) -> DataFrame:
+        shared = count_shared(meetings.where(is_larger).select(*SIZED_PAIR), counted)
+        return shared.where(F.col("shared") == F.col("left_size"))
+
+    if seekers.where(F.col("left_holders") > crowd).isEmpty():
+        return keep_nested(seekers.join(holders, "member"))
+    leaders = (
+        holders.where(F.col("right_holders") > crowd)
+        .join(as_side(ranks, "right"), "right_id")
+        .groupBy("member")
+        .agg(*(F.min_by(name, "right_rank").alias(name) for name in ("right_id", "right_size")))
     )
-    return count_shared(candidates, counted).where(F.col("shared") == F.col("left_size"))
+    settled = materialize(keep_nested(seekers.join(leaders, "member")))
+
+    # Going by way of the sizes, sets that are no larger are never met.
+    group = ["member", "right_size"]
+    unsettled = seekers.join(settled, "left_id", "left_anti")
+    sized = unsettled.join(holders.select(*group).distinct(), "member").where(is_larger)
+    return settled.union(keep_nested(sized.join(holders, group)))
 
 
 def _count_holders(members: DataFrame, copies: DataFrame) -> DataFrame:

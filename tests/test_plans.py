@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerloom.operators.archive import overlapping_pairs, statement_families
+from ledgerloom.operators.archive import contained_statements, overlapping_pairs, statement_families
 from ledgerloom.operators.ledgers import running_totals, sort_ledgers
 from ledgerloom.plans import running, staging
 from ledgerloom.plans.components import connected_components
@@ -135,6 +135,26 @@ def test_linking_through_leaders_connects_the_same_sets(spark):
     assert through_leaders == through_all
 
 
+@pytest.mark.parametrize("crowd", [0, 5, 1000])
+def test_containers_equal_brute_force(spark, crowd):
+    sets = random_sets(seed=6, count=150)
+    files = spark.range(150).selectExpr("id AS file_id", "string(id) AS file_path")
+    best = {
+        a: min((b for b in sets if sets[a] <= sets[b]), key=lambda b: (-len(sets[b]), str(b)))
+        for a in sets
+    }
+    found = contained_statements(files, as_members(spark, sets), crowd)
+    assert tuples(found, "file_id", "container_id") == [(a, b) for a, b in best.items() if a != b]
+
+
+def test_a_crowd_of_excerpts_finds_its_container_without_being_paired_up(spark):
+    # Each statement holds the bits of its id, so the last one holds all the others.
+    files = spark.range(1, 1 << 16).selectExpr("id AS file_id", "string(id) AS file_path")
+    bits = files.selectExpr("file_id AS set_id", "explode(sequence(0, 15)) AS member")
+    found = contained_statements(files, materialize(bits.where("getbit(set_id, member) = 1")))
+    assert tuples(found.groupBy("container_id").count()) == [(65_535, 65_534)]
+
+
 @pytest.mark.parametrize("rare_holders", [0, 3, 1000])
 def test_best_holders_equal_brute_force(spark, rare_holders):
     left = random_sets(seed=3, count=80)
