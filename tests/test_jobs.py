@@ -250,3 +250,9 @@ def test_searches_find_the_best_file_and_fail_one_by_one(spark, inbox, probe):
 def test_a_single_search_names_the_file_and_the_missing_columns(spark, inbox, probe):
     with pytest.raises(ValueError, match="thin.csv: required columns are missing: Description"):
         find_overlap(spark, probe, f"{inbox}/*.csv", f"{inbox}/out")
+
+
+def test_the_command_line_explains_a_missing_file(spark, inbox, capsys):
+    with pytest.raises(SystemExit, match="1"):
+        main(["profile", f"{inbox}/none.csv", "--output", f"{inbox}/out"])
+    assert capsys.readouterr().err.endswith(f"error: no such file: {inbox}/none.csv\n")
