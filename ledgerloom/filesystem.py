@@ -34,6 +34,11 @@ class FileSystem:
         system, target = self._open(path)
         return system.exists(target)
 
+    def qualified(self, path: str) -> str:
+        """`path` with its scheme and from the root, so that it means the same on an executor."""
+        system, target = self._open(path)
+        return system.makeQualified(target).toString()
+
     def status(self, path: str) -> FileStatus | None:
         """What is at `path`, or None if there is nothing."""
         system, target = self._open(path)

@@ -18,7 +18,7 @@ EDGES_PER_TASK = 200_000
 
 
 def connected_components(
-    nodes: DataFrame, edges: DataFrame, edges_per_task: int = EDGES_PER_TASK
+    nodes: DataFrame, edges: DataFrame, edges_per_task: int | None = None
 ) -> DataFrame:
     """Add `component`, its smallest node, and `component_size` to each row of `nodes`.
 
@@ -26,6 +26,7 @@ def connected_components(
     The graph is contracted until at most `edges_per_task` edges are left, and one task
     joins up that remainder.
     """
+    edges_per_task = EDGES_PER_TASK if edges_per_task is None else edges_per_task
     edges = _simple_edges(edges)
     merges = []
     while edges.count() > edges_per_task:

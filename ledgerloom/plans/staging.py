@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from ledgerloom.filesystem import literal_path
+
 MAX_BROADCAST_ROWS = 250_000
 
 _CHECKPOINT_SETTING = "spark.checkpoint.dir"
@@ -42,6 +44,13 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def stage(rows: DataFrame) -> DataFrame:
+    """Like `materialize`, for wide or many rows: as Parquet, which is small and read by column."""
+    folder = scratch_folder(rows.sparkSession)
+    rows.write.parquet(folder, compression="zstd")
+    return rows.sparkSession.read.schema(rows.schema).parquet(literal_path(folder))
+
+
 def broadcast_if_small(rows: DataFrame, count: int | None = None) -> DataFrame:
     """Mark narrow rows for broadcast if there are few; with more, a join shuffles as usual.
 
@@ -57,7 +66,9 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
 
     Spark sizes tasks by their input, and would give all of that work to a few.
     """
-    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *keys)
+    spark = rows.sparkSession
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return rows.repartition(max(partitions, spark.sparkContext.defaultParallelism), *keys)
 
 
 def run_together(spark: SparkSession, *steps: Callable[[], object]) -> list:
