@@ -19,7 +19,8 @@ def tiled_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFr
 
     Only the keys may be in both sides. Each is read twice, so materialize a costly one.
     """
-    sides = left.select(*keys, F.lit(True).alias("is_left")).union(right.select(*keys, F.lit(False)))
+    sides = left.select(*keys, F.lit(True).alias("is_left"))
+    sides = sides.union(right.select(*keys, F.lit(False)))
     grids = sides.groupBy(*keys).agg(
         F.ceil(F.count_if("is_left") / TILE_ROWS).alias("_rows"),
         F.ceil(F.count_if(~F.col("is_left")) / TILE_ROWS).alias("_columns"),
