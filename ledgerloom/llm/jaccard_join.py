@@ -1,7 +1,7 @@
 """The exact self-join of documents on the Jaccard similarity of their word shingles.
 
-1. A document with too many shingles that no other has can link with nothing, and is set aside.
-2. The others are reduced to their distinct sets, so that a crowd of copies counts once.
+1. Documents are reduced to their distinct sets, so that a crowd of copies counts once.
+2. A set with too many shingles that no other has can link with none, and is put aside.
 3. With shingles ordered from the rarest, two similar sets share several of their first few
    (Wang, Li and Feng, "Can we beat the prefix filtering?", 2012). `size_aware_join` finds the
    sets for which that holds.
@@ -11,22 +11,33 @@ Shingles are compared by a 64-bit hash and whole sets by a 128-bit one. Nothing
 """
 
 from functools import cached_property, partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerloom.llm.documents import address, flat_map_texts, per_text, text_bytes, unused_name
+from ledgerloom.llm.documents import address, flat_map_texts, per_text, unused_name
 from ledgerloom.llm.shingles import ShingleSets, shared_shingles
 from ledgerloom.llm.size_aware_join import candidate_pairs, within_reach
 from ledgerloom.plans.components import connected_components
 from ledgerloom.plans.staging import broadcast_if_small, compute_once, materialize, stage
 
-# To prove that a document is alone, this many times the shingles that it may lose are looked
-# up, and a few more for short texts. Fewer would only let more documents go on to the join.
+# To prove that a set is alone, this many times the shingles that it may lose are looked
+# up, and a few more for short texts. Fewer would only let more sets go on to the join.
 _SAMPLE_MARGIN = 1.4
 _SAMPLE_EXTRA = 24
+_UNCLAIMED = -1
+
+# Hashes that only propose candidates are cut to this many bits more than it takes to count
+# them. About one in a hundred then clashes with another, which costs work but loses nothing.
+_SPARE_BITS = 6
+
+
+class _HashBits(NamedTuple):
+    token: int
+    tag: int
 
 
 class JaccardJoin:
@@ -67,8 +78,7 @@ class JaccardJoin:
         Null ids count as the largest, so only a component without any id gets null.
         """
         labels = broadcast_if_small(self._labels.select("digest", "least_id"))
-        rows = self._docs.select("doc_id", self._summary().alias("set")).select("doc_id", "set.*")
-        return rows.join(labels, "digest", "left").select(
+        return self._summaries.join(labels, "digest", "left").select(
             "doc_id",
             F.col("size").alias("n_shingles"),
             F.coalesce("least_id", "doc_id").alias("component_id"),
@@ -78,8 +88,8 @@ class JaccardJoin:
         """One row of each component, that with the least id, with all its columns."""
         first = F.col("doc_id").eqNullSafe(F.col("least_id")) & (F.col("address") == F.col("kept"))
         verdicts = (
-            self._suspects.join(self._labels, "digest")
-            .groupBy(_identity().alias("row"), first.alias("stays"))
+            self._summaries.join(self._labels, "digest")
+            .groupBy(F.struct("doc_id", "address").alias("row"), first.alias("stays"))
             .count()
             .where(~F.col("stays") | (F.col("count") > 1))
         )
@@ -98,57 +108,62 @@ class JaccardJoin:
 
     def members(self) -> DataFrame:
         """The `set_id` of each `doc_id` that may have a link. The members of a set all link."""
-        return self._suspects.join(self._sets.select("digest", "set_id"), "digest").select(
-            "doc_id", "set_id"
-        )
+        return self._summaries.join(self._classes, "digest").select("doc_id", "set_id")
 
-    def _summary(self) -> Column:
+    @cached_property
+    def _summaries(self) -> DataFrame:
+        """Per row: `doc_id`, `address`, and the `size`, `digest` and `tag` of its set."""
         summarise = partial(_summarise, width=self._width)
-        return per_text(summarise, "size long, digest binary", "text")
+        summary = per_text(summarise, "size long, digest binary, tag long", "text")
+        rows = self._docs.select("doc_id", address().alias("address"), summary.alias("set"))
+        return stage(rows.select("doc_id", "address", "set.*"))
 
     @cached_property
-    def _token_bits(self) -> int:
-        """Enough bits that only a few shingles in a hundred clash with any other."""
-        return min(max(text_bytes(self._docs).bit_length() + 2, 24), 63)
+    def _bits(self) -> _HashBits:
+        shingles, rows = self._summaries.agg(F.sum("size"), F.count("*")).first()
+        return _HashBits(*(min((n or 0).bit_length() + _SPARE_BITS, 62) for n in (shingles, rows)))
 
     @cached_property
-    def _suspects(self) -> DataFrame:
-        """The documents that are not known to be alone, with their `size` and `digest`."""
-        docs = self._docs.select("doc_id", "text", address().alias("address"))
-        sample = partial(_sample, width=self._width, percent=self._percent, bits=self._token_bits)
+    def _classes(self) -> DataFrame:
+        """The sets with several rows or not known to be `alone`, and their `first` row."""
+        sample = partial(_sample, width=self._width, percent=self._percent, bits=self._bits)
         unshared = (
-            flat_map_texts(docs.drop("doc_id"), sample, "token long, address long, spare long")
+            flat_map_texts(self._docs.select("text"), sample, "token long, tag long")
             .groupBy("token")
-            .agg(F.count("*"), F.max("address"), F.max("spare"))
-            .toDF("token", "holders", "address", "spare")
-            .where((F.col("holders") == 1) & F.col("spare").isNotNull())
-            .select("address", "spare")
+            .agg(F.min("tag").alias("tag"), F.max("tag").alias("last_tag"))
+            .where((F.col("tag") == F.col("last_tag")) & (F.col("tag") != _UNCLAIMED))
+            .groupBy("tag")
+            .agg(F.count("*").alias("unshared"))
         )
-        is_one_row = F.count_if(F.col("spare").isNull()) == 1
-        alone = is_one_row & (F.count("spare") > F.coalesce(F.max("spare"), F.lit(0)))
-        rest = (
-            unshared.unionByName(docs.select("address"), allowMissingColumns=True)
-            .groupBy("address")
-            .agg(alone.alias("alone"))
-            .where(~F.col("alone"))
+        first = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "address")
+        classes = (
+            self._summaries.where(F.col("size") > 0)
+            .groupBy("digest", "size", (F.col("tag") % (1 << self._bits.tag)).alias("tag"))
+            .agg(F.min(first).alias("first"), F.count("*").alias("rows"))
+        )
+        owns_tag = F.count("*").over(Window.partitionBy("tag")) == 1
+        most_shared = F.col("size") - F.coalesce("unshared", F.lit(0))
+        return stage(
+            classes.join(unshared, "tag", "left")
+            .withColumn("alone", owns_tag & (100 * most_shared < self._percent * F.col("size")))
+            .where(~F.col("alone") | (F.col("rows") > 1))
+            .select("digest", "size", "first", "alone")
+            .withColumn("set_id", F.monotonically_increasing_id())
         )
-        suspects = docs.join(broadcast_if_small(materialize(rest)), "address", "left_semi")
-        summarised = suspects.select(*docs.columns, self._summary().alias("set"))
-        return stage(summarised.select(*docs.columns, "set.*")).where(F.col("size") > 0)
 
     @cached_property
     def _sets(self) -> DataFrame:
-        """The distinct sets: `set_id`, `digest`, `size`, and the `text` of the `first` member."""
-        first = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "address")
-        member = F.min(F.struct(first.alias("first"), "text")).alias("member")
-        sets = self._suspects.groupBy("digest", "size").agg(member)
-        set_id = F.monotonically_increasing_id().alias("set_id")
-        return stage(sets.select(set_id, "digest", "size", "member.*"))
+        """The `set_id`, `size` and one `text` of each set that may link with another."""
+        row = F.struct("first.doc_id", "first.address").alias("row")
+        wanted = self._classes.where(~F.col("alone")).select(row, "set_id", "size")
+        texts = self._docs.select(_identity().alias("row"), "text")
+        sets = texts.join(broadcast_if_small(wanted), "row").drop("row")
+        return stage(sets.dropDuplicates(["set_id"]))
 
     @cached_property
     def _prefixes(self) -> DataFrame:
         """The entries of each set's rarest shingles, but for those that no other set has."""
-        post = partial(_post, width=self._width, bits=self._token_bits)
+        post = partial(_post, width=self._width, bits=self._bits.token)
         texts = self._sets.select("set_id", "text")
         postings = flat_map_texts(texts, post, "set_id long, token long")
         shared = postings.groupBy("token").agg(F.count("*").alias("holders"))
@@ -167,7 +182,7 @@ class JaccardJoin:
     @cached_property
     def _labels(self) -> DataFrame:
         """Per `digest`, its component's `least_id` and that document's address, `kept`."""
-        nodes = self._sets.select(F.col("set_id").alias("node"), "digest", "first")
+        nodes = self._classes.select(F.col("set_id").alias("node"), "digest", "first")
         groups = connected_components(nodes, self._verified(self._pairs_with_leaders()))
         groups = materialize(groups.select("node", "component").toDF("set_id", "group"))
         links = self._links_across(self._prefixes.join(broadcast_if_small(groups), "set_id"))
@@ -225,11 +240,11 @@ def _post(batch: pa.RecordBatch, width: int, bits: int) -> pa.RecordBatch:
     return pa.record_batch({"set_id": owners, "token": sets.tokens(bits)})
 
 
-def _sample(batch: pa.RecordBatch, width: int, percent: int, bits: int) -> pa.RecordBatch:
-    """Post the shingles with the lowest hashes, and how many each document can `spare`.
+def _sample(batch: pa.RecordBatch, width: int, percent: int, bits: _HashBits) -> pa.RecordBatch:
+    """Post the shingles with the lowest hashes, a smaller share of them for a longer text.
 
-    A longer text posts a smaller share. Only where `spare` is given would every text of a size
-    to link with have posted that shingle too, so that finding it nowhere else proves something.
+    A set claims a shingle, by its `tag`, only if every set of a size to link with would have
+    posted that shingle too, so that finding it nowhere else proves something.
     """
     sets = ShingleSets(batch["text"], width)
     similarity = percent / 100
@@ -240,11 +255,7 @@ def _sample(batch: pa.RecordBatch, width: int, percent: int, bits: int) -> pa.Re
     draws = sets.shingles * 2.0**-64
     posted = np.flatnonzero(draws <= np.repeat(share(sets.sizes * percent // 100), sets.sizes))
     owners = sets.owners()[posted]
-    spare = sets.sizes * (100 - percent) // 100
-    return pa.record_batch(
-        {
-            "token": sets.tokens(bits)[posted],
-            "address": batch["address"].take(owners),
-            "spare": pa.array(spare[owners], mask=draws[posted] > share(sets.sizes)[owners]),
-        }
-    )
+    is_claimed = draws[posted] <= share(sets.sizes)[owners]
+    tags = sets.summaries().field("tag").to_numpy() % (1 << bits.tag)
+    tags = np.where(is_claimed, tags[owners], _UNCLAIMED)
+    return pa.record_batch({"token": sets.tokens(bits.token)[posted], "tag": tags})

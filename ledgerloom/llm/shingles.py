@@ -43,9 +43,11 @@ class ShingleSets:
         return [self.shingles[start:end] for start, end in pairwise(self.offsets.tolist())]
 
     def summaries(self) -> pa.StructArray:
-        """Each set's `size` and its 128-bit `digest`."""
-        digests = pa.array([xxhash.xxh3_128_digest(each) for each in self.split()], pa.binary())
-        return pa.record_batch({"size": self.sizes, "digest": digests}).to_struct_array()
+        """Each set's `size`, its 128-bit `digest`, and 62 bits of that as a number, `tag`."""
+        digests = [xxhash.xxh3_128_digest(each) for each in self.split()]
+        tags = (np.frombuffer(b"".join(digests), np.uint64)[::2] >> np.uint64(2)).astype(np.int64)
+        fields = {"size": self.sizes, "digest": pa.array(digests, pa.binary()), "tag": tags}
+        return pa.record_batch(fields).to_struct_array()
 
 
 def shared_shingles(left: pa.Array, right: pa.Array, width: int) -> pa.Array:
