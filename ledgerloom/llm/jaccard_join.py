@@ -13,7 +13,6 @@ Shingles are compared by a 64-bit hash and whole sets by a 128-bit one. Nothing
 from functools import cached_property, partial
 from typing import NamedTuple
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -21,15 +20,10 @@ from pyspark.sql import functions as F
 from ledgerloom.llm.documents import address, flat_map_texts, per_text, unused_name
 from ledgerloom.llm.shingles import ShingleSets, shared_shingles
 from ledgerloom.llm.size_aware_join import candidate_pairs, within_reach
+from ledgerloom.llm.unshared_shingles import MAX_TAG_BITS, count_unshared
 from ledgerloom.plans.components import connected_components
 from ledgerloom.plans.staging import broadcast_if_small, compute_once, materialize, stage
 
-# To prove that a set is alone, this many times the shingles that it may lose are looked
-# up, and a few more for short texts. Fewer would only let more sets go on to the join.
-_SAMPLE_MARGIN = 1.4
-_SAMPLE_EXTRA = 24
-_UNCLAIMED = -1
-
 # Hashes that only propose candidates are cut to this many bits more than it takes to count
 # them. About one in a hundred then clashes with another, which costs work but loses nothing.
 _SPARE_BITS = 6
@@ -121,20 +115,13 @@ class JaccardJoin:
     @cached_property
     def _bits(self) -> _HashBits:
         shingles, rows = self._summaries.agg(F.sum("size"), F.count("*")).first()
-        return _HashBits(*(min((n or 0).bit_length() + _SPARE_BITS, 62) for n in (shingles, rows)))
+        token, tag = ((count or 0).bit_length() + _SPARE_BITS for count in (shingles, rows))
+        return _HashBits(token, min(tag, MAX_TAG_BITS))
 
     @cached_property
     def _classes(self) -> DataFrame:
         """The sets with several rows or not known to be `alone`, and their `first` row."""
-        sample = partial(_sample, width=self._width, percent=self._percent, bits=self._bits)
-        unshared = (
-            flat_map_texts(self._docs.select("text"), sample, "token long, tag long")
-            .groupBy("token")
-            .agg(F.min("tag").alias("tag"), F.max("tag").alias("last_tag"))
-            .where((F.col("tag") == F.col("last_tag")) & (F.col("tag") != _UNCLAIMED))
-            .groupBy("tag")
-            .agg(F.count("*").alias("unshared"))
-        )
+        unshared = count_unshared(self._docs, self._width, self._percent, *self._bits)
         first = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "address")
         classes = (
             self._summaries.where(F.col("size") > 0)
@@ -238,24 +225,3 @@ def _post(batch: pa.RecordBatch, width: int, bits: int) -> pa.RecordBatch:
     sets = ShingleSets(batch["text"], width)
     owners = batch["set_id"].take(sets.owners())
     return pa.record_batch({"set_id": owners, "token": sets.tokens(bits)})
-
-
-def _sample(batch: pa.RecordBatch, width: int, percent: int, bits: _HashBits) -> pa.RecordBatch:
-    """Post the shingles with the lowest hashes, a smaller share of them for a longer text.
-
-    A set claims a shingle, by its `tag`, only if every set of a size to link with would have
-    posted that shingle too, so that finding it nowhere else proves something.
-    """
-    sets = ShingleSets(batch["text"], width)
-    similarity = percent / 100
-
-    def share(sizes: np.ndarray) -> np.ndarray:
-        return _SAMPLE_MARGIN * (1 - similarity) + _SAMPLE_EXTRA / np.maximum(sizes, 1)
-
-    draws = sets.shingles * 2.0**-64
-    posted = np.flatnonzero(draws <= np.repeat(share(sets.sizes * percent // 100), sets.sizes))
-    owners = sets.owners()[posted]
-    is_claimed = draws[posted] <= share(sets.sizes)[owners]
-    tags = sets.summaries().field("tag").to_numpy() % (1 << bits.tag)
-    tags = np.where(is_claimed, tags[owners], _UNCLAIMED)
-    return pa.record_batch({"token": sets.tokens(bits.token)[posted], "tag": tags})
