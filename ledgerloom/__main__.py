@@ -27,10 +27,10 @@ def main(argv: Sequence[str] | None = None) -> None:
         parser.exit(1, f"error: {error}\n")
 
 
-def _balances(spark: SparkSession, args: argparse.Namespace) -> None:
+def _report(spark: SparkSession, args: argparse.Namespace) -> None:
     """Report the newest balance of each file in a manifest."""
     sep = "\t" if args.tabs else ","
-    report = balance_report.report_balances(
+    report = balance_report.report_from_manifest(
         spark, args.manifest, args.categories, args.output, sep, args.strict
     )
     format_cells(report.rows.orderBy("line_no").drop("line_no")).show(truncate=False)
@@ -88,7 +88,7 @@ _ARGUMENTS = {
 }
 
 _COMMANDS = {
-    "balances": (_balances, ["manifest", "categories", "--output", "--tabs", "--strict"]),
+    "report": (_report, ["manifest", "categories", "--output", "--tabs", "--strict"]),
     "import": (_import, ["exports", "--ledger", "--store", "--sidecar", "--buckets"]),
     "overlap": (_overlap, ["probe", "pattern", "--output"]),
     "profile": (_profile, ["exports", "--output", "--sidecar"]),

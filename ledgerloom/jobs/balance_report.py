@@ -1,4 +1,4 @@
-"""The balance report job, and the upkeep of a stored table of latest balances."""
+"""The balance report job, and the upkeep of a stored table of latest rows."""
 
 from typing import NamedTuple
 
@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ledgerloom.functions.amounts import format_fixed
 from ledgerloom.functions.dates import format_date
-from ledgerloom.operators import balances, report
+from ledgerloom.operators import histories, report
 from ledgerloom.plans.staging import materialize, run_together
 from ledgerloom.sinks.outputs import check_csv_header, report_problems, write_csv
 from ledgerloom.sinks.store import Store, Table
@@ -15,8 +15,8 @@ from ledgerloom.sources.balance_files import read_balance_rows, read_categories,
 
 REPORT_COLUMNS = ("Account Name", "Amount", "Date", "Total", "account_type")
 
-LATEST_BALANCES = Table(
-    "latest_balances",
+LATEST_ROWS = Table(
+    "latest_rows",
     "file_id bigint, row_no bigint, balance_date date, amount decimal(18,2), account_name string",
     key=("file_id",),
 )
@@ -27,7 +27,7 @@ class BalanceReport(NamedTuple):
     subtotals: DataFrame
 
 
-def report_balances(
+def report_from_manifest(
     spark: SparkSession,
     manifest_path: str,
     categories_path: str,
@@ -50,14 +50,14 @@ def publish_report(
     sep: str = ",",
     fail_on_malformed: bool = False,
 ) -> BalanceReport:
-    """Write `balances.csv` and `subtotals.csv`, both from the same report rows.
+    """Write `report.csv` and `subtotals.csv`, both from the same report rows.
 
     Missing files are skipped and listed in `missing_files`. Malformed rows are set aside
     in `malformed_rows`, or stop the job before it changes the report if `fail_on_malformed`.
     """
     spark = manifest.sparkSession
     manifest = materialize(manifest)
-    latest, malformed = balances.latest_and_malformed(balance_rows)
+    latest, malformed = histories.latest_and_malformed(balance_rows)
     entries = report.listed_rows(manifest, latest)
     rows, *_ = run_together(
         spark,
@@ -68,7 +68,7 @@ def publish_report(
     subtotals, _ = run_together(
         spark,
         lambda: publish_subtotals(rows, output_dir, sep),
-        lambda: write_report(rows, f"{output_dir}/balances.csv", sep),
+        lambda: write_report(rows, f"{output_dir}/report.csv", sep),
     )
     return BalanceReport(rows, subtotals)
 
@@ -111,14 +111,14 @@ def quarantine_malformed_rows(
         raise ValueError(f"the balance files have malformed rows; see {path}")
 
 
-def refresh_latest_balances(store: Store, new_balance_rows: DataFrame) -> DataFrame:
-    """Merge newly arrived rows into the store's `LATEST_BALANCES`, without the older rows.
+def refresh_latest_rows(store: Store, new_balance_rows: DataFrame) -> DataFrame:
+    """Merge newly arrived rows into the store's `LATEST_ROWS`, without the older rows.
 
     Returns the whole table with each file's `outcome`. Only changed files are written, and
     a stopped run is completed by running it again.
     """
-    arrivals = balances.balance_history(new_balance_rows)
-    merged = materialize(balances.merge_latest_balances(store.read(LATEST_BALANCES), arrivals))
-    store.upsert(LATEST_BALANCES, merged.where(F.col("outcome") != "kept").drop("outcome"))
+    arrivals = histories.balance_history(new_balance_rows)
+    merged = materialize(histories.merge_latest_rows(store.read(LATEST_ROWS), arrivals))
+    store.upsert(LATEST_ROWS, merged.where(F.col("outcome") != "kept").drop("outcome"))
     store.commit()
     return merged

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from ledgerloom.functions.text import tokenize
 from ledgerloom.models.features import tagged
-from ledgerloom.operators.balances import balance_movements, latest_balances
+from ledgerloom.operators.histories import balance_movements, latest_rows
 from ledgerloom.plans.staging import materialize
 
 MIN_KNOWN_ACCOUNTS = 10
@@ -63,7 +63,7 @@ def _describe_accounts(history: DataFrame) -> DataFrame:
         F.coalesce("traits", F.array()),
     )
     return (
-        latest_balances(history)
+        latest_rows(history)
         .where(F.col("account_name").isNotNull())
         .join(files, "file_id", "left")
         .groupBy("account_name")

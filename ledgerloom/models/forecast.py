@@ -1,4 +1,4 @@
-"""Forecasting balances by a damped trend.
+"""Forecasting each balance by a damped trend.
 
 Loans and savings move steadily, while a current account wanders. So each file's average
 daily change is carried forward, but only by as much as has proved right for files of its
@@ -19,7 +19,7 @@ _MIN_MOVEMENTS = 3
 _PRIOR_WEIGHT = 10.0
 
 
-def forecast_balances(movements: DataFrame, cut_off: date, trial_days: int = 90) -> DataFrame:
+def forecast_amounts(movements: DataFrame, cut_off: date, trial_days: int = 90) -> DataFrame:
     """Predict the `balance_movements` from `cut_off` on, using only the earlier ones.
 
     Returns those later rows with `last_amount`, the latest known, and `predicted_amount`.

@@ -48,14 +48,14 @@ def newest_row() -> Column:
     return F.max(F.struct("balance_date", "row_no", "amount", "account_name"))
 
 
-def latest_balances(history: DataFrame) -> DataFrame:
+def latest_rows(history: DataFrame) -> DataFrame:
     """The newest row of each file, whatever account name it carries."""
     newest = history.groupBy("file_id").agg(newest_row().alias("newest"))
     return newest.select("file_id", "newest.*").select(*HISTORY_COLUMNS)
 
 
 def latest_and_malformed(balance_rows: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """`latest_balances` and `malformed_balance_rows` from a single pass over the rows."""
+    """`latest_rows` and `malformed_balance_rows` from a single pass over the rows."""
     fault = F.when(F.col("problem").isNotNull(), F.struct(*_FAULT_COLUMNS)).alias("fault")
     both = materialize(
         parse_balance_rows(balance_rows).groupBy("file_id", fault).agg(newest_row().alias("newest"))
@@ -65,8 +65,8 @@ def latest_and_malformed(balance_rows: DataFrame) -> tuple[DataFrame, DataFrame]
     return latest.select(*HISTORY_COLUMNS), malformed
 
 
-def merge_latest_balances(stored: DataFrame, arrivals: DataFrame) -> DataFrame:
-    """Fold newly arrived history into stored latest balances, noting each file's `outcome`.
+def merge_latest_rows(stored: DataFrame, arrivals: DataFrame) -> DataFrame:
+    """Fold newly arrived history into stored latest rows, noting each file's `outcome`.
 
     A row that arrives late loses to a newer stored one, and a repeated batch changes nothing.
     """
@@ -86,7 +86,7 @@ def merge_latest_balances(stored: DataFrame, arrivals: DataFrame) -> DataFrame:
     )
 
 
-def daily_balances(history: DataFrame) -> DataFrame:
+def daily_rows(history: DataFrame) -> DataFrame:
     """One amount per file and day: that of the day's last row that has one."""
     return (
         history.dropna(subset=["balance_date", "amount"])
@@ -101,7 +101,7 @@ def balance_movements(history: DataFrame) -> DataFrame:
     The window sees one row per calendar day, however many rows the file has.
     """
     by_day = Window.partitionBy("file_id").orderBy("balance_date")
-    return daily_balances(history).withColumns(
+    return daily_rows(history).withColumns(
         {
             "previous_date": F.lag("balance_date").over(by_day),
             "movement": F.col("amount") - F.lag("amount").over(by_day),

@@ -1,7 +1,7 @@
-"""Balances against the transactions of their ledgers.
+"""Balance histories against the transactions of their ledgers.
 
 A balance file's ledger is the one named like the file. Transactions are summed per day
-before they meet the balances, so a ledger of any size adds one row per day at most.
+before they meet the history, so a ledger of any size adds one row per day at most.
 """
 
 from pyspark.sql import DataFrame, Window
@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from ledgerloom.functions.amounts import money_sum
 from ledgerloom.functions.paths import ledger_name_of
-from ledgerloom.operators.balances import daily_balances
+from ledgerloom.operators.histories import daily_rows
 
 
 def reconcile_movements(
@@ -21,7 +21,7 @@ def reconcile_movements(
     difference of two running sums. Files without a stored ledger are left out.
     """
     booked = _file_ledgers(balance_files).join(_daily_sums(ledger_rows), "ledger_name")
-    balances = daily_balances(history).withColumnRenamed("balance_date", "day")
+    histories = daily_rows(history).withColumnRenamed("balance_date", "day")
     by_file = Window.partitionBy("file_id")
     by_day = by_file.orderBy("day")
     running = {
@@ -33,7 +33,7 @@ def reconcile_movements(
         F.col(name) - F.lag(name).over(by_day) for name in ("amount", "txn_count", "txn_sum")
     )
     return (
-        balances.unionByName(booked.drop("ledger_name"), allowMissingColumns=True)
+        histories.unionByName(booked.drop("ledger_name"), allowMissingColumns=True)
         .withColumns(running)
         .where(F.col("has_ledger") & F.col("amount").isNotNull())
         .select(

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from ledgerloom.functions.amounts import money_sum
 from ledgerloom.functions.paths import resolve_path, trim_white_space
-from ledgerloom.operators.balances import newest_row
+from ledgerloom.operators.histories import newest_row
 from ledgerloom.operators.columns import format_cells
 from ledgerloom.plans.running import number_by_position, number_rows, position_blocks, running_sum
 from ledgerloom.plans.staging import compute_once, materialize
@@ -154,7 +154,7 @@ def month_end_subtotals(
 ) -> DataFrame:
     """The subtotals as of the end of each month that has a balance row.
 
-    Balances are not copied forward month by month. Each one is booked into its types when
+    A balance is not copied forward month by month. It is booked into its types when
     it appears and out again when it is superseded, and only the sums per type are carried.
     """
     listings = manifest.groupBy("file_id").agg(F.count("*").alias("listings"))

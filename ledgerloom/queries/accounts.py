@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom.jobs import balance_report as job
-from ledgerloom.operators import balances, reconcile, report
+from ledgerloom.operators import histories, reconcile, report
 from ledgerloom.operators.columns import money_as_double
 from ledgerloom.operators.imports import merge_exports
 from ledgerloom.plans.staging import materialize, scratch_folder
@@ -24,7 +24,7 @@ def balance_report(
 ) -> DataFrame:
     """The newest balance of each listed file, with a running total and the account's type.
 
-    Writes the report and its subtotals as CSV. `job.report_balances` does so from files.
+    Writes the report and its subtotals as CSV. `job.report_from_manifest` does so from files.
     """
     books = Books(spark, data_dir)
     published = job.publish_report(
@@ -70,7 +70,7 @@ def load_balance_history(
     """All rows of the listed files as one typed table. Malformed rows go to quarantine."""
     books = Books(spark, data_dir)
     manifest = books.manifest()
-    malformed = balances.malformed_balance_rows(books["balance_rows"])
+    malformed = histories.malformed_balance_rows(books["balance_rows"])
     output_dir = output_dir or scratch_folder(spark)
     job.quarantine_malformed_rows(manifest, malformed, output_dir, fail_on_malformed)
     return money_as_double(report.listed_rows(manifest, books.history()))
@@ -80,13 +80,13 @@ def balance_row_rejects(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """The balance rows with a malformed date or amount, written to a quarantine table."""
-    malformed = balances.malformed_balance_rows(Books(spark, data_dir)["balance_rows"])
+    malformed = histories.malformed_balance_rows(Books(spark, data_dir)["balance_rows"])
     return write_table(malformed, f"{output_dir or scratch_folder(spark)}/malformed_rows")
 
 
 def latest_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     """The newest valid row of every balance file, listed or not."""
-    return money_as_double(Books(spark, data_dir).latest_balances())
+    return money_as_double(Books(spark, data_dir).latest_rows())
 
 
 def upsert_latest_balance(
@@ -95,31 +95,31 @@ def upsert_latest_balance(
     output_dir: str | None = None,
     last_run: datetime = datetime(2024, 12, 1),
 ) -> DataFrame:
-    """Bring the latest balances stored at `last_run` up to date from the rows arrived since.
+    """Bring the latest rows stored at `last_run` up to date from the rows arrived since.
 
     If the store is empty, the table of that earlier run is built first.
     """
     rows = Books(spark, data_dir)["balance_rows"]
     is_new = F.col("arrived_at") >= F.lit(last_run.isoformat()).cast("timestamp_ntz")
     store = Store(spark, output_dir or scratch_folder(spark))
-    if not store.has(job.LATEST_BALANCES):
-        job.refresh_latest_balances(store, rows.where(~is_new))
-    return money_as_double(job.refresh_latest_balances(store, rows.where(is_new)))
+    if not store.has(job.LATEST_ROWS):
+        job.refresh_latest_rows(store, rows.where(~is_new))
+    return money_as_double(job.refresh_latest_rows(store, rows.where(is_new)))
 
 
 def balance_movements(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each file's balance changed from one recorded day to the next."""
-    return money_as_double(balances.balance_movements(Books(spark, data_dir).history()))
+    return money_as_double(histories.balance_movements(Books(spark, data_dir).history()))
 
 
 def balance_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Days for which a file gives different amounts, marking those that decide the report."""
-    return money_as_double(balances.balance_conflicts(Books(spark, data_dir).history()))
+    return money_as_double(histories.balance_conflicts(Books(spark, data_dir).history()))
 
 
 def account_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Files that continue one account through renames, which the report may count twice."""
-    return balances.account_lineages(Books(spark, data_dir).history())
+    return histories.account_lineages(Books(spark, data_dir).history())
 
 
 def net_worth_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -139,7 +139,7 @@ def stale_accounts(
     """Listed files whose reported balance is out of date, undated or absent."""
     books = Books(spark, data_dir)
     return money_as_double(
-        report.stale_entries(books.manifest(), books.latest_balances(), report_date, max_age_days)
+        report.stale_entries(books.manifest(), books.latest_rows(), report_date, max_age_days)
     )
 
 
@@ -163,5 +163,5 @@ def roll_forward_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     books = Books(spark, data_dir)
     ledger_rows = merge_exports(books["ledger_rows"], books.exports())
     return money_as_double(
-        reconcile.roll_forward(books["balance_files"], books.latest_balances(), ledger_rows)
+        reconcile.roll_forward(books["balance_files"], books.latest_rows(), ledger_rows)
     )

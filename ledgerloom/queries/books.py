@@ -4,7 +4,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame
 
-from ledgerloom.operators import balances, report, searches, statements
+from ledgerloom.operators import histories, report, searches, statements
 from ledgerloom.operators.exports import Exports
 from ledgerloom.plans.staging import materialize
 from ledgerloom.sources.tables import Tables
@@ -23,15 +23,15 @@ class Books(Tables):
 
     def history(self) -> DataFrame:
         """The valid balance rows, typed."""
-        return balances.balance_history(self["balance_rows"])
+        return histories.balance_history(self["balance_rows"])
 
-    def latest_balances(self) -> DataFrame:
+    def latest_rows(self) -> DataFrame:
         """The newest valid row of each balance file."""
-        return balances.latest_balances(self.history())
+        return histories.latest_rows(self.history())
 
     def report_entries(self) -> DataFrame:
         """Each manifest line with its file's latest balance."""
-        return report.listed_rows(self.manifest(), self.latest_balances())
+        return report.listed_rows(self.manifest(), self.latest_rows())
 
     def exports(self) -> Exports:
         """All exports, with their layouts worked out."""

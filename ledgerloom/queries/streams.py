@@ -12,7 +12,7 @@ from ledgerloom.queries.books import Books
 from ledgerloom.schemas import TRANSACTION
 from ledgerloom.sinks.ledger_store import LedgerStore
 from ledgerloom.sinks.store import Store
-from ledgerloom.streaming import balances, exports, overlap
+from ledgerloom.streaming import exports, histories, overlap
 
 
 def stream_latest_balance(
@@ -21,8 +21,8 @@ def stream_latest_balance(
     """Every file's newest balance, kept current as its rows arrive in any order."""
     store_dir = output_dir or scratch_folder(spark)
     rows = Books(spark, data_dir).stream("balance_rows")
-    balances.track_latest_balances(rows, store_dir).awaitTermination()
-    return money_as_double(Store(spark, store_dir).read(balances.CURRENT_BALANCES))
+    histories.track_latest_rows(rows, store_dir).awaitTermination()
+    return money_as_double(Store(spark, store_dir).read(histories.CURRENT_ROWS))
 
 
 def stream_subtotals(
@@ -33,8 +33,8 @@ def stream_subtotals(
     books = Books(spark, data_dir)
     manifest, categories = materialize(books.manifest()), books["account_categories"]
     rows = books.stream("balance_rows")
-    balances.track_subtotals(rows, manifest, categories, store_dir).awaitTermination()
-    return money_as_double(Store(spark, store_dir).read(balances.SUBTOTALS))
+    histories.track_subtotals(rows, manifest, categories, store_dir).awaitTermination()
+    return money_as_double(Store(spark, store_dir).read(histories.SUBTOTALS))
 
 
 def stream_balance_arrivals(
@@ -43,8 +43,8 @@ def stream_balance_arrivals(
     """The health of the balance feed by day: its volume, malformed rows and late rows."""
     store_dir = output_dir or scratch_folder(spark)
     rows = Books(spark, data_dir).stream("balance_rows")
-    balances.track_arrivals(rows, store_dir).awaitTermination()
-    return Store(spark, store_dir).read(balances.ARRIVALS)
+    histories.track_arrivals(rows, store_dir).awaitTermination()
+    return Store(spark, store_dir).read(histories.ARRIVALS)
 
 
 def stream_import_ledger(

@@ -5,13 +5,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ledgerloom.operators import report
-from ledgerloom.operators.balances import balance_history, newest_row, parse_balance_rows
+from ledgerloom.operators.histories import balance_history, newest_row, parse_balance_rows
 from ledgerloom.plans.staging import materialize
 from ledgerloom.sinks.store import Store, Table
 from ledgerloom.streaming.runner import start, start_upserts
 
-CURRENT_BALANCES = Table(
-    "current_balances",
+CURRENT_ROWS = Table(
+    "current_rows",
     "file_id bigint, row_no bigint, balance_date date, amount decimal(18,2), "
     "account_name string, row_count bigint",
     key=("file_id",),
@@ -26,11 +26,11 @@ ARRIVALS = Table(
 )
 
 
-def track_latest_balances(
+def track_latest_rows(
     balance_rows: DataFrame, store_dir: str, interval: str | None = None
 ) -> StreamingQuery:
-    """Keep `CURRENT_BALANCES`: each file's newest row, and how many valid rows it has had."""
-    return start_upserts(_newest_by_file(balance_rows), store_dir, CURRENT_BALANCES, interval)
+    """Keep `CURRENT_ROWS`: each file's newest row, and how many valid rows it has had."""
+    return start_upserts(_newest_by_file(balance_rows), store_dir, CURRENT_ROWS, interval)
 
 
 def track_subtotals(
@@ -40,15 +40,15 @@ def track_subtotals(
     store_dir: str,
     interval: str | None = None,
 ) -> StreamingQuery:
-    """Keep the report's `SUBTOTALS`, in step with the `CURRENT_BALANCES` they are summed from.
+    """Keep the report's `SUBTOTALS`, in step with the `CURRENT_ROWS` they are summed from.
 
     A file's newer row replaces its earlier contribution, even if it moves to another type.
     """
 
     def publish(changed: DataFrame) -> None:
         store = Store(changed.sparkSession, store_dir)
-        store.upsert(CURRENT_BALANCES, materialize(changed))
-        entries = report.listed_rows(manifest, store.read(CURRENT_BALANCES))
+        store.upsert(CURRENT_ROWS, materialize(changed))
+        entries = report.listed_rows(manifest, store.read(CURRENT_ROWS))
         store.overwrite(SUBTOTALS, report.sum_by_type(report.weigh_categories(entries, categories)))
         store.commit()
 

@@ -122,7 +122,7 @@ def awkward_tables(seed: int) -> dict[str, list[tuple]]:
     """Rows for all the input tables."""
     rng = random.Random(seed)
     return {
-        **_balances(rng),
+        **_histories(rng),
         **_exports(rng),
         **_statements(rng),
         "stop_words": [(word,) for word in ("the", "of", "s", "and", "don't")],
@@ -137,7 +137,7 @@ def _positions(rng: random.Random, count: int) -> list[int]:
     )
 
 
-def _balances(rng: random.Random) -> dict[str, list[tuple]]:
+def _histories(rng: random.Random) -> dict[str, list[tuple]]:
     paths = [f"/books/history/ledger {n}.csv" for n in range(14)]
     paths += ["/books/ledger 1.csv", "/ledger 2", "/books/history/é%+.csv.csv"]
     spellings = [

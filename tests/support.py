@@ -11,8 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerloom.plans.staging import local_table
 from ledgerloom.queries import (
+    accounts,
     archive,
-    balances,
     exports,
     ledgers,
     predictions,
@@ -25,7 +25,7 @@ from ledgerloom.schemas import TABLE_SCHEMAS
 
 QUERIES: dict[str, Callable[..., DataFrame]] = {
     name: function
-    for module in (balances, exports, ledgers, statements, searches, archive, streams, predictions)
+    for module in (accounts, exports, ledgers, statements, searches, archive, streams, predictions)
     for name, function in inspect.getmembers(module, inspect.isfunction)
     if function.__module__ == module.__name__ and not name.startswith("_")
 }

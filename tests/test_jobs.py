@@ -11,7 +11,7 @@ import pyarrow.parquet
 import pytest
 
 from ledgerloom.__main__ import main
-from ledgerloom.jobs.balance_report import report_balances
+from ledgerloom.jobs.balance_report import report_from_manifest
 from ledgerloom.jobs.export_reports import CANONICAL_EXPORTS, profile_files
 from ledgerloom.jobs.ledger_import import import_files
 from ledgerloom.jobs.overlap_search import find_overlap, search_files
@@ -64,7 +64,7 @@ def balance_books(inbox) -> tuple[str, str]:
     ]
     types = ["Rainy Day,cash", "Everyday,cash", "Card,credit", "Card,debt", "Unused,loan"]
     return (
-        write_lines(inbox / "balances.txt", *listed),
+        write_lines(inbox / "manifest.txt", *listed),
         write_lines(inbox / "categories.csv", "Account Name,account_type", *types),
     )
 
@@ -79,8 +79,8 @@ def bank_export(inbox):
 
 
 def test_the_report_is_written_in_manifest_order_and_replaced(spark, inbox, balance_books, caplog):
-    report_balances(spark, *balance_books, f"{inbox}/out")
-    assert read_parts(inbox / "out/balances.csv").splitlines() == [
+    report_from_manifest(spark, *balance_books, f"{inbox}/out")
+    assert read_parts(inbox / "out/report.csv").splitlines() == [
         "Account Name,Amount,Date,Total,account_type",
         "Rainy Day,1500.25,2023-12-19,1500.25,cash",
         "Everyday,7400.10,2023-10-02,8900.35,cash",
@@ -90,7 +90,7 @@ def test_the_report_is_written_in_manifest_order_and_replaced(spark, inbox, bala
     ]
     assert "gone.csv" in caplog.text and "2024-01-01,12,50,Card" in caplog.text
 
-    main(["balances", *balance_books, "--output", f"{inbox}/out", "--tabs"])
+    main(["report", *balance_books, "--output", f"{inbox}/out", "--tabs"])
     assert read_parts(inbox / "out/subtotals.csv").splitlines() == [
         "account_type\tAmount",
         "cash\t8900.35",
@@ -102,10 +102,10 @@ def test_the_report_is_written_in_manifest_order_and_replaced(spark, inbox, bala
 
 def test_the_report_fails_without_a_manifest_or_if_asked_on_a_bad_row(spark, inbox, balance_books):
     with pytest.raises(FileNotFoundError):
-        report_balances(spark, f"{inbox}/none.txt", balance_books[1], f"{inbox}/out")
+        report_from_manifest(spark, f"{inbox}/none.txt", balance_books[1], f"{inbox}/out")
     with pytest.raises(ValueError, match="malformed rows"):
-        report_balances(spark, *balance_books, f"{inbox}/out", fail_on_malformed=True)
-    assert not (inbox / "out/balances.csv").exists()
+        report_from_manifest(spark, *balance_books, f"{inbox}/out", fail_on_malformed=True)
+    assert not (inbox / "out/report.csv").exists()
 
 
 def test_imports_create_merge_reject_and_apply_each_export_once(spark, inbox, bank_export):

@@ -13,10 +13,10 @@ from pyspark.sql import functions as F
 
 from ledgerloom.models.account_types import predict_account_types
 from ledgerloom.models.export_layouts import guess_layouts, proposed_sidecars
-from ledgerloom.models.forecast import forecast_balances
+from ledgerloom.models.forecast import forecast_amounts
 from ledgerloom.models.spend_categories import predict_spend_categories
 from ledgerloom.models.transaction_links import link_transactions
-from ledgerloom.operators.balances import balance_movements
+from ledgerloom.operators.histories import balance_movements
 from ledgerloom.operators.exports import Exports
 from ledgerloom.operators.statements import normalize
 from ledgerloom.queries import predictions
@@ -91,7 +91,7 @@ def test_forecasts_beat_the_last_balance_and_ignore_later_amounts(spark, sample_
     cut_off = date(2024, 10, 1)
     factor = F.when(F.col("balance_date") >= cut_off, -3).otherwise(1)
     changed = Books(spark, sample_dir).history().withColumn("amount", F.col("amount") * factor)
-    again = forecast_balances(balance_movements(changed), cut_off)
+    again = forecast_amounts(balance_movements(changed), cut_off)
     assert [row[-1] for row in tuples(again)] == [row[-1] for row in rows]
 
 

@@ -7,7 +7,7 @@ from decimal import Decimal
 import pytest
 
 from ledgerloom.plans.staging import local_table
-from ledgerloom.queries import balances, ledgers
+from ledgerloom.queries import accounts, ledgers
 from ledgerloom.sinks import store as store_module
 from ledgerloom.sinks.ledger_store import LedgerStore
 from ledgerloom.sinks.store import Store, Table
@@ -85,7 +85,7 @@ def test_inserting_by_match_key_keeps_stored_rows_and_happens_once(spark, awkwar
     assert len({row[:2] for row in rows}) == len(rows) == len(stored) + inserted
 
 
-def test_merging_the_same_balances_again_keeps_every_row(spark, awkward_dir, inbox):
-    first = tuples(balances.upsert_latest_balance(spark, awkward_dir, str(inbox)))
-    again = tuples(balances.upsert_latest_balance(spark, awkward_dir, str(inbox)))
+def test_merging_the_same_rows_again_keeps_every_row(spark, awkward_dir, inbox):
+    first = tuples(accounts.upsert_latest_balance(spark, awkward_dir, str(inbox)))
+    again = tuples(accounts.upsert_latest_balance(spark, awkward_dir, str(inbox)))
     assert again == [(*row[:-1], "kept") for row in first]
