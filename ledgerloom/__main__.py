@@ -9,7 +9,6 @@ from pyspark.sql import SparkSession
 from ledgerloom.jobs import balance_report, export_reports, ledger_import, overlap_search
 from ledgerloom.operators.columns import format_cells
 from ledgerloom.session import build_session
-from ledgerloom.sinks.ledger_store import LedgerStore
 from ledgerloom.sinks.outputs import write_table
 from ledgerloom.sinks.store import DEFAULT_BUCKETS
 from ledgerloom.sources.export_files import ExportFile
@@ -38,7 +37,7 @@ def _report(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _import(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Merge bank exports into a stored ledger."""
+    """Merge bank exports into a stored ledger, and list them in the store's import_log."""
     exports = [ExportFile(path, args.ledger, args.sidecar) for path in args.exports]
     log = ledger_import.import_files(spark, exports, args.store, args.buckets)
     log.orderBy("file_id").show(truncate=False)
@@ -46,30 +45,38 @@ def _import(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _overlap(spark: SparkSession, args: argparse.Namespace) -> None:
     """Find the statement that overlaps most with a given one."""
-    results = overlap_search.find_overlap(spark, args.probe, args.pattern, args.output)
+    probe = _input_path(spark, args, args.probe)
+    results = overlap_search.find_overlap(spark, probe, args.pattern, args.output)
     results.best.drop("search_id").show(truncate=False)
 
 
 def _profile(spark: SparkSession, args: argparse.Namespace) -> None:
     """Give the date range and column statistics of bank exports."""
-    exports = [ExportFile(path, sidecar_path=args.sidecar) for path in args.exports]
-    profiles = export_reports.profile_files(spark, exports, args.output)
+    profiles = export_reports.profile_files(spark, _exports(spark, args), args.output)
     written = write_table(profiles, f"{args.output}/profiles")
     written.orderBy("file_id").show(truncate=False, vertical=True)
 
 
 def _convert(spark: SparkSession, args: argparse.Namespace) -> None:
     """Rewrite bank exports as CSV with the canonical names and formats."""
-    exports = [ExportFile(path, sidecar_path=args.sidecar) for path in args.exports]
-    export_reports.convert_files(spark, exports, args.output)
+    export_reports.convert_files(spark, _exports(spark, args), args.output)
 
 
 def _download(spark: SparkSession, args: argparse.Namespace) -> None:
     """Write one stored ledger as CSV."""
-    store = LedgerStore(spark, args.store)
-    if not store.exists():
-        raise ValueError(f"{args.store} holds no ledgers")
-    export_reports.write_download(store.ledger(args.ledger), f"{args.output}/download.csv")
+    export_reports.download_ledger(spark, args.store, args.ledger, args.output)
+
+
+def _input_path(spark: SparkSession, args: argparse.Namespace, given: str) -> str:
+    """With `--from-store`, an input is the name of a stored ledger and not a path."""
+    if args.from_store is None:
+        return given
+    return export_reports.download_ledger(spark, args.from_store, given)
+
+
+def _exports(spark: SparkSession, args: argparse.Namespace) -> list[ExportFile]:
+    paths = (_input_path(spark, args, given) for given in args.exports)
+    return [ExportFile(path, sidecar_path=args.sidecar) for path in paths]
 
 
 _ARGUMENTS = {
@@ -80,6 +87,7 @@ _ARGUMENTS = {
     "pattern": {"help": "glob pattern of the statements to compare it with; quote it"},
     "--output": {"required": True, "help": "folder for the results"},
     "--store": {"required": True, "help": "folder of the ledger store"},
+    "--from-store": {"help": "take the exports or the probe as names of ledgers in this store"},
     "--ledger": {"required": True, "help": "name of the ledger"},
     "--sidecar": {"help": "layout of the exports; by default the .json file beside each"},
     "--buckets": {"type": int, "default": DEFAULT_BUCKETS, "help": "hash buckets of a new store"},
@@ -90,9 +98,9 @@ _ARGUMENTS = {
 _COMMANDS = {
     "report": (_report, ["manifest", "categories", "--output", "--tabs", "--strict"]),
     "import": (_import, ["exports", "--ledger", "--store", "--sidecar", "--buckets"]),
-    "overlap": (_overlap, ["probe", "pattern", "--output"]),
-    "profile": (_profile, ["exports", "--output", "--sidecar"]),
-    "convert": (_convert, ["exports", "--output", "--sidecar"]),
+    "overlap": (_overlap, ["probe", "pattern", "--output", "--from-store"]),
+    "profile": (_profile, ["exports", "--output", "--sidecar", "--from-store"]),
+    "convert": (_convert, ["exports", "--output", "--sidecar", "--from-store"]),
     "download": (_download, ["--ledger", "--store", "--output"]),
 }
 

@@ -8,6 +8,8 @@ import uuid
 from dataclasses import dataclass
 
 from py4j.java_gateway import JavaObject
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import SparkSession
 
 
@@ -49,6 +51,11 @@ class FileSystem:
         uri = self._path_class(location).toUri().toString()
         return FileStatus(location, uri, found.getModificationTime(), found.isDirectory())
 
+    def size(self, path: str) -> int:
+        """The bytes in a file, or in all the files under a folder."""
+        system, target = self._open(path)
+        return system.getContentSummary(target).getLength()
+
     def names_in(self, folder: str) -> list[str]:
         """The sorted names of a folder's entries; none if it is not a folder."""
         system, target = self._open(folder)
@@ -90,15 +97,14 @@ class FileSystem:
             *self._open(source), *self._open(destination), False, self._conf
         )
 
-    def parquet_schema_text(self, path: str) -> str:
-        """The schema in a Parquet file's footer, read without starting a Spark job."""
-        parquet = self._jvm.org.apache.parquet.hadoop
-        source = parquet.util.HadoopInputFile.fromPath(self._path_class(path), self._conf)
-        reader = parquet.ParquetFileReader.open(source)
+    def can_open(self, path: str) -> bool:
+        """Whether the file may be read, which its being there does not prove."""
         try:
-            return reader.getFileMetaData().getSchema().toString()
-        finally:
-            reader.close()
+            system, target = self._open(path)
+            system.open(target).close()
+        except (Py4JJavaError, PySparkException):
+            return False
+        return True
 
     def _open(self, path: str) -> tuple[JavaObject, JavaObject]:
         target = self._path_class(path)

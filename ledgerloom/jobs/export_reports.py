@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from ledgerloom.functions.dates import format_date
 from ledgerloom.operators.exports import Exports, canonical_csv
 from ledgerloom.operators.profiles import describe_files
+from ledgerloom.plans.staging import scratch_folder
+from ledgerloom.sinks.ledger_store import LedgerStore
 from ledgerloom.sinks.outputs import publish, report_problems, write_csv
 from ledgerloom.sinks.store import Store, Table
 from ledgerloom.sources.export_files import ExportFile, read_exports
@@ -67,6 +69,18 @@ def write_download(ledger_rows: DataFrame, path: str) -> None:
     write_csv(ledger_rows, path, columns, order=["row_no"])
 
 
+def download_ledger(
+    spark: SparkSession, store_dir: str, name: str, output_dir: str | None = None
+) -> str:
+    """Write a stored ledger to `download.csv`, and return that path, which any job can read."""
+    store = LedgerStore(spark, store_dir)
+    if not store.exists():
+        raise ValueError(f"{store_dir} holds no ledgers")
+    path = f"{output_dir or scratch_folder(spark)}/download.csv"
+    write_download(store.ledger(name), path)
+    return path
+
+
 def report_unreadable(exports: Exports, output_dir: str) -> None:
     """List the exports that cannot be read, with the reason, in `unreadable_exports`."""
     report_problems(exports.unreadable(), f"{output_dir}/unreadable_exports", "export not readable")

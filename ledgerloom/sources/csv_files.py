@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from ledgerloom.functions.csv_text import ends_inside_quotes, starts_inside_quotes
 from ledgerloom.plans.running import number_by_position
 from ledgerloom.plans.staging import broadcast_if_small, materialize
-from ledgerloom.sources.files import InputFile, number_scanned_rows, scan_paths
+from ledgerloom.sources.files import InputFile, file_ids, number_scanned_rows, scan_paths
 
 
 def read_lines(spark: SparkSession, files: Sequence[InputFile]) -> DataFrame:
@@ -31,7 +31,15 @@ def read_records(spark: SparkSession, files: Sequence[InputFile]) -> DataFrame:
         records = _rejoin(records, broadcast_if_small(materialize(_spanned_lines(odd_lines))))
     text = F.col("line_text")
     without_end = F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text)
-    return records.withColumn("line_text", without_end)
+    records = records.withColumn("line_text", without_end)
+    in_parts = [file for file in files if len(file.parts) > 1]
+    if not in_parts:
+        return records
+    # Each part of a folder may repeat the header.
+    heads = headers(records.join(file_ids(spark, in_parts), "file_id", "left_semi"))
+    is_repeat = (F.col("line_no") > 1) & text.eqNullSafe(F.col("header_text"))
+    records = records.join(broadcast_if_small(heads, len(in_parts)), "file_id", "left")
+    return records.where(~is_repeat).drop("header_text")
 
 
 def headers(records: DataFrame) -> DataFrame:

@@ -2,7 +2,7 @@
 
 import posixpath
 from collections.abc import Iterable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import datetime, timedelta
 from typing import NamedTuple
 
@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from ledgerloom.plans.staging import local_table
 from ledgerloom.sources.csv_files import after_header, headers, read_records
-from ledgerloom.sources.files import InputFile, file_ids, find_files, scan_paths
+from ledgerloom.sources.files import file_ids, find_files, scan_paths
 
 _LISTING_SCHEMA = (
     "file_id bigint, file_path string, ledger_name string, given_sidecar_id bigint, "
@@ -56,7 +56,7 @@ def read_exports(spark: SparkSession, exports: Sequence[ExportFile]) -> ExportTa
 
     `file_id` is the place in `exports`, from 1, and `received_at` the time of last change.
     """
-    found = {file.path: file.status for file in find_files(spark, (e.path for e in exports))}
+    found = {file.path: file for file in find_files(spark, (e.path for e in exports))}
     given = [str(export.sidecar_path) for export in exports if export.sidecar_path]
     sidecars, sidecar_ids = read_sidecars(spark, [*given, *map(sibling_sidecar, found)])
     absent = {str(export.path) for export in exports}.difference(found)
@@ -64,7 +64,7 @@ def read_exports(spark: SparkSession, exports: Sequence[ExportFile]) -> ExportTa
     if absent:
         raise FileNotFoundError(", ".join(sorted(absent)))
 
-    files = [InputFile(n, str(e.path), found[str(e.path)]) for n, e in enumerate(exports, 1)]
+    files = [replace(found[str(e.path)], file_id=n) for n, e in enumerate(exports, 1)]
     listing = [
         (
             file.file_id,

@@ -6,7 +6,7 @@ Spark's file sources take a list of paths, so this process holds the paths, but
 import re
 from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from fnmatch import fnmatchcase
 from functools import partial
 
@@ -22,11 +22,12 @@ _SCHEME_AND_HOST = re.compile(r"(?:[A-Za-z][\w+.-]*:(?://[^/]*)?(?=/))?")
 
 @dataclass(frozen=True)
 class InputFile:
-    """A file that can be read, under the `path` that the caller knows it by."""
+    """A file or a folder of `parts` that can be read, under the caller's `path` for it."""
 
     file_id: int
     path: str
     status: FileStatus
+    parts: tuple[FileStatus, ...]
 
 
 def split_root(location: str) -> tuple[str, str]:
@@ -42,21 +43,33 @@ def in_parallel(action: Callable, items: Iterable) -> list:
 
 
 def find_files(spark: SparkSession, paths: Iterable[str]) -> list[InputFile]:
-    """Those of the distinct `paths` that are files, numbered from 1 in the order given."""
+    """Those of the distinct `paths` that can be opened, numbered from 1 in the order given.
+
+    A folder of `part-*` files, such as the jobs write, is one input.
+    """
     files = FileSystem(spark)
-    distinct = list(dict.fromkeys(map(str, paths)))
-    found = []
-    for path, status in zip(distinct, in_parallel(files.status, distinct)):
-        if status is None or status.is_folder:
-            continue
+
+    def visible(status: FileStatus) -> FileStatus:
+        """Spark would silently skip a name that starts with `.` or `_`, so it reads a copy."""
         name = status.location.rpartition("/")[2]
-        if name.startswith((".", "_")):
-            # Spark would silently skip such a name, so it reads a copy.
-            copy = f"{scratch_folder(spark)}/copy{name}"
-            files.copy(path, copy)
-            status = replace(files.status(copy), modified_millis=status.modified_millis)
-        found.append(InputFile(len(found) + 1, path, status))
-    return found
+        if not name.startswith((".", "_")):
+            return status
+        copy = f"{scratch_folder(spark)}/copy{name}"
+        files.copy(status.location, copy)
+        return files.status(copy)
+
+    def inspect(path: str) -> tuple | None:
+        status = files.status(path)
+        parts = [status] if status else []
+        if status and status.is_folder:
+            names = [name for name in files.names_in(path) if name.startswith("part-")]
+            parts = [files.status(f"{path}/{name}") for name in names]
+        if parts and all(files.can_open(part.location) for part in parts):
+            return path, status, tuple(map(visible, parts))
+        return None
+
+    found = filter(None, in_parallel(inspect, dict.fromkeys(map(str, paths))))
+    return [InputFile(file_id, *each) for file_id, each in enumerate(found, 1)]
 
 
 def expand_glob(spark: SparkSession, pattern: str) -> list[str]:
@@ -82,35 +95,39 @@ def expand_glob(spark: SparkSession, pattern: str) -> list[str]:
 
 def scan_paths(files: Sequence[InputFile]) -> list[str]:
     """The paths to give to a Spark reader."""
-    return sorted({literal_path(file.status.location) for file in files})
+    return sorted({literal_path(part.location) for file in files for part in file.parts})
 
 
 def file_ids(spark: SparkSession, files: Sequence[InputFile]) -> DataFrame:
     """`file_id` by `uri`, the value of a scan's `_metadata.file_path`."""
-    rows = [(file.status.uri, file.file_id) for file in files]
+    rows = [(part.uri, file.file_id) for file in files for part in file.parts]
     return broadcast_if_small(local_table(spark, rows, "uri string, file_id bigint"), len(rows))
 
 
 def number_scanned_rows(scan: DataFrame, files: Sequence[InputFile], *columns: Column) -> DataFrame:
-    """`columns` of a file scan, with `file_id` and `row_no`, the place in the file from 1.
-
-    A large file is read in many splits. Rows are counted within their split, and each split
-    starts from the number of rows in the splits before it.
-    """
+    """`columns` of a file scan, numbered as by `number_split_rows`."""
     place = {
         "uri": F.col("_metadata.file_path"),
         "split": F.col("_metadata.file_block_start"),
         "serial": F.monotonically_increasing_id(),
     }
-    values = scan.select(*columns).columns
     rows = materialize(scan.select(*columns, *(place[name].alias(name) for name in place)))
-    rows_so_far = F.sum("rows").over(Window.partitionBy("uri").orderBy("split"))
+    return number_split_rows(rows.join(file_ids(scan.sparkSession, files), "uri"), "uri")
+
+
+def number_split_rows(rows: DataFrame, part: str) -> DataFrame:
+    """Replace each row's `part`, `split` and `serial` with `row_no`, its place in its file from 1.
+
+    A large file is read in many splits. Rows are counted within their split by consecutive
+    serials, and each split starts from the number of rows in the splits before it.
+    """
+    split = ["file_id", part, "split"]
+    rows_so_far = F.sum("rows").over(Window.partitionBy("file_id").orderBy(part, "split"))
     splits = materialize(
-        rows.groupBy("uri", "split")
+        rows.groupBy(*split)
         .agg(F.count("*").alias("rows"), F.max("serial").alias("last_serial"))
-        .select("uri", "split", (rows_so_far - F.col("last_serial")).alias("shift"))
-        .join(file_ids(scan.sparkSession, files), "uri")
+        .select(*split, (rows_so_far - F.col("last_serial")).alias("shift"))
     )
     row_no = (F.col("serial") + F.col("shift")).alias("row_no")
-    placed = rows.join(broadcast_if_small(splits), ["uri", "split"])
-    return placed.select("file_id", row_no, *values)
+    values = rows.drop(*split, "serial").columns
+    return rows.join(broadcast_if_small(splits), split).select("file_id", row_no, *values)
