@@ -1,8 +1,4 @@
-"""How every stream here is started.
-
-A stream writes to the `Store` in its `store_dir`. To give that more than the default number
-of buckets, commit an empty one there first.
-"""
+"""How every stream here is started. Each writes to the `Store` in its `store_dir`."""
 
 from collections.abc import Callable
 

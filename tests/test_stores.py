@@ -1,7 +1,7 @@
 """Stores: commits, updates and repeated runs."""
 
 import random
-from datetime import date
+from datetime import date, datetime
 from decimal import Decimal
 
 import pytest
@@ -11,7 +11,7 @@ from ledgerloom.queries import accounts, ledgers
 from ledgerloom.sinks import store as store_module
 from ledgerloom.sinks.ledger_store import LedgerStore
 from ledgerloom.sinks.store import Store, Table
-from tests.support import table, tuples
+from tests.support import add_part, table, tuples, write_tables
 
 NOTES = Table("notes", "id bigint, note string", key=("id",))
 
@@ -89,3 +89,36 @@ def test_merging_the_same_rows_again_keeps_every_row(spark, awkward_dir, inbox):
     first = tuples(accounts.upsert_latest_balance(spark, awkward_dir, str(inbox)))
     again = tuples(accounts.upsert_latest_balance(spark, awkward_dir, str(inbox)))
     assert again == [(*row[:-1], "kept") for row in first]
+
+
+def test_buckets_grow_with_the_table(spark, inbox, monkeypatch):
+    monkeypatch.setattr(store_module, "MAX_BUCKET_BYTES", 20_000)
+    store = Store(spark, inbox, buckets=1)
+    store.overwrite(NOTES, notes(spark, range(10_000), "x"))
+    store.commit()
+    reopened = Store(spark, inbox)
+    assert len(reopened.read(NOTES).inputFiles()) > 4
+    assert reopened.read(NOTES).count() == 10_000
+    assert tuples(reopened.lookup(NOTES, 77)) == [(77, "x")]
+
+
+def test_a_later_import_takes_exactly_what_is_new(spark, tmp_path):
+    def hand_in(file_id: int, line: str) -> None:
+        file = (file_id, "a.csv", "l", None, None, "Date,Amount,Description", datetime(2024, 1, 1))
+        add_part(spark, tmp_path, "export_files", [file])
+        add_part(spark, tmp_path, "export_lines", [(file_id, 1, line)])
+
+    def run() -> list[tuple]:
+        rows = ledgers.import_ledger(spark, str(tmp_path), f"{tmp_path}/store")
+        return tuples(rows, "amount", "description")
+
+    stored = [("l", 1, None, Decimal(2), ""), ("l", 2, None, Decimal(2), None)]
+    write_tables(spark, tmp_path, ledger_rows=stored)
+    hand_in(1, ",1,a")
+    first = run()
+    assert first == [(1, "a"), (2, None), (2, "")]
+    parts = set(tmp_path.glob("store/data/*/*/part-*"))
+    assert run() == first
+    assert set(tmp_path.glob("store/data/*/*/part-*")) == parts
+    hand_in(2, ",3,same path and time")
+    assert run() == [*first, (3, "same path and time")]
