@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.globs import glob_regex, literal_anchor, literal_ends
+from ledgerloom.functions.paths import folder_of
 from ledgerloom.operators.statements import check_statements
 from ledgerloom.plans.staging import broadcast_if_small, materialize, spread
 
@@ -15,8 +16,9 @@ def match_patterns(searches: DataFrame, files: DataFrame) -> DataFrame:
     """One row per search and file whose `file_path` matches its `glob_pattern`.
 
     A search without a match keeps one row, with nulls for the file. Patterns are not tried
-    on every path. They fall into a few forms by where their literal text stands; a path
-    gets one anchor per form, and meets only the patterns that have the same anchor.
+    on every path. They fall into forms by where their literal text stands. A path gets one
+    anchor for each form that names its folder or has a wildcard in the folder, and meets only
+    the patterns that have the same anchor.
     """
     pattern = F.col("glob_pattern")
     patterns = materialize(
@@ -26,12 +28,17 @@ def match_patterns(searches: DataFrame, files: DataFrame) -> DataFrame:
         .withColumn("form_id", F.xxhash64(F.col("form").cast("string")))
         .withColumn("anchor", literal_anchor(F.split(pattern, "/"), F.col("form")))
     )
-    forms = patterns.select("form_id", "form", F.size("form").alias("depth")).distinct()
+    form = F.col("form")
+    is_plain = F.forall(F.slice(form, 1, F.size(form) - 1), lambda ends: ends.isNull())
+    scope = F.xxhash64(F.size(form), F.when(is_plain, folder_of(pattern)))
+    forms = patterns.select("form_id", form, scope.alias("scope")).distinct()
+    depth = F.size("segments")
+    scopes = F.array(F.xxhash64(depth, folder_of(F.col("file_path"))), F.xxhash64(depth))
     matches = (
         spread(files, "file_path")
         .withColumn("segments", F.split("file_path", "/"))
-        .withColumn("depth", F.size("segments"))
-        .join(forms, "depth")
+        .withColumn("scope", F.explode(scopes))
+        .join(forms, "scope")
         .withColumn("anchor", literal_anchor(F.col("segments"), F.col("form")))
         .join(patterns.drop("form"), ["form_id", "anchor"])
         .where(F.regexp_like("file_path", F.col("regex")))

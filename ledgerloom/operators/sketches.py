@@ -11,6 +11,9 @@ from ledgerloom.operators.statements import key_digest
 from ledgerloom.plans.copies import expand_copies, originals
 from ledgerloom.plans.set_joins import PAIR, as_side, attach_to_sides
 from ledgerloom.plans.staging import materialize
+from ledgerloom.plans.tiles import tiled_join
+
+CROWDED_BAND = 16
 
 # A theta sketch keeps 2^10 hashes, 8 KB. An overlap is then exact for small statements,
 # and has a standard error of at most 1.6 points for large ones.
@@ -55,16 +58,7 @@ def near_copies(
     first_ids = summaries.groupBy("print").agg(F.min("set_id").alias("original_id"))
     copies = materialize(summaries.join(first_ids, "print").select("set_id", "original_id"))
 
-    banded = summaries.join(originals(copies), "set_id").select(
-        "set_id", F.explode("bands").alias("band")
-    )
-    pairs = (
-        as_side(banded, "left", "band")
-        .join(as_side(banded, "right", "band"), "band")
-        .where(F.col("left_id") < F.col("right_id"))
-        .select(*PAIR)
-        .distinct()
-    )
+    pairs = band_meetings(summaries.join(originals(copies), "set_id")).distinct()
     similar = (
         attach_to_sides(pairs, summaries.select("set_id", "sketch"))
         .select(*PAIR, _estimated_percent().alias("estimated_pct"))
@@ -76,6 +70,23 @@ def near_copies(
     )
 
 
+def band_meetings(summaries: DataFrame) -> DataFrame:
+    """A pair of sets for each of their `bands` that agrees.
+
+    Common fees make unrelated statements agree in a band. So where over `CROWDED_BAND` share
+    one, a second band must agree too, which 983 in 1,000 pairs at 80 percent still pass.
+    """
+    banded = summaries.select("set_id", "bands", F.explode("bands").alias("band"))
+    shared = banded.groupBy("band").count().where(F.col("count") > 1)
+    band = F.col("band")
+    with_second = F.transform(F.array_remove("bands", band), lambda other: F.xxhash64(band, other))
+    buckets = F.when(F.col("count") > CROWDED_BAND, with_second).otherwise(F.array(band))
+    entries = banded.join(shared, "band").select("set_id", F.explode(buckets).alias("bucket"))
+    entries = materialize(entries)
+    left, right = (as_side(entries, side, "bucket") for side in ("left", "right"))
+    return tiled_join(left, right, ["bucket"]).where("left_id < right_id").select(*PAIR)
+
+
 def distinct_keys_by_month(prepared: DataFrame) -> DataFrame:
     """Exact rows and estimated distinct match keys per month, for 'undated' and for 'all'.
 

@@ -75,6 +75,10 @@ def union_size() -> Column:
     return F.col("left_size") + F.col("right_size") - F.col("shared")
 
 
-def overlap_percent() -> Column:
-    """The Jaccard similarity of such a pair, from 0 to 100. Two empty sets give 0."""
-    return F.coalesce(F.try_divide("shared", union_size()) * 100, F.lit(0.0))
+def overlap_percent(*shared_and_union: Column) -> Column:
+    """The Jaccard similarity of such a pair, or of the two counts given, from 0 to 100.
+
+    Two empty sets give 0.
+    """
+    shared, union = shared_and_union or (F.col("shared"), union_size())
+    return F.coalesce(F.try_divide(shared, union) * 100, F.lit(0.0))

@@ -10,9 +10,12 @@ from ledgerloom.plans.components import connected_components
 from ledgerloom.plans.copies import originals
 from ledgerloom.plans.set_joins import PAIR, SIZED_PAIR, as_side, count_shared, union_size
 from ledgerloom.plans.staging import materialize
+from ledgerloom.plans.tiles import counted_join
 
 CROWD = 256
 
+_LANES = 32
+
 
 def similar_originals(members: DataFrame, copies: DataFrame, min_percent: float) -> DataFrame:
     """The sized pairs of originals that overlap by at least `min_percent`, with `shared`.
@@ -24,22 +27,23 @@ def similar_originals(members: DataFrame, copies: DataFrame, min_percent: float)
     """
     ranked = _rank_shared_members(members, copies)
     smaller, larger = _prefixes(ranked, min_percent)
-    return _check_meetings(smaller.join(larger, "member"), ranked, min_percent)
+    return _check_meetings(_meet(smaller, larger), ranked, min_percent)
 
 
 def connecting_originals(
-    members: DataFrame, copies: DataFrame, min_percent: float, crowd: int = CROWD
+    members: DataFrame, copies: DataFrame, min_percent: float, crowd: int | None = None
 ) -> DataFrame:
     """Enough of the pairs of `similar_originals` to connect the same sets.
 
     More than `crowd` near-copies would make too many pairs. So each is first tried against
     one leader, and then only sets which that has not connected are paired.
     """
+    crowd = CROWD if crowd is None else crowd
     ranked = _rank_shared_members(members, copies)
     smaller, larger = _prefixes(ranked, min_percent)
     crowded = larger.where(F.col("right_holders") > crowd)
     if crowded.isEmpty():
-        return _check_meetings(smaller.join(larger, "member"), ranked, min_percent)
+        return _check_meetings(_meet(smaller, larger), ranked, min_percent)
     leaders = crowded.groupBy("member").agg(
         F.min("right_id").alias("left_id"), F.min_by("right_size", "right_id").alias("left_size")
     )
@@ -49,7 +53,7 @@ def connecting_originals(
 
 
 def nested_originals(
-    members: DataFrame, copies: DataFrame, ranks: DataFrame, crowd: int = CROWD
+    members: DataFrame, copies: DataFrame, ranks: DataFrame, crowd: int | None = None
 ) -> DataFrame:
     """Sized pairs of originals in which the right set holds all of the left one.
 
@@ -57,6 +61,7 @@ def nested_originals(
     `set_id`. A superset holds the left set's rarest member, so only its holders are checked.
     If those are more than `crowd`, the lowest-ranked is tried first, and often settles it.
     """
+    crowd = CROWD if crowd is None else crowd
     counted = _count_holders(members, copies)
     rarest = materialize(
         counted.groupBy("set_id", "size")
@@ -96,15 +101,21 @@ def _count_holders(members: DataFrame, copies: DataFrame) -> DataFrame:
 
 
 def _rank_shared_members(members: DataFrame, copies: DataFrame) -> DataFrame:
-    """Equally rare members get the same reach, so the window sees counts and not members."""
-    counted = _count_holders(members, copies)
-    commonest_first = Window.partitionBy("set_id").orderBy(F.desc("holders"))
-    reaches = (
-        counted.groupBy("set_id", "holders")
-        .count()
-        .select("set_id", "holders", F.sum("count").over(commonest_first).alias("reach"))
-    )
-    return materialize(counted.join(reaches, ["set_id", "holders"]))
+    """Equally rare members go in order of a short hash, so the window sees counts, not members."""
+    lane = F.pmod(F.hash("member"), F.lit(_LANES))
+    counted = _count_holders(members, copies).withColumn("lane", lane)
+    place = ["set_id", "holders", "lane"]
+    commonest_first = Window.partitionBy("set_id").orderBy(F.desc("holders"), "lane")
+    reach = F.sum("count").over(commonest_first).alias("reach")
+    reaches = counted.groupBy(*place).count().select(*place, reach)
+    return materialize(counted.join(reaches, place).drop("lane"))
+
+
+def _meet(smaller: DataFrame, larger: DataFrame) -> DataFrame:
+    """Join two prefixes on `member`, with the pairs of a crowd spread over many tasks."""
+    smaller = smaller.withColumnRenamed("left_holders", "holders")
+    larger = larger.withColumnRenamed("right_holders", "holders")
+    return counted_join(smaller, larger, "member", "holders")
 
 
 def _prefixes(ranked: DataFrame, min_percent: float) -> tuple[DataFrame, DataFrame]:

@@ -6,7 +6,7 @@ number of pairs. Here the pairs of a crowded key are cut into a grid of bounded
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.plans.staging import broadcast_if_small, materialize, spread
@@ -26,16 +26,29 @@ def tiled_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFr
         F.ceil(F.count_if(~F.col("is_left")) / TILE_ROWS).alias("_columns"),
     )
     crowded = broadcast_if_small(materialize(grids.where(F.col("_rows") * F.col("_columns") > 1)))
+    left, right = (side.join(crowded, list(keys), "left") for side in (left, right))
+    rows, columns = (F.coalesce(name, F.lit(1)) for name in ("_rows", "_columns"))
+    return _join_tiles(left, right, keys, rows, columns)
+
+
+def counted_join(left: DataFrame, right: DataFrame, key: str, count: str) -> DataFrame:
+    """`tiled_join` without its extra pass, if both sides bound a key's rows by the same `count`."""
+    tiles = F.ceil(F.col(count) / TILE_ROWS)
+    return _join_tiles(left, right, [key, count], tiles, tiles)
+
+
+def _join_tiles(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], rows: Column, columns: Column
+) -> DataFrame:
     tile = [*keys, "_row", "_column"]
 
-    def deal(rows: DataFrame, own: str, other: str) -> DataFrame:
-        own_count, other_count = (F.coalesce(f"{axis}s", F.lit(1)) for axis in (own, other))
-        tiled = rows.join(crowded, list(keys), "left").select(
-            *rows.columns,
-            F.pmod(F.xxhash64(*rows.columns), own_count).alias(own),
-            F.explode(F.sequence(F.lit(0), other_count - 1)).alias(other),
+    def deal(side: DataFrame, own: str, own_count: Column, other: str, count: Column) -> DataFrame:
+        tiled = side.select(
+            "*",
+            F.pmod(F.xxhash64(*side.columns), own_count).alias(own),
+            F.explode(F.sequence(F.lit(0), count - 1)).alias(other),
         )
-        return spread(tiled, *tile)
+        return spread(tiled.drop("_rows", "_columns"), *tile)
 
-    pairs = deal(left, "_row", "_column").join(deal(right, "_column", "_row"), tile)
-    return pairs.drop("_row", "_column")
+    left = deal(left, "_row", rows, "_column", columns)
+    return left.join(deal(right, "_column", columns, "_row", rows), tile).drop("_row", "_column")
