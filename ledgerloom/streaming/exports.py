@@ -87,8 +87,8 @@ def _judge_records(lines: DataFrame, layouts: DataFrame) -> DataFrame:
 
 
 def _quarantine(store: Store, refused: DataFrame) -> None:
-    unlisted = refused.join(store.read(QUARANTINE), list(QUARANTINE.key), "left_anti")
-    store.append(QUARANTINE, unlisted)
+    listed = store.matching(QUARANTINE, refused)
+    store.append(QUARANTINE, refused.join(listed, list(QUARANTINE.key), "left_anti"))
     store.commit()
 
 

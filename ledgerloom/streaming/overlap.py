@@ -7,15 +7,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ledgerloom.functions.text import ENGLISH_STOP_WORDS
-from ledgerloom.operators.overlap import best_matches, score_candidates
+from ledgerloom.operators.overlap import best_matches
 from ledgerloom.operators.searches import comparisons, searched_statements
 from ledgerloom.operators.statements import key_sets, prepare_transactions
-from ledgerloom.plans.set_joins import PAIR
+from ledgerloom.plans.set_joins import PAIR, common_members, overlap_percent, with_sizes
 from ledgerloom.plans.staging import materialize
 from ledgerloom.sinks.store import Store, Table
 from ledgerloom.streaming.runner import start
 
-SEEN_KEYS = Table("seen_keys", "set_id bigint, member binary", key=("set_id", "member"))
+SEEN_KEYS = Table("key_holders", "set_id bigint, member binary", key=("member", "set_id"))
 SCORES = Table(
     "scores",
     "search_id bigint, file_id bigint, shared_keys bigint, union_keys bigint, "
@@ -34,30 +34,57 @@ def track_scores(
     """Keep the `SCORES` of the searches in `list_candidates`, starting from all zeros.
 
     Each statement's keys so far are stored, so that the two sides of a match may arrive any
-    time apart. A batch rescores only the searches in which a statement gained a key.
+    time apart. A batch looks up only its own keys, and adds what is new to the stored counts.
     """
     compared = comparisons(candidates)
     searched = searched_statements(candidates)
 
-    def rescore(store: Store, chosen: DataFrame) -> None:
-        scores = materialize(score_candidates(chosen, store.read(SEEN_KEYS)))
-        best = best_matches(scores).select("search_id", "best_path")
-        marked = scores.join(best, "search_id").withColumn(
-            "is_best", F.col("file_path") == F.col("best_path")
-        )
-        store.upsert(SCORES, marked.drop(*PAIR, "file_path", "best_path"))
-        store.commit()
-
     def absorb(rows: DataFrame) -> None:
         store = Store(rows.sparkSession, store_dir)
-        keys = key_sets(prepare_transactions(searched, rows, stop_words))
-        fresh = materialize(keys.join(store.read(SEEN_KEYS), keys.columns, "left_anti"))
+        keys = materialize(key_sets(prepare_transactions(searched, rows, stop_words)))
+        holders = materialize(
+            keys.withColumn("is_fresh", F.lit(True))
+            .unionByName(store.matching(SEEN_KEYS, keys).withColumn("is_fresh", F.lit(False)))
+            .groupBy("set_id", "member")
+            .agg(F.bool_and("is_fresh").alias("is_fresh"))
+        )
+        fresh = holders.where("is_fresh")
         store.append(SEEN_KEYS, fresh)
         sides = compared.select("search_id", F.explode(F.array(*PAIR)).alias("set_id"))
         affected = sides.join(fresh.select("set_id").distinct(), "set_id").select("search_id")
-        rescore(store, materialize(compared.join(affected.distinct(), "search_id")))
+        chosen = materialize(compared.join(affected.distinct(), "search_id"))
+        counts = chosen.join(store.matching(SCORES, chosen), list(SCORES.key))
+        _publish(store, _add_fresh_keys(counts, chosen.select(*PAIR).distinct(), holders))
 
     opening = Store(candidates.sparkSession, store_dir)
     if not opening.has(SCORES):
-        rescore(opening, compared)
+        _publish(opening, compared.withColumns({"shared_keys": F.lit(0), "union_keys": F.lit(0)}))
     return start(statement_rows, store_dir, absorb, interval)
+
+
+def _add_fresh_keys(counts: DataFrame, pairs: DataFrame, holders: DataFrame) -> DataFrame:
+    """`holders` are all the statements that hold a key of the batch, and whether it `is_fresh`."""
+    newly_shared = (
+        common_members(with_sizes(pairs, holders), holders)
+        .where(F.col("left.is_fresh") | F.col("right.is_fresh"))
+        .groupBy(*PAIR)
+        .count()
+    )
+    gained = F.coalesce("count", F.lit(0))
+    changes = with_sizes(counts, holders.where("is_fresh")).join(newly_shared, PAIR, "left")
+    return changes.withColumns(
+        {
+            "shared_keys": F.col("shared_keys") + gained,
+            "union_keys": F.col("union_keys") + F.col("left_size") + F.col("right_size") - gained,
+        }
+    )
+
+
+def _publish(store: Store, counts: DataFrame) -> None:
+    percent = overlap_percent(F.col("shared_keys"), F.col("union_keys")).alias("overlap_pct")
+    columns = [*SCORES.key, "shared_keys", "union_keys", percent]
+    scores = materialize(counts.select(*columns, "file_path"))
+    best = best_matches(scores).select("search_id", "best_path")
+    is_best = (F.col("file_path") == F.col("best_path")).alias("is_best")
+    store.upsert(SCORES, scores.join(best, "search_id").select(*columns, is_best))
+    store.commit()
