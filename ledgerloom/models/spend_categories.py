@@ -1,50 +1,67 @@
 """Labelling transactions with a spending category, from their description and amount.
 
-The model is MLlib's naive Bayes over hashed features. Its size is fixed, so labelling is
-a single pass over the rows, without a shuffle.
+The model is naive Bayes, kept as a table of counts so that it takes any number of labels and
+words. Each distinct set of terms is scored once, by a join with that table.
 """
 
 from collections.abc import Collection
 from datetime import date
 
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import HashingTF
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.text import ENGLISH_STOP_WORDS, normalize_description, payee_of, words_of
 from ledgerloom.models.features import tagged
-from ledgerloom.plans.staging import materialize
+from ledgerloom.plans.staging import materialize, stage
+from ledgerloom.plans.tiles import tiled_join
 
-# Together these bound the model at 64 MB. A label outside the commonest is never suggested.
-MAX_LABELS = 128
-_HASHED_FEATURES = 1 << 16
+# Each label is taken to have seen each of so many possible words this often.
+_SMOOTHING = 0.01
+_POSSIBLE_WORDS = 1 << 16
 
 
 def predict_spend_categories(
     statement_rows: DataFrame, cut_off: date, stop_words: Collection[str] = ENGLISH_STOP_WORDS
 ) -> DataFrame:
-    """Learn from the labelled rows before `cut_off`; give all others a `predicted_category`."""
+    """Learn from the labelled rows before `cut_off`; give all others a `predicted_category`.
+
+    It is the likeliest label that was seen with one of the row's terms, or else the commonest.
+    """
+    rows = stage(_with_terms(statement_rows, stop_words))
     is_training = F.col("spend_category").isNotNull() & (F.col("txn_date") < cut_off)
-    training = statement_rows.where(is_training)
-    others = statement_rows.where(~F.coalesce(is_training, F.lit(False)))
-    label_counts = training.groupBy("spend_category").count()
-    commonest = label_counts.orderBy(F.desc("count"), "spend_category")
-    labels = [row.spend_category for row in commonest.take(MAX_LABELS)]
-    if not labels:
-        return others.withColumn("predicted_category", F.lit(None).cast("string"))
-
-    label_index = F.array_position(F.lit(labels), F.col("spend_category")) - 1
-    labelled = training.withColumn("label", label_index).where(F.col("label") >= 0)
-    examples = materialize(_with_terms(labelled, stop_words).groupBy("label", "terms").count())
-    learner = NaiveBayes(smoothing=0.01, weightCol="count", probabilityCol="", rawPredictionCol="")
-    model = learner.fit(_with_features(examples))
-    predicted = F.get(F.lit(labels), F.col("prediction").cast("int"))
-    return model.transform(_with_features(_with_terms(others, stop_words))).select(
+    others = rows.where(~F.coalesce(is_training, F.lit(False)))
+    label = F.col("spend_category").alias("label")
+    examples = materialize(rows.where(is_training).groupBy(label, "terms").count())
+    labels = examples.groupBy("label").agg(
+        F.sum("count").alias("rows"), F.sum(F.col("count") * F.size(_words())).alias("words")
+    )
+    commonest = labels.orderBy(F.desc("rows"), "label").first()
+    guesses = _likeliest_labels(others.select("terms").distinct(), examples, labels)
+    predicted = F.coalesce("label", F.lit(commonest.label if commonest else None))
+    return others.join(guesses, "terms", "left").select(
         *statement_rows.columns, predicted.alias("predicted_category")
     )
 
 
+def _likeliest_labels(term_sets: DataFrame, examples: DataFrame, labels: DataFrame) -> DataFrame:
+    word = F.explode(_words()).alias("word")
+    gains = (
+        examples.select("label", word, "count")
+        .groupBy("label", "word")
+        .agg(F.log1p(F.sum("count") / _SMOOTHING).alias("gain"))
+    )
+    matches = tiled_join(materialize(term_sets.select("terms", word)), materialize(gains), ["word"])
+    unseen_word = -F.log(F.col("words") / _SMOOTHING + _POSSIBLE_WORDS)
+    score = F.round(F.log("rows") + F.size(_words()) * unseen_word + F.col("gain"), 9)
+    return (
+        matches.groupBy("terms", "label")
+        .agg(F.sum("gain").alias("gain"))
+        .join(labels, "label")
+        .groupBy("terms")
+        .agg(F.min(F.struct(-score, "label"))["label"].alias("label"))
+    )
+
+
 def _with_terms(rows: DataFrame, stop_words: Collection[str]) -> DataFrame:
     """`terms`: the payee's words, and one word for the amount's sign and order of size."""
     amount = F.nanvl("amount", F.lit(None))
@@ -55,8 +72,5 @@ def _with_terms(rows: DataFrame, stop_words: Collection[str]) -> DataFrame:
     )
 
 
-def _with_features(rows: DataFrame) -> DataFrame:
-    hashing = HashingTF(
-        inputCol="words", outputCol="features", numFeatures=_HASHED_FEATURES, binary=True
-    )
-    return hashing.transform(rows.withColumn("words", words_of(F.col("terms"))))
+def _words() -> Column:
+    return F.array_distinct(words_of(F.col("terms")))

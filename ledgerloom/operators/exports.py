@@ -204,19 +204,24 @@ def canonical_csv(exports: Exports) -> DataFrame:
 
 
 def repeated_exports(exports: Exports) -> DataFrame:
-    """Readable exports with the same distinct transactions as one of a smaller `file_id`.
+    """Readable exports with the same distinct transactions as one that arrived earlier.
 
+    The original is the first by `received_at`, then `file_id`, as in an import.
     Layout and line order do not matter. Exports without records repeat nothing.
     """
     transaction = F.struct(*TRANSACTION, *map(F.isnull, TRANSACTION))
     members = exports.readable_records().select("file_id", transaction).toDF("set_id", "member")
-    ledgers = exports.layouts.select("file_id", "ledger_name")
+    copies = group_copies(members.distinct()).withColumnsRenamed(
+        {"set_id": "file_id", "size": "transaction_count", "original_id": "content"}
+    )
+    copies = copies.join(exports.layouts.select("file_id", "ledger_name", "received_at"), "file_id")
+    first = F.min(F.struct("received_at", "file_id", "ledger_name"))
+    originals = copies.groupBy("content").agg(
+        first["file_id"].alias("original_id"), first["ledger_name"].alias("original_ledger")
+    )
     return (
-        group_copies(members.distinct())
-        .withColumnsRenamed({"set_id": "file_id", "size": "transaction_count"})
+        copies.join(originals, "content")
         .where(F.col("file_id") != F.col("original_id"))
-        .join(ledgers, "file_id")
-        .join(ledgers.toDF("original_id", "original_ledger"), "original_id")
         .select("file_id", "ledger_name", "original_id", "original_ledger", "transaction_count")
     )
 

@@ -21,7 +21,7 @@ def reconcile_movements(
     difference of two running sums. Files without a stored ledger are left out.
     """
     booked = _file_ledgers(balance_files).join(_daily_sums(ledger_rows), "ledger_name")
-    histories = daily_rows(history).withColumnRenamed("balance_date", "day")
+    standings = daily_rows(history).withColumnRenamed("balance_date", "day")
     by_file = Window.partitionBy("file_id")
     by_day = by_file.orderBy("day")
     running = {
@@ -33,7 +33,7 @@ def reconcile_movements(
         F.col(name) - F.lag(name).over(by_day) for name in ("amount", "txn_count", "txn_sum")
     )
     return (
-        histories.unionByName(booked.drop("ledger_name"), allowMissingColumns=True)
+        standings.unionByName(booked.drop("ledger_name"), allowMissingColumns=True)
         .withColumns(running)
         .where(F.col("has_ledger") & F.col("amount").isNotNull())
         .select(

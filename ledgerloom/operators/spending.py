@@ -70,6 +70,46 @@ def recurring_payments(normalized_payments: DataFrame, min_months: int) -> DataF
     )
 
 
+def price_changes(normalized_payments: DataFrame, min_months: int) -> DataFrame:
+    """Each steady run of a ledger's payee whose price differs from the steady run before it.
+
+    A month has a price if all its payments are of one amount. A steady run is `min_months` or
+    more consecutive months at one price. The windows see one row per month at most.
+    """
+    series = ["ledger_name", "payee"]
+    in_order = Window.partitionBy(*series).orderBy("first_date")
+    at_one_price = Window.partitionBy(*series, "price").orderBy("month")
+    runs = (
+        with_payee(normalized_payments.where(F.col("txn_date").isNotNull()))
+        .groupBy(*series, month_number(F.col("txn_date")).alias("month"))
+        .agg(
+            (-F.max("amount")).alias("price"),
+            (F.min("amount") == F.max("amount")).alias("has_price"),
+            F.min("txn_date").alias("first_date"),
+            F.max("txn_date").alias("last_date"),
+        )
+        .where("has_price")
+        .withColumn("seen", F.row_number().over(at_one_price))
+        .groupBy(*series, "price", F.col("month") - F.col("seen"))
+        .agg(F.min("first_date"), F.max("last_date"), F.count("*"))
+        .toDF(*series, "price", "run", "first_date", "last_date", "months")
+        .where(F.col("months") >= min_months)
+        .withColumn("old", F.lag(F.struct("price", "months", "last_date")).over(in_order))
+    )
+    old_price, new_price = F.col("old.price"), F.col("price")
+    change = (new_price - old_price).cast("double") / old_price.cast("double") * 100
+    return runs.where(old_price != new_price).select(
+        *series,
+        F.col("old.last_date").alias("last_old_date"),
+        F.col("first_date").alias("first_new_date"),
+        old_price.alias("old_price"),
+        new_price.alias("new_price"),
+        F.col("old.months").alias("old_months"),
+        F.col("months").alias("new_months"),
+        change.alias("change_pct"),
+    )
+
+
 def unusual_payments(ledger_rows: DataFrame, spreads: float) -> DataFrame:
     """Payments more than `spreads` interquartile ranges above their ledger's upper quartile."""
     paid = payments(ledger_rows)

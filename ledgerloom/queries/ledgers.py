@@ -1,6 +1,7 @@
 """Queries that import into, store, describe and analyse the ledgers."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ledgerloom.jobs import ledger_import
 from ledgerloom.jobs.export_reports import write_download
@@ -15,16 +16,19 @@ from ledgerloom.sinks.ledger_store import LedgerStore
 def import_ledger(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """All ledgers after the importable exports are merged in; stored as CSV with a sidecar.
 
-    A new store starts from the `ledger_rows` table. `ledger_import.import_files` runs the
-    same import on CSV files.
+    A new store starts from the `ledger_rows` table; later runs touch only the ledgers that
+    have new exports. `ledger_import.import_files` runs the same import on CSV files.
     """
     books = Books(spark, data_dir)
     store = LedgerStore(spark, output_dir or scratch_folder(spark))
     exports = ledger_import.pending_exports(
         store, books["export_files"], books["export_lines"], books["sidecars"]
     )
-    stored = store.rows() if store.exists() else books["ledger_rows"]
-    rows = ledger_import.apply_exports(store, exports, stored)
+    if store.exists():
+        ledger_import.apply_exports(store, exports, store.rows_of(exports.importable()))
+        rows = store.rows()
+    else:
+        rows = ledger_import.apply_exports(store, exports, books["ledger_rows"])
     return money_as_double(rows.withColumnRenamed("row_no", "sort_no"))
 
 
@@ -55,11 +59,15 @@ def import_by_match_key(
 
 
 def sink_ledger(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Store all ledgers as CSV with their sidecar, and return what reading them back gives."""
+    """Store all ledgers as CSV with their sidecar, and return what reading them back gives.
+
+    As in any CSV, an empty description comes back as null.
+    """
     store = LedgerStore(spark, output_dir or scratch_folder(spark))
     store.overwrite(Books(spark, data_dir)["ledger_rows"])
     store.commit()
-    return money_as_double(store.rows().drop("row_no"))
+    rows = store.rows().withColumn("description", F.nullif("description", F.lit("")))
+    return money_as_double(rows.drop("row_no"))
 
 
 def compact_ledgers(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -127,6 +135,13 @@ def recurring_payments(spark: SparkSession, data_dir: str, min_months: int = 3)
     return spending.recurring_payments(paid, min_months)
 
 
+def payment_price_changes(spark: SparkSession, data_dir: str, min_months: int = 3) -> DataFrame:
+    """Monthly bills, in the ledgers or the bill accounts, that went to another steady price."""
+    books = Books(spark, data_dir)
+    paid = books.normalize(spending.payments(books["ledger_rows"].union(books["bill_rows"])))
+    return money_as_double(spending.price_changes(paid, min_months))
+
+
 def unusual_amounts(spark: SparkSession, data_dir: str, spreads: float = 10) -> DataFrame:
     """Payments far larger than is usual for their ledger, such as misplaced decimal points."""
     ledger_rows = Books(spark, data_dir)["ledger_rows"]

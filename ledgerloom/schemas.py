@@ -26,6 +26,10 @@ TABLE_SCHEMAS = {
         "ledger_name string, row_no bigint, txn_date date, amount decimal(18,2), "
         "description string"
     ),
+    "bill_rows": (
+        "ledger_name string, row_no bigint, txn_date date, amount decimal(18,2), "
+        "description string"
+    ),
     "statement_files": "file_id bigint, file_path string, column_names array<string>",
     "statement_rows": (
         "file_id bigint, row_no bigint, txn_date date, amount double, description string, "

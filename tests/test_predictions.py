@@ -175,6 +175,7 @@ def test_links_are_found_despite_cuts_delays_and_changed_cents(spark):
         normalize(table(spark, "statement_rows", statement_rows)),
         normalize(table(spark, "ledger_rows", ledger_rows)),
     )
+    links = links.where(F.col("unlinked_reason").isNull())
     found = tuples(links, "file_id", "row_no", "ledger_name", "ledger_row_no")
     assert max(Counter(link[:2] for link in found).values()) == 1
     right = len(truth.intersection(found))
