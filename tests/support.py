@@ -54,10 +54,9 @@ def write_tables(spark: SparkSession, folder: Path, **tables: Iterable[tuple]) -
 def connect(folder: str | Path) -> duckdb.DuckDBPyConnection:
     """DuckDB with the tables of `folder` as views."""
     connection = duckdb.connect()
-    for name in TABLE_SCHEMAS:
-        path = Path(folder) / f"{name}.parquet"
+    for path in Path(folder).glob("*.parquet"):
         files = path / "*.parquet" if path.is_dir() else path
-        connection.execute(f"CREATE VIEW {name} AS FROM read_parquet('{files}')")
+        connection.execute(f"CREATE VIEW {path.stem} AS FROM read_parquet('{files}')")
     return connection
 
 
