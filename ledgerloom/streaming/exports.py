@@ -11,7 +11,6 @@ from pyspark.sql.streaming import StreamingQuery
 from ledgerloom.operators.exports import parse_records
 from ledgerloom.operators.profiles import amount_mean
 from ledgerloom.plans.staging import broadcast_if_small, materialize
-from ledgerloom.schemas import TRANSACTION
 from ledgerloom.sinks.ledger_store import LedgerStore
 from ledgerloom.sinks.store import Store, Table
 from ledgerloom.streaming.runner import start, start_upserts
@@ -45,7 +44,8 @@ def import_lines(
         is_accepted = F.col("problem").isNull()
         _quarantine(Store(lines.sparkSession, store_dir), records.where(~is_accepted))
         ledgers = LedgerStore(lines.sparkSession, store_dir, file_format="parquet")
-        _insert_unseen(ledgers, records.where(is_accepted))
+        ledgers.insert_unseen(records.where(is_accepted))
+        ledgers.commit()
 
     return start(export_lines, store_dir, merge, interval)
 
@@ -90,10 +90,3 @@ def _quarantine(store: Store, refused: DataFrame) -> None:
     listed = store.matching(QUARANTINE, refused)
     store.append(QUARANTINE, refused.join(listed, list(QUARANTINE.key), "left_anti"))
     store.commit()
-
-
-def _insert_unseen(ledgers: LedgerStore, accepted: DataFrame) -> None:
-    identity = ["ledger_name", *TRANSACTION]
-    unseen = accepted.select(*identity).subtract(ledgers.rows_of(accepted).select(*identity))
-    ledgers.insert(materialize(unseen))
-    ledgers.commit()
