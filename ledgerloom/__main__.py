@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import SparkSession
 
 from ledgerloom.jobs import balance_report, export_reports, ledger_import, overlap_search
+from ledgerloom.jobs.ledger_review import review_against_files
+from ledgerloom.jobs.statement_archive import convert_archive
 from ledgerloom.operators.columns import format_cells
 from ledgerloom.session import build_session
 from ledgerloom.sinks.outputs import write_table
@@ -67,6 +69,17 @@ def _download(spark: SparkSession, args: argparse.Namespace) -> None:
     export_reports.download_ledger(spark, args.store, args.ledger, args.output)
 
 
+def _review(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Profile every stored ledger, and find the statement most like it."""
+    review = review_against_files(spark, args.store, args.pattern, args.output)
+    write_table(review, f"{args.output}/review").orderBy("ledger_name").show(truncate=False)
+
+
+def _archive(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Convert statement files of any format into one Parquet table."""
+    convert_archive(spark, args.pattern, args.output)
+
+
 def _input_path(spark: SparkSession, args: argparse.Namespace, given: str) -> str:
     """With `--from-store`, an input is the name of a stored ledger and not a path."""
     if args.from_store is None:
@@ -84,7 +97,7 @@ _ARGUMENTS = {
     "categories": {"help": "CSV file of account names and their types"},
     "exports": {"nargs": "+", "help": "CSV files from a bank"},
     "probe": {"help": "the statement to compare"},
-    "pattern": {"help": "glob pattern of the statements to compare it with; quote it"},
+    "pattern": {"help": "glob pattern of the statement files; quote it"},
     "--output": {"required": True, "help": "folder for the results"},
     "--store": {"required": True, "help": "folder of the ledger store"},
     "--from-store": {"help": "take the exports or the probe as names of ledgers in this store"},
@@ -102,6 +115,8 @@ _COMMANDS = {
     "profile": (_profile, ["exports", "--output", "--sidecar", "--from-store"]),
     "convert": (_convert, ["exports", "--output", "--sidecar", "--from-store"]),
     "download": (_download, ["--ledger", "--store", "--output"]),
+    "review": (_review, ["pattern", "--store", "--output"]),
+    "archive": (_archive, ["pattern", "--output"]),
 }
 
 

@@ -1,5 +1,6 @@
 """Where the money in the ledgers goes. A *payment* is a row with a negative amount."""
 
+import math
 from decimal import Decimal
 
 from pyspark.sql import DataFrame, Window
@@ -7,9 +8,12 @@ from pyspark.sql import functions as F
 
 from ledgerloom.functions.amounts import from_cents, money_sum, to_cents
 from ledgerloom.functions.dates import month_number
+from ledgerloom.functions.text import payee_of
 from ledgerloom.operators.ledgers import LEDGER_COLUMNS
 from ledgerloom.operators.payees import with_payee
+from ledgerloom.operators.statements import MATCH_KEY
 from ledgerloom.plans.quartiles import exact_quartiles
+from ledgerloom.plans.staging import stage
 
 
 def payments(ledger_rows: DataFrame) -> DataFrame:
@@ -45,6 +49,37 @@ def top_payees(normalized_payments: DataFrame, count: int) -> DataFrame:
     )
 
 
+def spending_by_category(usable: DataFrame, prepared: DataFrame) -> DataFrame:
+    """Each folder's payments by month and category, with every match key counted once.
+
+    A key's amount is that of its first row in the first file. Its category is the label that the
+    folder gives its payee most often, the smallest on a tie, and null if there is none.
+    """
+    first_row = F.min(F.struct("file_id", "row_no", "amount"))
+    sightings = stage(
+        prepared.join(usable, "file_id")
+        .groupBy("folder", *MATCH_KEY, "spend_category")
+        .agg(first_row.alias("first"), F.count("*").alias("rows"))
+        .withColumn("payee", payee_of(F.col("norm_text")))
+    )
+    commonest = F.min_by("spend_category", F.struct(-F.col("votes"), "spend_category"))
+    categories = (
+        sightings.where((F.col("payee") != "") & F.col("spend_category").isNotNull())
+        .groupBy("folder", "payee", "spend_category")
+        .agg(F.sum("rows").alias("votes"))
+        .groupBy("folder", "payee")
+        .agg(commonest.alias("category"))
+    )
+    amount = F.min("first")["amount"].alias("amount")
+    return (
+        payments(sightings.groupBy("folder", *MATCH_KEY, "payee").agg(amount))
+        .where(F.col("amount") > -math.inf)
+        .join(categories, ["folder", "payee"], "left")
+        .groupBy("folder", F.trunc("txn_date", "month").alias("month_start"), "category")
+        .agg(F.count("*").alias("txn_count"), F.sum(-F.col("amount")).alias("spent"))
+    )
+
+
 def recurring_payments(normalized_payments: DataFrame, min_months: int) -> DataFrame:
     """Runs of consecutive months in which a ledger pays the same text and whole amount."""
     series = ["ledger_name", "norm_text", "whole_amount"]

@@ -5,12 +5,14 @@ from pyspark.sql import functions as F
 
 from ledgerloom.jobs import ledger_import
 from ledgerloom.jobs.export_reports import write_download
+from ledgerloom.jobs.ledger_review import review_ledgers
 from ledgerloom.operators import imports, ledgers, profiles, spending
 from ledgerloom.operators.columns import money_as_double
 from ledgerloom.plans.staging import materialize, scratch_folder
 from ledgerloom.queries.books import Books
 from ledgerloom.schemas import TRANSACTION
 from ledgerloom.sinks.ledger_store import LedgerStore
+from ledgerloom.sources.statement_files import Statements
 
 
 def import_ledger(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -19,19 +21,22 @@ def import_ledger(spark: SparkSession, data_dir: str, output_dir: str | None = N
     A new store starts from the `ledger_rows` table; later runs touch only the ledgers that
     have new exports. `ledger_import.import_files` runs the same import on CSV files.
     """
-    books = Books(spark, data_dir)
     store = LedgerStore(spark, output_dir or scratch_folder(spark))
-    exports = ledger_import.pending_exports(
-        store, books["export_files"], books["export_lines"], books["sidecars"]
-    )
-    if store.exists():
-        ledger_import.apply_exports(store, exports, store.rows_of(exports.importable()))
-        rows = store.rows()
-    else:
-        rows = ledger_import.apply_exports(store, exports, books["ledger_rows"])
+    rows = _import_exports(Books(spark, data_dir), store)
     return money_as_double(rows.withColumnRenamed("row_no", "sort_no"))
 
 
+def review_imported_ledgers(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Import as `import_ledger` does, then give each stored ledger's figures and best statement."""
+    books = Books(spark, data_dir)
+    store = LedgerStore(spark, output_dir or scratch_folder(spark))
+    _import_exports(books, store)
+    statements = Statements(books["statement_files"], books["statement_rows"])
+    return money_as_double(review_ledgers(store, statements, books.stop_words))
+
+
 def import_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each export: whether it is accepted, its new rows and its ledger's size after it."""
     books = Books(spark, data_dir)
@@ -151,3 +156,14 @@ def unusual_amounts(spark: SparkSession, data_dir: str, spreads: float = 10) ->
 def ledger_gaps(spark: SparkSession, data_dir: str, factor: int = 6) -> DataFrame:
     """Unusually long stretches without a transaction, where an import may have been missed."""
     return ledgers.silent_periods(Books(spark, data_dir)["ledger_rows"], factor)
+
+
+def _import_exports(books: Books, store: LedgerStore) -> DataFrame:
+    """Bring the store up to date, and return the rows of all its ledgers."""
+    exports = ledger_import.pending_exports(
+        store, books["export_files"], books["export_lines"], books["sidecars"]
+    )
+    if not store.exists():
+        return ledger_import.apply_exports(store, exports, books["ledger_rows"])
+    ledger_import.apply_exports(store, exports, store.rows_of(exports.importable()))
+    return store.rows()

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerloom.operators import statements
+from ledgerloom.operators import spending, statements
 from ledgerloom.plans.staging import scratch_folder
 from ledgerloom.queries.books import Books
 from ledgerloom.sinks.outputs import write_table
@@ -44,3 +44,9 @@ def union_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each household's overlapping statements as one history with every transaction once."""
     books = Books(spark, data_dir)
     return statements.consolidate_folders(books.usable_statements(), books.prepared())
+
+
+def spending_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each household spends per month and category, by the labels it gave each payee."""
+    books = Books(spark, data_dir)
+    return spending.spending_by_category(books.usable_statements(), books.prepared())

@@ -2,6 +2,7 @@
 
 import inspect
 import math
+import re
 from collections.abc import Callable, Iterable
 from pathlib import Path
 
@@ -71,13 +72,17 @@ def tuples(rows: DataFrame, *columns: str) -> list[tuple]:
 
 
 def assert_matches_sql(result: DataFrame, folder: str | Path, statement: str) -> None:
-    """Same columns and rows. Only means and deviations may differ, in their last digits."""
+    """Same columns and rows, but for the last digits of some floating-point figures.
+
+    Those are means, deviations, and a column named in a line `-- floating-point sums: name`.
+    """
+    inexact = ("_mean", "_std", *re.findall(r"^-- floating-point sums: (\w+)", statement, re.M))
     cursor = connect(folder).execute(statement)
     assert result.columns == [column[0] for column in cursor.description]
     expected, actual = _sorted(cursor.fetchall()), tuples(result)
     for wanted, got in zip(expected, actual):
         for name, left, right in zip(result.columns, wanted, got):
-            if left != right and name.endswith(("_mean", "_std")) and isinstance(left, float):
+            if left != right and name.endswith(inexact) and isinstance(left, float):
                 assert math.isclose(left, right, rel_tol=1e-9, abs_tol=1e-9), (wanted, got)
             elif left != right:
                 assert repr(got) == repr(wanted)
