@@ -3,7 +3,7 @@
 import hashlib
 from collections.abc import Iterator
 from functools import partial
-from itertools import groupby, islice, pairwise
+from itertools import groupby, islice
 from operator import itemgetter
 
 import pyarrow as pa
@@ -11,7 +11,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerloom.llm.arrays import SLICE_BYTES, from_lists, slices
+from ledgerloom.llm.arrays import slices
 from ledgerloom.llm.chat_template import ChatCodec, Loss
 from ledgerloom.llm.tokenization import load_definition
 from ledgerloom.plans.running import position_blocks, running_sum
@@ -29,6 +29,8 @@ _DIGESTS = (
     "formatted_chars long"
 )
 _DIGESTS_PER_BATCH = 4096
+_TEXT_BYTES_PER_BATCH = 4 << 20
+_IDS_PER_BATCH = 1 << 20
 
 
 def format_conversations(
@@ -104,8 +106,7 @@ def _number_parts(rows: DataFrame, part_bytes: int) -> DataFrame:
 
 
 def _parser_input(formatted: DataFrame) -> DataFrame:
-    chars = F.length("text").cast("long").alias("formatted_chars")
-    return formatted.select("conv_id", "part", chars, "input_ids", "loss_mask")
+    return formatted.select("conv_id", "part", "input_ids", "loss_mask")
 
 
 def _assemble(
@@ -114,7 +115,7 @@ def _assemble(
     codec = None
     for batch in batches:
         codec = codec or ChatCodec(definition.value)
-        for part in slices(batch["bytes"].to_numpy(), SLICE_BYTES):
+        for part in slices(batch["bytes"].to_numpy(), _TEXT_BYTES_PER_BATCH):
             keys = {name: batch[name][part] for name in ("conv_id", "part")}
             yield pa.record_batch(keys | codec.assemble(batch["turns"][part], loss))
 
@@ -123,13 +124,10 @@ def _parse(batches: Iterator[pa.RecordBatch], definition: Broadcast) -> Iterator
     codec = None
     for batch in batches:
         codec = codec or ChatCodec(definition.value)
-        for part in slices(batch["formatted_chars"].to_numpy(), SLICE_BYTES):
+        for part in slices(batch["input_ids"].value_lengths().to_numpy(), _IDS_PER_BATCH):
             rows = batch[part]
-            (offsets, ids), (_, mask) = from_lists(rows["input_ids"]), from_lists(rows["loss_mask"])
-            parsed = [codec.parse(ids[at:end], mask[at:end]) for at, end in pairwise(offsets)]
-            keys = {name: rows[name] for name in ("conv_id", "part", "formatted_chars")}
-            found = {name: [each[name] for each in parsed] for name in ("turns", "loss_text")}
-            yield pa.record_batch(keys | found)
+            keys = {name: rows[name] for name in ("conv_id", "part")}
+            yield pa.record_batch(keys | codec.parse(rows["input_ids"], rows["loss_mask"]))
 
 
 def _digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

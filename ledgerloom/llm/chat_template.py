@@ -7,14 +7,15 @@ doubled and a control string gets one after its first character: `<\\/turn>`.
 """
 
 import re
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from ledgerloom.llm.arrays import as_lists, covered, from_lists, offsets_of
-from ledgerloom.llm.tokenization import Encoder
+from ledgerloom.llm.arrays import as_lists, covered, from_lists, offsets_of, sums_of
+from ledgerloom.llm.byte_level import plain_text_encoder
 
 CONTROL_STRINGS = ("<turn>", "</role>", "</turn>")
 
@@ -48,25 +49,20 @@ class ChatCodec:
     """Assembles and parses conversations with a tokenizer that loses nothing, such as byte BPE."""
 
     def __init__(self, definition: str):
-        self._encoder = Encoder(definition)
-        self._tokenizer = self._encoder.tokenizer
-        # The tokenizer's own special tokens are ordinary text when a speaker writes them.
-        self._tokenizer.encode_special_tokens = True
-        self.first_reserved_id = self._tokenizer.get_vocab_size()
-        probe = " Aé\r\n\t 中 "
-        if self._decode(self._encoder.encode(pa.array([probe]))[0].values.to_numpy()) != probe:
+        self._encoder = plain_text_encoder(definition)
+        self.first_reserved_id = self._encoder.tokenizer.get_vocab_size()
+        probe = pa.array([" Aé\r\n\t 中 "])
+        if self._encoder.decode(*from_lists(self._encoder.encode(probe))) != probe:
             raise ValueError("chat formatting needs a tokenizer that decodes to the same text")
 
     def assemble(self, conversations: pa.ListArray, loss: Loss) -> dict[str, pa.Array]:
         """The `text`, `input_ids` and `loss_mask` of each list of `role` and `text` structs."""
         turns = conversations.flatten()
         turn_offsets = offsets_of(conversations.value_lengths().to_numpy())
-        roles, texts = (
-            pa.array(list(map(escape, turns.field(name).to_pylist())), pa.string())
-            for name in ("role", "text")
-        )
+        roles, texts = (_apply(escape, turns.field(name)) for name in ("role", "text"))
         reserved = as_lists(np.arange(4), self.first_reserved_id + np.arange(3, dtype=np.int32))
-        pieces = pa.concat_arrays([reserved, *map(self._encoder.encode, (roles, texts))])
+        encoded = self._encoder.encode(pa.concat_arrays([roles, texts]))
+        pieces = pa.concat_arrays([reserved, encoded])
         role_pieces = len(reserved) + np.arange(len(turns))
         layout = np.broadcast_arrays(0, role_pieces, 1, role_pieces + len(turns), 2)
         segment_starts, ids = from_lists(pieces.take(np.column_stack(layout).ravel()))
@@ -83,21 +79,33 @@ class ChatCodec:
             "loss_mask": as_lists(offsets, covered(len(ids), segment_starts[learned], ends)),
         }
 
-    def parse(self, ids: np.ndarray, mask: np.ndarray) -> dict:
-        """The `turns` that the ids spell, and the `loss_text` under the mask, both unescaped."""
-        controls = np.flatnonzero(ids >= self.first_reserved_id)
+    def parse(self, input_ids: pa.ListArray, loss_mask: pa.ListArray) -> dict[str, pa.Array]:
+        """What each list of ids spells.
+
+        That is the length of its written form as `formatted_chars`, and, both unescaped, its
+        `turns` and the `loss_text` under the mask.
+        """
+        (offsets, ids), (_, mask) = from_lists(input_ids), from_lists(loss_mask)
+        is_text = ids < self.first_reserved_id
+        controls = np.flatnonzero(~is_text)
+        numbers, first_controls = np.arange(len(controls)), np.searchsorted(controls, offsets)
         kinds = ids[controls] - self.first_reserved_id
-        if len(kinds) % 3 or (kinds != np.arange(len(kinds)) % 3).any():
+        if (first_controls % 3).any() or (kinds != numbers % 3).any():
             raise ValueError("the reserved ids do not form turns")
-        turns = [
-            {
-                "role": unescape(self._decode(ids[start + 1 : middle])),
-                "text": unescape(self._decode(ids[middle + 1 : end])),
-            }
-            for start, middle, end in controls.reshape(-1, 3)
-        ]
-        loss_text = unescape(self._decode(ids[mask & (ids < self.first_reserved_id)]))
-        return {"turns": turns, "loss_text": loss_text}
-
-    def _decode(self, ids: np.ndarray) -> str:
-        return self._tokenizer.decode(ids.tolist(), skip_special_tokens=False)
+
+        spoken = ids[is_text]
+        segments = self._encoder.decode(np.append(controls - numbers, len(spoken)), spoken)
+        roles, texts = (_apply(unescape, segments.filter(kinds == kind)) for kind in (0, 1))
+        turns = pa.StructArray.from_arrays([roles, texts], ["role", "text"])
+        chars = pc.utf8_length(segments).to_numpy() + np.char.str_len(CONTROL_STRINGS)[kinds]
+        learned = np.flatnonzero(mask & is_text)
+        loss_texts = self._encoder.decode(np.searchsorted(learned, offsets), ids[learned])
+        return {
+            "formatted_chars": pa.array(sums_of(chars, first_controls)),
+            "turns": as_lists(first_controls // 3, turns),
+            "loss_text": _apply(unescape, loss_texts),
+        }
+
+
+def _apply(change: Callable[[str], str], texts: pa.Array) -> pa.StringArray:
+    return pa.array(list(map(change, texts.to_pylist())), pa.string())

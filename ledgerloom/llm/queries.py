@@ -118,9 +118,12 @@ def store_tokens(docs: DataFrame, output_dir: str | None = None) -> DataFrame:
 
 
 def store_conversations(turns: DataFrame, output_dir: str | None = None) -> DataFrame:
-    """Write the formatted conversations as Parquet, and digest what reads back from there."""
+    """Write the ids and masks of the conversations as Parquet, and digest what reads back.
+
+    The written form is not stored beside them, since the ids spell it exactly.
+    """
     folder = output_dir or scratch_folder(turns.sparkSession)
-    stored = write_table(format_conversations(turns, CHAT_TOKENIZER), folder)
+    stored = write_table(format_conversations(turns, CHAT_TOKENIZER).drop("text"), folder)
     return digest_conversations(stored, CHAT_TOKENIZER)
 
 

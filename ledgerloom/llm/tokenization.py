@@ -22,7 +22,7 @@ MAX_REMEMBERED_WORDS = 1_500_000
 _BYTES_PER_CALL = 1 << 17
 
 # Words are encoded in lines of about so many bytes, each followed by the marker as a word.
-_LINE_BYTES = 2048
+LINE_BYTES = 2048
 _MARKER = "~"
 
 _SPACING_PROBE = " It's\ta  naïve\r\n\n(x+1)=2,\vTEST\f́e 12 34 'll ... 中 文 "
@@ -60,6 +60,11 @@ class Encoder:
         offsets, ids = from_lists(self._look_up(distinct.dictionary).take(distinct.indices))
         return as_lists(offsets[words.offsets], ids)
 
+    def decode(self, offsets: np.ndarray, ids: np.ndarray) -> pa.StringArray:
+        """The text of each of consecutive runs of ids."""
+        runs = as_lists(offsets, ids).to_pylist()
+        return pa.array(self.tokenizer.decode_batch(runs, skip_special_tokens=False), pa.string())
+
     def _ignores_white_space(self) -> bool:
         """Whether it splits text by dropping separators, and the probe shows no trace of them."""
         splitter = self.tokenizer.pre_tokenizer
@@ -94,7 +99,7 @@ class Encoder:
 
     def _encode_words(self, words: pa.Array) -> pa.ListArray:
         """Encode many words per call, which halves the cost, and cut the ids at the markers."""
-        cuts = [0, *(line.stop for line in text_slices(words, _LINE_BYTES))]
+        cuts = [0, *(line.stop for line in text_slices(words, LINE_BYTES))]
         marked = pc.binary_join_element_wise(words, _MARKER, " ")
         ids = from_lists(self._encode_each(pc.binary_join(as_lists(cuts, marked), " ")))[1]
         marker = self.tokenizer.encode(_MARKER, add_special_tokens=False).ids
@@ -103,5 +108,5 @@ class Encoder:
             return as_lists(np.append(0, ends - np.arange(len(ends))), np.delete(ids, ends))
         if len(cuts) <= 2:
             return self._encode_each(words)
-        lines = text_slices(words, _LINE_BYTES)
+        lines = text_slices(words, LINE_BYTES)
         return pa.concat_arrays([self._encode_words(words[line]) for line in lines])

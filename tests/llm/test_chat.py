@@ -1,8 +1,10 @@
 """Chat formatting: exact round trips. All conversations are made up."""
 
 import hashlib
+import json
 from itertools import compress
 
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -10,6 +12,8 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from ledgerloom.llm import chat, queries
+from ledgerloom.llm.arrays import from_lists
+from ledgerloom.llm.byte_level import ByteLevelEncoder, plain_text_encoder
 from ledgerloom.llm.chat_template import CONTROL_STRINGS, ChatCodec, Loss, escape, unescape
 from ledgerloom.llm.tables import read_table
 from ledgerloom.plans.staging import local_table
@@ -100,3 +104,38 @@ def test_no_conversations(spark):
 def test_a_tokenizer_that_loses_text_is_refused():
     with pytest.raises(ValueError, match="decodes to the same text"):
         ChatCodec(definition_of("word_bpe_49k.json"))
+
+
+@pytest.fixture(scope="module", params=[True, False], ids=["byte_level", "unsplit"])
+def encoder(request):
+    definition = json.loads(definition_of(TOKENIZER))
+    definition["pre_tokenizer"]["use_regex"] = request.param
+    chosen = plain_text_encoder(json.dumps(definition))
+    assert isinstance(chosen, ByteLevelEncoder) == request.param
+    return chosen
+
+
+WHITE_SPACE = [char for char in map(chr, range(0x3001)) if char.isspace()]
+FRAGMENTS = st.sampled_from([*" \n'.7é中—\0", "  ", " the", "s", "ll", "<|endoftext|>"])
+
+
+@settings(database=None, deadline=None, max_examples=300)
+@given(st.lists(st.lists(FRAGMENTS | st.sampled_from(WHITE_SPACE)).map("".join)))
+def test_encoding_word_by_word_equals_encoding_whole_texts(encoder, texts):
+    ids = encoder.encode(pa.array(texts, pa.string()))
+    whole = encoder.tokenizer.encode_batch(texts, add_special_tokens=False)
+    assert ids.to_pylist() == [each.ids for each in whole]
+    assert encoder.decode(*from_lists(ids)).to_pylist() == texts
+
+
+def test_the_ids_give_the_length_of_the_written_form(spark):
+    formatted = chat.format_conversations(table(spark, ODD_TURNS), TOKENIZER)
+    parsed = chat.parse_conversations(formatted.drop("text"), TOKENIZER)
+    written = formatted.select("conv_id", F.length("text"))
+    assert in_any_order(parsed.select("conv_id", "formatted_chars")) == in_any_order(written)
+
+
+def test_a_turn_that_ends_in_the_next_row_is_refused():
+    ids, mask = pa.array([[50_257, 50_258], [50_259]]), pa.array([[False, False], [False]])
+    with pytest.raises(ValueError, match="do not form turns"):
+        ChatCodec(definition_of(TOKENIZER)).parse(ids, mask)
