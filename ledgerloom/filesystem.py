@@ -28,6 +28,7 @@ class FileSystem:
 
     def __init__(self, spark: SparkSession):
         self._jvm = spark.sparkContext._jvm
+        self._gateway = spark.sparkContext._gateway
         self._conf = spark.sparkContext._jsc.hadoopConfiguration()
         self._path_class = self._jvm.org.apache.hadoop.fs.Path
 
@@ -61,7 +62,12 @@ class FileSystem:
         system, target = self._open(folder)
         if not system.isDirectory(target):
             return []
-        return sorted(entry.getPath().getName() for entry in system.listStatus(target))
+        # As one string, since every call into the JVM costs more than listing an entry.
+        paths = self._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(system.listStatus(target))
+        entries = self._gateway.new_array(self._jvm.Object, len(paths))
+        self._jvm.System.arraycopy(paths, 0, entries, 0, len(paths))
+        joined = self._jvm.org.apache.commons.lang3.StringUtils.joinWith("\0", entries)
+        return sorted(entry.rpartition("/")[2] for entry in joined.split("\0") if entry)
 
     def read_text(self, path: str) -> str:
         system, target = self._open(path)

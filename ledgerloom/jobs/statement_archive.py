@@ -18,10 +18,10 @@ def convert_archive(
 ) -> DataFrame:
     """Write the files that match a glob pattern as the Parquet table `statements`, and return it.
 
-    Its columns are File, Row, Date, Amount, Description and, as text, any `extra_columns`. It is
-    sorted by File and Row, so a filter on File reads only that statement's row groups. A file
-    that is damaged anywhere gives no rows, and is listed with the reason in `unusable_statements`.
-    Converting again replaces both tables.
+    Its columns are File, Row (for CSV, the line), Date, Amount, Description and, as text, any
+    `extra_columns`. It is sorted by File and Row, so a filter on File reads only that statement's
+    row groups. A file that is damaged anywhere gives no rows, and is listed with the reason in
+    `unusable_statements`. Converting again replaces both tables.
     """
     files, rows = read_statements(spark, expand_glob(spark, pattern), extra_columns)
     report_unusable_files(files, output_dir)

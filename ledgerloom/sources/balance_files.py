@@ -11,7 +11,8 @@ from ledgerloom.operators.report import find_listed_files, manifest_paths
 from ledgerloom.plans.staging import local_table, materialize
 from ledgerloom.schemas import TABLE_SCHEMAS
 from ledgerloom.sources.csv_files import after_header, read_lines, read_records
-from ledgerloom.sources.files import InputFile, find_files, split_root
+from ledgerloom.sources.files import InputFile, find_files
+from ledgerloom.sources.listing import split_root
 
 
 def read_manifest(spark: SparkSession, path: str) -> tuple[DataFrame, list[InputFile]]:

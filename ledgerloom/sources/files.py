@@ -1,6 +1,7 @@
 """Finding input files, and tying the rows of a many-file scan to their file and place.
 
-Spark's file sources take a list of paths, so this process holds the paths, but no rows.
+Spark's file sources take a list of paths, so this process holds the paths, but no rows. When
+they are many, the executors list and open them; see `listing`.
 """
 
 import re
@@ -15,9 +16,9 @@ from pyspark.sql import functions as F
 
 from ledgerloom.filesystem import FileStatus, FileSystem, literal_path
 from ledgerloom.plans.staging import broadcast_if_small, local_table, materialize, scratch_folder
+from ledgerloom.sources.listing import list_folders, open_inputs, split_root
 
 _LISTING_THREADS = 16
-_SCHEME_AND_HOST = re.compile(r"(?:[A-Za-z][\w+.-]*:(?://[^/]*)?(?=/))?")
 
 
 @dataclass(frozen=True)
@@ -30,12 +31,6 @@ class InputFile:
     parts: tuple[FileStatus, ...]
 
 
-def split_root(location: str) -> tuple[str, str]:
-    """Split `s3a://books/a.csv` into `s3a://books` and `/a.csv`. A plain path has no root."""
-    root = _SCHEME_AND_HOST.match(location).group()
-    return root, location.removeprefix(root)
-
-
 def in_parallel(action: Callable, items: Iterable) -> list:
     """Map over `items` on threads, since a metadata call mostly waits for the file system."""
     with ThreadPoolExecutor(_LISTING_THREADS) as pool:
@@ -58,38 +53,38 @@ def find_files(spark: SparkSession, paths: Iterable[str]) -> list[InputFile]:
         files.copy(status.location, copy)
         return files.status(copy)
 
-    def inspect(path: str) -> tuple | None:
+    def inspect(path: str) -> list[FileStatus]:
         status = files.status(path)
         parts = [status] if status else []
         if status and status.is_folder:
             names = [name for name in files.names_in(path) if name.startswith("part-")]
             parts = [files.status(f"{path}/{name}") for name in names]
         if parts and all(files.can_open(part.location) for part in parts):
-            return path, status, tuple(map(visible, parts))
-        return None
+            return [status, *map(visible, parts)]
+        return []
 
-    found = filter(None, in_parallel(inspect, dict.fromkeys(map(str, paths))))
+    distinct = list(dict.fromkeys(map(str, paths)))
+    answers = _completed(open_inputs(spark, distinct), inspect, distinct)
+    found = ((path, each[0], tuple(each[1:])) for path, each in zip(distinct, answers) if each)
     return [InputFile(file_id, *each) for file_id, each in enumerate(found, 1)]
 
 
 def expand_glob(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that may match a glob pattern, listing only the folders that it can reach."""
-    files = FileSystem(spark)
-
-    def entries(segment: str, prefix: str) -> list[str]:
-        if not re.search(r"[*?\[]", segment):
-            return [prefix + segment]
-        return [
-            prefix + name
-            for name in files.names_in(prefix or ".")
-            if fnmatchcase(name, segment) and (segment[0] == "." or name[0] != ".")
-        ]
-
     root, path = split_root(str(pattern))
     prefixes = [root]
     for segment in path.split("/"):
-        listed = in_parallel(partial(entries, segment), prefixes)
-        prefixes = [f"{entry}/" for folder in listed for entry in folder]
+        if not re.search(r"[*?\[]", segment):
+            prefixes = [f"{prefix}{segment}/" for prefix in prefixes]
+            continue
+        folders = [prefix or "." for prefix in prefixes]
+        listed = _completed(list_folders(spark, folders), FileSystem(spark).names_in, folders)
+        prefixes = [
+            f"{prefix}{name}/"
+            for prefix, names in zip(prefixes, listed)
+            for name in names
+            if fnmatchcase(name, segment) and (segment[0] == "." or name[0] != ".")
+        ]
     return [prefix.removesuffix("/") for prefix in prefixes]
 
 
@@ -131,3 +126,10 @@ def number_split_rows(rows: DataFrame, part: str) -> DataFrame:
     row_no = (F.col("serial") + F.col("shift")).alias("row_no")
     values = rows.drop(*split, "serial").columns
     return rows.join(broadcast_if_small(splits), split).select("file_id", row_no, *values)
+
+
+def _completed(known: dict[str, list], ask: Callable[[str], list], paths: list[str]) -> list[list]:
+    """The answer for each path, asking here for those that the executors left open."""
+    unknown = [path for path in paths if path not in known]
+    answers = known | dict(zip(unknown, in_parallel(ask, unknown)))
+    return [answers[path] for path in paths]

@@ -8,13 +8,16 @@ import pyarrow as pa
 import pyarrow.feather
 
 from ledgerloom.__main__ import main
+from ledgerloom.filesystem import FileSystem
 from ledgerloom.jobs.export_reports import download_ledger
 from ledgerloom.jobs.overlap_search import find_overlap
 from ledgerloom.plans.staging import local_table
 from ledgerloom.sinks.ledger_store import LedgerStore
-from ledgerloom.sources import arrow_files
+from ledgerloom.sources import arrow_files, listing
 from ledgerloom.sources.balance_files import read_manifest
+from ledgerloom.sources.files import expand_glob, find_files
 from ledgerloom.sources.statement_files import avro_format, read_statements
+from ledgerloom.task_files import open_file
 from tests.support import table, tuples
 
 
@@ -68,3 +71,42 @@ def test_a_stored_ledger_is_profiled_and_scores_100_against_its_parts(spark, inb
     probe = download_ledger(spark, store.root, "joint")
     best = find_overlap(spark, probe, f"{inbox}/*.csv", f"{inbox}/out").best
     assert tuples(best) == [(1, "ok", 1, f"{inbox}/parts.csv", 100.0)]
+
+    main(["review", probe, "--store", store.root, "--output", f"{inbox}/out"])
+    assert pd.read_parquet(inbox / "out/review")["overlap_pct"].tolist() == [100]
+
+
+def test_an_archive_converts_to_the_same_rows_twice_and_names_its_bad_files(spark, inbox):
+    texts = {
+        "sound.csv": "Date,Amount,Description\n2024-01-05,1.5,Pay\n",
+        "half.csv": "Date,Amount,Description\n2024-01-05,1,Pay\nnever,2,Pay\n",
+        "narrow.csv": "Date,Description\n",
+        "notes.txt": "",
+        # Damaged on purpose.
+        "damaged.feather": "ARROW1",
+    }
+    for name, text in texts.items():
+        (inbox / name).write_text(text)
+    for _ in range(2):
+        main(["archive", f"{inbox}/*.*", "--output", f"{inbox}/out"])
+        converted = pd.read_parquet(inbox / "out/statements").values.tolist()
+        assert converted == [[f"{inbox}/sound.csv", 2, date(2024, 1, 5), 1.5, "Pay"]]
+    refused = pd.read_parquet(inbox / "out/unusable_statements").sort_values("file_path")
+    assert refused["problem"].tolist() == ["unreadable", "values", "columns", "extension"]
+
+
+def test_the_executors_find_the_same_files_with_no_call_per_file(spark, inbox, monkeypatch):
+    for name in ("a/1.csv", "a/#[x]?^|;é'.csv", "b/all.csv/part-0", "b/none.csv/x", "b/_2.csv"):
+        (inbox / name).parent.mkdir(parents=True, exist_ok=True)
+        (inbox / name).write_text(name)
+    paths = expand_glob(spark, f"{inbox}/*/*.csv")
+    wanted = [f"{inbox}/b/_2.csv", *paths, f"{inbox}/gone.csv", f"file://{inbox}/b/../a/1.csv"]
+    _, *expected = find_files(spark, wanted)
+
+    monkeypatch.setattr(listing, "FEW_PATHS", 0)
+    for method in ("status", "names_in", "can_open", "copy"):
+        monkeypatch.setattr(FileSystem, method, None)
+    assert expand_glob(spark, f"{inbox}/*/*.csv") == paths
+    hidden, *found = find_files(spark, wanted)
+    assert found == expected and len(found) == 4
+    assert open_file(hidden.parts[0].location).read() == b"b/_2.csv"
