@@ -1,30 +1,26 @@
-"""Finding benchmark passages in training text with an Aho-Corasick automaton.
+"""Finding benchmark passages in training text with the Aho-Corasick automaton of `window_index`.
 
-Items and documents are normalised alike: A-Z is lowered, and every run of ASCII other than
-letters and digits becomes one space. The automaton holds each window of each item, between
-spaces so that only whole words match. One scan finds them all, and shuffles nothing.
+One scan finds all the passages, and shuffles nothing.
 """
 
 import math
-from collections import defaultdict
 from collections.abc import Sequence
-from functools import partial
+from functools import partial, reduce
 
-import ahocorasick
-import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerloom.llm.arrays import as_lists, covered, offsets_of, ranges, sums_of
-from ledgerloom.llm.documents import per_text, text_bytes, unused_name, with_fields
-from ledgerloom.llm.words import NOT_ALPHANUMERIC, SPANS, Words
-from ledgerloom.plans.staging import stage
+from ledgerloom.llm.arrays import covered, ranges, sums_of
+from ledgerloom.llm.documents import identity, per_text, text_bytes, unused_name, with_fields
+from ledgerloom.llm.window_index import NormalisedWords, WindowIndex
+from ledgerloom.llm.words import SPANS
+from ledgerloom.plans.staging import broadcast_if_small, stage
 
-# An automaton takes some 500 bytes of memory, in each task, per byte of its items.
-MAX_ITEM_BYTES = 1 << 19
+# Bounds what is collected and broadcast at once.
+MAX_ITEM_BYTES = 8 << 20
 
 
 def mark_contamination(
@@ -45,7 +41,7 @@ def mark_contamination(
     judged alone. Repeated items count once; one without an id hits words but is not listed.
 
     Items of up to `max_item_bytes` in all make one automaton. More are dealt into several of
-    that size, each with a pass of its own, for the same result.
+    that size, for the same result: each reads the documents once, and keeps only its hits.
     """
     scanned, name = _scan(docs, items, window_words, fields, max_item_bytes)
     return with_fields(scanned, F.col(name)).drop(name)
@@ -72,66 +68,46 @@ def _scan(
     items = items.select("item_id", F.explode(F.array(*fields)).alias("text")).distinct()
     passes = max(1, math.ceil(text_bytes(items) / max_item_bytes))
     id_type = items.schema["item_id"].dataType.simpleString()
-    result_type = f"struct<n_words:long,n_hit:long,hit_spans:{SPANS},item_ids:array<{id_type}>>"
+    hit_fields = f"hit_spans:{SPANS},item_ids:array<{id_type}>"
 
-    name = unused_name(docs, "findings")
-    earlier = F.col(name)
-    nothing = F.struct(F.lit(0), F.lit(0), F.array(), F.array())
-    docs = docs.withColumn(name, nothing.cast(result_type))
-    for number in range(passes):
+    def index_of(number: int) -> Broadcast:
         share = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(passes)) == number)
-        index = docs.sparkSession.sparkContext.broadcast(_index_windows(share.toArrow(), width))
+        return docs.sparkSession.sparkContext.broadcast(WindowIndex(share.toArrow(), width))
+
+    def findings(index: Broadcast, earlier: Column) -> Column:
+        earlier = F.coalesce(earlier, F.struct(F.array(), F.array()).cast(f"struct<{hit_fields}>"))
+        result_type = f"struct<n_words:long,n_hit:long,{hit_fields}>"
         found = per_text(partial(_find, index=index), result_type, "text", earlier["hit_spans"])
         item_ids = F.sort_array(F.array_union(earlier["item_ids"], found["item_ids"]))
-        docs = stage(docs) if number else docs
-        docs = docs.withColumn(name, found.withField("item_ids", item_ids))
-    return docs, name
-
-
-def _normalise(words: Words) -> tuple[str, np.ndarray]:
-    """All the words between single spaces, a character per byte, and where those spaces are."""
-    data = np.frombuffer(words.data, np.uint8).copy()
-    kept = words.in_word.copy()
-    data[words.ends], kept[words.ends] = ord(" "), True
-    return " " + data[kept].tobytes().decode("latin-1"), offsets_of(words.ends - words.starts + 1)
-
-
-def _index_windows(items: pa.Table, width: int) -> dict:
-    """The `automaton`, which numbers the windows, with their `lengths` and `holders`."""
-    words = Words(items["text"].combine_chunks(), NOT_ALPHANUMERIC, lower=True)
-    text, spaces = _normalise(words)
-    ids = items["item_id"].combine_chunks().dictionary_encode()
-    holders = defaultdict(set)
-    for item, first, count in zip(ids.indices.to_pylist(), words.offsets, words.counts):
-        length = min(count, width)
-        for start in range(first, first + count - length + 1) if count else ():
-            holders[text[spaces[start] : spaces[start + length] + 1]].add(item)
-
-    automaton = ahocorasick.Automaton(ahocorasick.STORE_INTS)
-    for number, window in enumerate(holders):
-        automaton.add_word(window, number)
-    automaton.make_automaton()
-    listed = [sorted(each - {None}) for each in holders.values()]
-    return {
-        "automaton": automaton if holders else None,
-        "lengths": np.array([window.count(" ") - 1 for window in holders], np.int64),
-        "holder_offsets": offsets_of([len(each) for each in listed]),
-        "holders": np.array([item for each in listed for item in each], np.int64),
-        "item_ids": ids.dictionary,
-    }
+        return found.withField("item_ids", item_ids)
 
+    def hits_of(number: int) -> DataFrame:
+        index = index_of(number)
+        found = docs.select(identity().alias("row"), findings(index, F.lit(None)).alias("found"))
+        hits = stage(found.where(F.col("found.n_hit") > 0).select("row", "found.*"))
+        index.destroy()
+        return hits
+
+    name = unused_name(docs, "findings")
+    if passes == 1:
+        return docs.withColumn(name, findings(index_of(0), F.lit(None))), name
+    marked = _with_hits(docs, reduce(DataFrame.union, map(hits_of, range(1, passes))), name)
+    return marked.withColumn(name, findings(index_of(0), F.col(name))), name
 
-def _find(texts: pa.Array, earlier_spans: pa.ListArray, index: Broadcast) -> pa.StructArray:
-    index = index.value
-    words = Words(texts, NOT_ALPHANUMERIC, lower=True)
-    text, spaces = _normalise(words)
-    matches = index["automaton"].iter(text) if index["automaton"] else ()
-    last_spaces, windows = np.fromiter(matches, (np.int64, 2)).T
-    ends = np.searchsorted(spaces, last_spaces)
-    starts = ends - index["lengths"][windows]
-    in_one_text = words.owners[starts] == words.owners[ends - 1]
-    starts, ends, windows = starts[in_one_text], ends[in_one_text], windows[in_one_text]
 
+def _with_hits(docs: DataFrame, hits: DataFrame, name: str) -> DataFrame:
+    """Add `name`: all the `hit_spans` and `item_ids` that `hits` has for the row, else null."""
+    key, lists = unused_name(docs, "row"), ("hit_spans", "item_ids")
+    joined = F.struct(*(F.flatten(F.collect_list(each)).alias(each) for each in lists))
+    merged = hits.distinct().groupBy(F.col("row").alias(key)).agg(joined.alias(name))
+    entries = hits.agg(F.sum(sum(map(F.size, lists)))).first()[0] or 0
+    keyed = docs.withColumn(key, identity())
+    return keyed.join(broadcast_if_small(merged, entries), key, "left").drop(key)
+
+
+def _find(texts: pa.Array, earlier_spans: pa.ListArray, index: Broadcast) -> pa.StructArray:
+    words = NormalisedWords(texts)
+    starts, ends, windows = index.value.occurrences(words)
     hit = covered(len(words.starts), starts, ends)
     spans = earlier_spans.flatten()
     origins = words.offsets[pc.list_parent_indices(earlier_spans).to_numpy()]
@@ -141,16 +117,6 @@ def _find(texts: pa.Array, earlier_spans: pa.ListArray, index: Broadcast) -> pa.
         "n_words": words.counts,
         "n_hit": sums_of(hit, words.offsets),
         "hit_spans": words.spans(hit),
-        "item_ids": _items_found(index, words.owners[starts], windows, len(texts)),
+        "item_ids": index.value.items_found(words.owners[starts], windows, len(texts)),
     }
     return pa.record_batch(findings).to_struct_array()
-
-
-def _items_found(index: dict, texts: np.ndarray, windows: np.ndarray, count: int) -> pa.ListArray:
-    """For each of `count` texts, the distinct items that hold a window found in it."""
-    texts, windows = np.divmod(np.unique(texts << 32 | windows), 1 << 32)
-    firsts = index["holder_offsets"][windows]
-    lengths = index["holder_offsets"][windows + 1] - firsts
-    holders = index["holders"][ranges(firsts, lengths)]
-    texts, holders = np.divmod(np.unique(np.repeat(texts, lengths) << 32 | holders), 1 << 32)
-    return as_lists(np.searchsorted(texts, np.arange(count + 1)), index["item_ids"].take(holders))

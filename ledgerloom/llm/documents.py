@@ -19,6 +19,11 @@ def address() -> Column:
     return F.xxhash64("doc_id", "text")
 
 
+def identity() -> Column:
+    """A join key of a row's id and `address`, under which null ids are equal too."""
+    return F.struct("doc_id", address().alias("address"))
+
+
 def text_bytes(rows: DataFrame) -> int:
     """The size of all the texts."""
     return rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0

@@ -14,10 +14,10 @@ from functools import cached_property, partial
 from typing import NamedTuple
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerloom.llm.documents import address, flat_map_texts, per_text, unused_name
+from ledgerloom.llm.documents import address, flat_map_texts, identity, per_text, unused_name
 from ledgerloom.llm.shingles import ShingleSets, shared_shingles
 from ledgerloom.llm.size_aware_join import candidate_pairs, within_reach
 from ledgerloom.llm.unshared_shingles import MAX_TAG_BITS, count_unshared
@@ -90,7 +90,7 @@ class JaccardJoin:
         key = unused_name(self._docs, "row")
         verdicts = materialize(verdicts.select(F.col("row").alias(key), "stays"))
         count = verdicts.count()
-        docs = self._docs.withColumn(key, _identity())
+        docs = self._docs.withColumn(key, identity())
         untouched = docs.join(broadcast_if_small(verdicts.select(key), count), key, "left_anti")
         repeated = broadcast_if_small(verdicts.where("stays").select(key))
         once = docs.join(repeated, key, "left_semi").dropDuplicates([key])
@@ -143,7 +143,7 @@ class JaccardJoin:
         """The `set_id`, `size` and one `text` of each set that may link with another."""
         row = F.struct("first.doc_id", "first.address").alias("row")
         wanted = self._classes.where(~F.col("alone")).select(row, "set_id", "size")
-        texts = self._docs.select(_identity().alias("row"), "text")
+        texts = self._docs.select(identity().alias("row"), "text")
         sets = texts.join(broadcast_if_small(wanted), "row").drop("row")
         return stage(sets.dropDuplicates(["set_id"]))
 
@@ -213,10 +213,6 @@ class JaccardJoin:
         )
 
 
-def _identity() -> Column:
-    return F.struct("doc_id", address().alias("address"))
-
-
 def _summarise(texts: pa.Array, width: int) -> pa.Array:
     return ShingleSets(texts, width).summaries()
 

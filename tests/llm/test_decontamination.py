@@ -3,10 +3,14 @@
 import random
 import re
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
+from ledgerloom.llm import decontamination, window_index
 from ledgerloom.llm.decontamination import MAX_ITEM_BYTES, drop_contaminated, mark_contamination
-from ledgerloom.plans.staging import local_table
+from ledgerloom.llm.window_index import MAX_PATTERN_BYTES, NormalisedWords, WindowIndex
+from ledgerloom.plans.staging import local_table, stage
 from tests.llm.corpora import (
     assert_keeps_extra_columns,
     documents,
@@ -38,8 +42,12 @@ def brute_force(rows, items, width):
         yield doc_id, len(words), len(hit), sorted(found - {None})
 
 
+@pytest.mark.parametrize("pattern_bytes", [MAX_PATTERN_BYTES, 1000])
 @pytest.mark.parametrize("max_item_bytes", [MAX_ITEM_BYTES, 1000])
-def test_one_automaton_or_several_find_every_window(spark, max_item_bytes):
+def test_one_automaton_or_several_find_every_window(
+    spark, monkeypatch, max_item_bytes, pattern_bytes
+):
+    monkeypatch.setattr(window_index, "MAX_PATTERN_BYTES", pattern_bytes)
     rng = random.Random(4)
     items = [(number, " ".join(prose(rng, 12, vocabulary=6))) for number in range(20)]
     items += [items[0], (20, items[1][1]), (21, "One!"), (22, None), (23, "?"), (None, "no id")]
@@ -52,6 +60,47 @@ def test_one_automaton_or_several_find_every_window(spark, max_item_bytes):
     assert in_any_order(found) == in_any_order(brute_force(rows, items, 6))
 
 
+@pytest.mark.parametrize("hashes_clash", [False, True])
+@pytest.mark.parametrize("piece_words", range(1, 7))
+def test_pieces_of_any_length_find_each_occurrence_once(monkeypatch, piece_words, hashes_clash):
+    monkeypatch.setattr(window_index, "_longest_affordable_piece", lambda *_: piece_words)
+    if hashes_clash:
+        monkeypatch.setattr(window_index, "_hashes", lambda runs: np.array(list(map(len, runs))))
+    rng = random.Random(piece_words)
+    items = [" ".join(rng.choices("abc", k=count)) for count in range(20)]
+    texts = [" ".join(rng.choices("abc", k=count)) for count in range(60)] + items
+    words = NormalisedWords(pa.array(texts))
+    index = WindowIndex(pa.table({"item_id": range(20), "text": items}), 6)
+
+    windows = {each[at : at + 6] for each in map(normalised, items) for at in range(len(each) - 5)}
+    windows |= set(map(normalised, items[1:6]))
+    expected = [
+        (first + start, first + end)
+        for first, each in zip(words.offsets, map(normalised, texts))
+        for start in range(len(each))
+        for end in range(start + 1, len(each) + 1)
+        if each[start:end] in windows
+    ]
+    assert sorted(zip(*index.occurrences(words)[:2])) == expected
+
+
+def test_several_automata_store_their_hits_and_no_documents(spark, monkeypatch):
+    staged = []
+
+    def watched_stage(rows):
+        staged.append(stage(rows))
+        return staged[-1]
+
+    monkeypatch.setattr(decontamination, "stage", watched_stage)
+    items = local_table(spark, [(number, f"item {number}") for number in range(10)], ITEMS)
+    docs = documents(spark, [(number, f"about item {number}") for number in range(100)])
+    clean = drop_contaminated(docs, items, max_item_bytes=20)
+    assert clean.columns == docs.columns
+    assert sorted(row.doc_id for row in clean.collect()) == list(range(10, 100))
+    assert len(staged) == 2 and sum(each.count() for each in staged) <= 10
+    assert not any("text" in each.columns for each in staged)
+
+
 def test_spans_point_into_the_original_text(spark):
     # A made-up test question.
     rows = [("q1", "What is the café called?", "Zoë's")]
