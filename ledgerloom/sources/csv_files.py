@@ -15,6 +15,10 @@ from ledgerloom.plans.running import number_by_position
 from ledgerloom.plans.staging import broadcast_if_small, materialize
 from ledgerloom.sources.files import InputFile, file_ids, number_scanned_rows, scan_paths
 
+# What one task may gather into a record, and what each of its lines takes beyond its text.
+MAX_RECORD_BYTES = 64 << 20
+_BYTES_PER_LINE = 32
+
 
 def read_lines(spark: SparkSession, files: Sequence[InputFile]) -> DataFrame:
     """`file_id`, `line_no` from 1 and `line_text`, which keeps a CR before its LF."""
@@ -24,7 +28,11 @@ def read_lines(spark: SparkSession, files: Sequence[InputFile]) -> DataFrame:
 
 
 def read_records(spark: SparkSession, files: Sequence[InputFile]) -> DataFrame:
-    """Like `read_lines`, but a record is one row, numbered by its first line, without its end."""
+    """Like `read_lines`, but a record is one row, numbered by its first line, without its end.
+
+    Quotes further apart than `MAX_RECORD_BYTES` count as stray. Every line between them stays a
+    record, and the two lines with the quotes are malformed ones.
+    """
     records = read_lines(spark, files)
     odd_lines = materialize(_lines_with_odd_quotes(records))
     if not odd_lines.where("opens").isEmpty():
@@ -77,7 +85,8 @@ def _spanned_lines(odd_lines: DataFrame) -> DataFrame:
     if not closers.where("opens").isEmpty():
         spans = _every_other_span(materialize(spans))
     line_no = F.explode(F.sequence("first_line", "line_no")).alias("line_no")
-    return spans.select("file_id", "first_line", line_no)
+    may_fit = (F.col("line_no") - F.col("first_line")) * _BYTES_PER_LINE < MAX_RECORD_BYTES
+    return spans.where(may_fit).select("file_id", "first_line", line_no)
 
 
 def _every_other_span(spans: DataFrame) -> DataFrame:
@@ -90,9 +99,12 @@ def _every_other_span(spans: DataFrame) -> DataFrame:
 
 
 def _rejoin(lines: DataFrame, spanned: DataFrame) -> DataFrame:
-    place = ["file_id", "line_no"]
+    place, record = ["file_id", "line_no"], ["file_id", "first_line"]
+    parts = materialize(lines.join(spanned, place))
+    size = F.sum(F.octet_length("line_text") + _BYTES_PER_LINE).alias("bytes")
+    too_long = parts.groupBy(*record).agg(size).where(F.col("bytes") > MAX_RECORD_BYTES)
+    parts = parts.join(too_long, record, "left_anti")
     pieces = F.sort_array(F.collect_list(F.struct("line_no", "line_text")))["line_text"]
-    long_records = materialize(
-        lines.join(spanned, place).groupBy("file_id", "first_line").agg(F.array_join(pieces, "\n"))
-    )
-    return lines.join(spanned, place, "left_anti").union(long_records)
+    long_records = parts.groupBy(*record).agg(F.array_join(pieces, "\n"))
+    joined = broadcast_if_small(parts.select(*place))
+    return lines.join(joined, place, "left_anti").union(long_records)
