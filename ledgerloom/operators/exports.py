@@ -22,7 +22,7 @@ from ledgerloom.functions.dates import format_date, match_date
 from ledgerloom.operators.layouts import resolve_layouts
 from ledgerloom.plans.copies import group_copies
 from ledgerloom.plans.running import number_by_position
-from ledgerloom.plans.staging import broadcast_if_small, compute_once, materialize
+from ledgerloom.plans.staging import broadcast_if_small, compute_once, materialize, stage
 from ledgerloom.schemas import CANONICAL_COLUMNS, TRANSACTION
 
 
@@ -124,8 +124,8 @@ class Exports:
 
     @cached_property
     def records(self) -> DataFrame:
-        """The result of `parse`, kept for several passes."""
-        return materialize(self.parse().drop("line_text"))
+        """The result of `parse`, kept for several passes that each read only their columns."""
+        return stage(self.parse().drop("line_text"))
 
     @cached_property
     def verdicts(self) -> DataFrame:
