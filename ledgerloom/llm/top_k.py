@@ -8,7 +8,8 @@ which partition selection takes the best; the blocks' winners are then merged.
 
 import math
 from collections.abc import Iterator
-from itertools import pairwise
+from functools import cache, partial
+from itertools import pairwise, starmap
 
 import numpy as np
 import pyarrow as pa
@@ -21,6 +22,9 @@ from ledgerloom.plans.staging import spread
 
 BLOCK_ENTRIES = 1 << 20
 
+# A list that covers this share of a block is padded with zeros, and added without indexing.
+_DENSE_SHARE = 1 / 8
+
 _LONG = np.iinfo(np.int64)
 
 
@@ -131,24 +135,52 @@ def _search_tile(queries: pa.Table, candidates: pa.Table, k: int) -> pa.Table:
 
 def _accumulate(queries: pa.Table, candidates: pa.Table) -> Iterator[np.ndarray]:
     """For each query, the scores of all the candidates."""
-    offsets, terms = from_lists(candidates["terms"])
-    by_term = np.argsort(terms, kind="stable")
-    terms, rows = terms[by_term], owners_of(offsets)[by_term]
-    weights = from_lists(candidates["weights"])[1][by_term]
-    heaviest = np.bincount(rows, np.abs(weights.astype(float)), 1).max()
-
     offsets, asked = from_lists(queries["terms"])
     factors = from_lists(queries["weights"])[1]
-    starts, ends = (np.searchsorted(terms, asked, side) for side in ("left", "right"))
+    starts, weights = from_lists(candidates["weights"])
+    heaviest = np.bincount(owners_of(starts), np.abs(weights.astype(float))).max(initial=1)
+    lists_of = cache(partial(_posting_lists, candidates, asked))
     for first, after in pairwise(offsets):
-        own = [each[first:after].tolist() for each in (starts, ends, factors)]
-        bound = heaviest * max(map(abs, own[2]), default=0)
-        may_overflow = weights.dtype == np.int64 and bound > _LONG.max / 2
-        exact_weights = weights.astype(object) if may_overflow else weights
-        scores = np.zeros(len(candidates), exact_weights.dtype)
-        for start, end, factor in zip(*own):
-            np.add.at(scores, rows[start:end], factor * exact_weights[start:end])
-        yield scores.clip(_LONG.min, _LONG.max).astype(np.int64) if may_overflow else scores
+        own_factors = factors[first:after].tolist()
+        number = _narrowest_type(weights.dtype, heaviest * max([1, *map(abs, own_factors)]))
+        lists, scores = lists_of(number), np.zeros(len(candidates), number)
+        for term, factor in zip(asked[first:after].tolist(), own_factors):
+            if term in lists:
+                rows, posted = lists[term]
+                scores[rows] += factor * posted
+        yield scores.clip(_LONG.min, _LONG.max).astype(np.int64) if number == object else scores
+
+
+def _narrowest_type(weight_type: np.dtype, bound: float) -> np.dtype:
+    """The quickest type in which sums of up to `bound` do not overflow."""
+    if weight_type != np.int64:
+        return weight_type
+    roomy = (each for each in (np.int32, np.int64) if bound <= np.iinfo(each).max / 2)
+    return np.dtype(next(roomy, object))
+
+
+def _posting_lists(
+    candidates: pa.Table, asked: np.ndarray, number: np.dtype
+) -> dict[int, tuple[np.ndarray | slice, np.ndarray]]:
+    """For each asked term that candidates hold: their distinct rows, and its weight in each."""
+    offsets, terms = from_lists(candidates["terms"])
+    wanted = np.flatnonzero(np.isin(terms, asked))
+    by_term = wanted[np.argsort(terms[wanted], kind="stable")]
+    terms, rows = terms[by_term], owners_of(offsets)[by_term]
+    weights = from_lists(candidates["weights"])[1][by_term].astype(number)
+    is_new = np.ones(len(terms), bool)
+    is_new[1:] = (terms[1:] != terms[:-1]) | (rows[1:] != rows[:-1])
+    rows, weights = rows[is_new], np.add.reduceat(weights, np.flatnonzero(is_new), dtype=number)
+
+    def posting_list(start: int, end: int) -> tuple[np.ndarray | slice, np.ndarray]:
+        if end - start < _DENSE_SHARE * len(candidates):
+            return rows[start:end], weights[start:end]
+        padded = np.zeros(len(candidates), number)
+        padded[rows[start:end]] = weights[start:end]
+        return slice(None), padded
+
+    terms, starts = (each.tolist() for each in np.unique(terms[is_new], return_index=True))
+    return dict(zip(terms, starmap(posting_list, pairwise([*starts, len(rows)]))))
 
 
 def _select(scores: np.ndarray, k: int) -> np.ndarray:

@@ -43,6 +43,24 @@ def test_sparse_rows_with_many_ties(spark, k, block_entries, number):
     assert sorted(map(tuple, found.collect())) == sorted(brute_force(queries, candidates, k))
 
 
+@pytest.mark.parametrize("scale", [1, 2**15, 2**28])
+def test_short_and_long_lists_stay_exact_at_any_magnitude(spark, scale):
+    rng = random.Random(scale)
+    rows = [
+        (vec_id, [-1, *rng.sample(range(80), 3)], rng.choices(range(-scale, 2 * scale), k=4))
+        for vec_id in range(120)
+    ]
+    queries = [*rows[::10], (500, [-1, 999], [0, 0]), (501, [-1], [1])]
+    found = top_k(vectors(spark, queries), vectors(spark, rows), 7)
+    assert sorted(map(tuple, found.collect())) == sorted(brute_force(queries, rows, 7))
+
+
+def test_a_term_that_a_row_repeats_adds_up(spark):
+    candidates = [(1, [7, 7], [2, 3]), *((vec_id, [8], [1]) for vec_id in range(2, 30))]
+    found = top_k(vectors(spark, [(0, [7, 7], [1, 10])]), vectors(spark, candidates), 2)
+    assert in_any_order(found) == [(0, 1, 1, 55), (0, 2, 2, 0)]
+
+
 def test_odd_embeddings(spark):
     rows = [
         (0, [0.5, -0.0001]),
