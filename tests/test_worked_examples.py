@@ -121,6 +121,41 @@ def test_rows_are_linked_one_to_one_and_the_others_get_a_reason(spark):
     assert [ledger_row or reason for *_, ledger_row, reason in found] == outcomes
 
 
+def test_a_late_row_finds_its_entry_among_alike_ones_of_a_day(spark, monkeypatch):
+    monkeypatch.setattr(tiles, "TILE_ROWS", 2)
+    booked = [
+        ("-4.75", "Coffee"),
+        ("-4.90", "Coffee"),
+        ("-4.10", "Bus"),
+        ("-4.10", "Coffee"),
+        ("-8.20", "Velmo Garage"),
+        ("-8.20", "Velmo Bakery Stores"),
+        ("-6.90", "Lunch"),
+        ("-6.10", "Lunch"),
+        ("-500", "Rent"),
+    ]
+    # Each row is numbered as its entry: equal, cut, twice with other cents, and on time.
+    stated = [
+        (3, 1, -4.10, "Coffee"),
+        (5, 1, -8.20, "Velmo Bakery"),
+        (6, 1, -6.85, "Lunch"),
+        (7, 1, -6.15, "Lunch"),
+        (8, 0, -500.0, "Rent"),
+    ]
+    entries, rows = [], []
+    for first in range(0, 300, 30):
+        day = DAY + timedelta(first)
+        entries += [("a", n, day, Decimal(a), text) for n, (a, text) in enumerate(booked, first)]
+        # A lone entry of another day must not keep the cut row from its own.
+        entries.append(("a", first + 9, day - timedelta(7), Decimal("-8.20"), "Stamps"))
+        rows += [(1, first + n, day + timedelta(late), *rest, None) for n, late, *rest in stated]
+    links = link_transactions(
+        normalize(table(spark, "statement_rows", rows)),
+        normalize(table(spark, "ledger_rows", entries)),
+    )
+    assert tuples(links, "row_no", "ledger_row_no") == [(row[1], row[1]) for row in rows]
+
+
 def test_a_band_of_common_fees_pairs_no_statements(spark):
     rng = random.Random(1)
     rows = [(n, [0, *(rng.getrandbits(60) for _ in range(11))]) for n in range(2000)]
