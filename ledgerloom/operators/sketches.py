@@ -42,13 +42,16 @@ def near_copies(
 ) -> DataFrame:
     """Nearly all pairs of statements that overlap by 80 percent or more.
 
-    MinHash bands propose pairs: by default 998 in 1,000 of those at 80 percent. A larger
-    archive wants wider bands and more of them. Pairs whose sketches estimate less than
+    MinHash bands propose pairs: by default 998 in 1,000 of those at 80 percent, in a crowd too.
+    A larger archive wants wider bands and more of them. Pairs whose sketches estimate less than
     `min_percent` are dropped. Statements with equal summaries enter the bands as one.
     """
-    seeds = range(band_count * band_width)
+    seeds = range((band_count + _spare_bands(band_count, band_width)) * band_width)
     minima = [F.min(F.xxhash64(F.lit(seed), "key_hash")) for seed in seeds]
-    bands = F.array(*(F.xxhash64(*minima[band::band_count]) for band in range(band_count)))
+    first_spare = band_count * band_width
+    groups = [minima[band:first_spare:band_count] for band in range(band_count)]
+    groups += [minima[seed : seed + band_width] for seed in seeds[first_spare::band_width]]
+    bands = F.array(*(F.xxhash64(*group) for group in groups))
     summaries = materialize(
         prepared.select(F.col("file_id").alias("set_id"), _key_hash())
         .groupBy("set_id")
@@ -74,7 +77,7 @@ def band_meetings(summaries: DataFrame) -> DataFrame:
     """A pair of sets for each of their `bands` that agrees.
 
     Common fees make unrelated statements agree in a band. So where over `CROWDED_BAND` share
-    one, a second band must agree too, which 983 in 1,000 pairs at 80 percent still pass.
+    one, a second band must agree too. `near_copies` makes up for that with spare bands.
     """
     banded = summaries.select("set_id", "bands", F.explode("bands").alias("band"))
     shared = banded.groupBy("band").count().where(F.col("count") > 1)
@@ -106,6 +109,15 @@ def distinct_keys_by_month(prepared: DataFrame) -> DataFrame:
     return months.select(label.alias("month_label"), *counts).union(whole)
 
 
+def _spare_bands(band_count: int, band_width: int) -> int:
+    """The bands to add so that, at 80 percent, two agree as surely as one of `band_count` does."""
+    agrees = 0.8**band_width
+    differs, total = 1 - agrees, band_count + 1
+    while differs**total + total * agrees * differs ** (total - 1) > differs**band_count:
+        total += 1
+    return total - band_count
+
+
 def _key_hash() -> Column:
     return F.xxhash64(key_digest()).alias("key_hash")
 

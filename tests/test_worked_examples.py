@@ -164,6 +164,15 @@ def test_a_band_of_common_fees_pairs_no_statements(spark):
     assert tuples(meetings) == [(5, 2000)] * 2
 
 
+def test_a_crowd_of_near_copies_loses_no_more_pairs_than_lone_ones(spark):
+    # Two statements of a crowd share eight keys and have one each of their own: 80 percent.
+    crowds, size = 200, 40
+    key = f"if(id % 9 = 0, id, id div {9 * size} * {9 * size} + id % 9) AS whole_amount"
+    rows = spark.range(crowds * size * 9).selectExpr("id div 9 AS file_id", key)
+    pairs = sketches.near_copies(rows.withColumns({"txn_date": F.lit(DAY), "norm_text": F.lit("")}))
+    assert 0.997 <= pairs.count() / (crowds * size * (size - 1) / 2) <= 1
+
+
 @pytest.mark.parametrize("is_counted", [False, True])
 def test_the_pairs_of_a_hot_key_are_spread_over_tasks(spark, monkeypatch, is_counted):
     monkeypatch.setattr(tiles, "TILE_ROWS", 10)
