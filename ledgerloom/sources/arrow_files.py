@@ -2,13 +2,14 @@
 
 Spark has no Feather source, refuses Parquet's nanosecond timestamps, and lets one damaged file
 fail a whole scan. Here each file is opened in a task and cut into pieces by record batch or row
-group, which other tasks then read. A Feather file of version 1 has no batches, and is one piece.
+group, which other tasks then read. A Feather file of version 1 has no batches, so it is mapped
+into memory and cut by rows. Where it cannot be mapped, Arrow loads it whole, and it is one piece.
 """
 
 import sys
 from collections.abc import Iterator, Sequence
 from functools import partial
-from itertools import pairwise
+from itertools import chain, pairwise
 
 import pyarrow as pa
 from pyarrow import feather, parquet
@@ -17,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from ledgerloom.plans.staging import materialize, spread
-from ledgerloom.task_files import open_file
+from ledgerloom.task_files import map_file, open_file
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -36,7 +37,7 @@ _DECODING_ERRORS = (pa.ArrowInvalid, pa.ArrowNotImplementedError, KeyError, OSEr
 
 
 def plan_pieces(locations: DataFrame) -> DataFrame:
-    """Cut the file of each `file_id` and `location` into runs of batches that begin at `split`.
+    """Cut the file of each `file_id` and `location` into runs of batches or rows from `split` on.
 
     Each piece has the file's `column_names`, which are null if the file cannot be opened.
     """
@@ -56,22 +57,30 @@ def scan_pieces(pieces: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 
 class _Reader:
-    """An open file as `count` batches with the columns `names`."""
+    """An open file with the columns `names`, as `count` parts of which any range can be `read`."""
 
-    def __init__(self, file: pa.NativeFile):
+    def __init__(self, file: pa.NativeFile, location: str):
         magic = file.read_at(4, 0)
         if magic == b"PAR1":
             table = parquet.ParquetFile(file, coerce_int96_timestamp_unit="us")
             self.names, self.count = table.schema_arrow.names, table.num_row_groups
-            self.read = lambda index, names: table.iter_batches(row_groups=[index], columns=names)
+            self.read = lambda parts, names: chain.from_iterable(
+                table.iter_batches(row_groups=[index], columns=names) for index in parts
+            )
         elif magic == b"FEA1":
-            table = feather.read_table(file)
-            self.names, self.count = table.column_names, 1
-            self.read = lambda index, names: table.select(names).to_batches(1 << 16)
+            mapped = map_file(location)
+            table = feather.read_table(file if mapped is None else pa.BufferReader(mapped))
+            part_rows, self.count = (len(table), 1) if mapped is None else (1, len(table))
+            self.names = table.column_names
+            self.read = lambda parts, names: (
+                table.slice(parts.start * part_rows, len(parts) * part_rows)
+                .select(names)
+                .to_batches(1 << 16)
+            )
         else:
             table = pa.ipc.open_file(file)
             self.names, self.count = table.schema.names, table.num_record_batches
-            self.read = lambda index, names: [table.get_batch(index)]
+            self.read = lambda parts, names: map(table.get_batch, parts)
 
 
 def _plan(batches: Iterator[pa.RecordBatch], piece_bytes: int) -> Iterator[pa.RecordBatch]:
@@ -80,7 +89,7 @@ def _plan(batches: Iterator[pa.RecordBatch], piece_bytes: int) -> Iterator[pa.Re
         for entry in batch.to_pylist():
             try:
                 with open_file(entry["location"]) as file:
-                    reader = _Reader(file)
+                    reader = _Reader(file, entry["location"])
                     step = max(reader.count * piece_bytes // file.size(), 1)
             except _DECODING_ERRORS:
                 pieces.append(entry | {"split": 0, "split_end": 0})
@@ -106,11 +115,12 @@ def _scan(
     for piece in (piece for batch in batches for piece in batch.to_pylist()):
         try:
             with open_file(piece["location"]) as file:
-                reader = _Reader(file)
+                reader = _Reader(file, piece["location"])
                 names = [name for name in columns if name in reader.names]
-                for index in range(piece["split"], piece["split_end"]):
-                    for rows in reader.read(index, names):
-                        rows.validate(full=True)
-                        yield as_batch(len(rows), piece, {name: rows[name] for name in names})
+                for rows in reader.read(range(piece["split"], piece["split_end"]), names):
+                    rows.validate(full=True)
+                    # A slice is copied, or its cast would also count all the text before it.
+                    values = {name: pa.concat_arrays([rows[name]]) for name in names}
+                    yield as_batch(len(rows), piece, values)
         except _DECODING_ERRORS:
             yield as_batch(1, piece | {"is_damaged": True}, {})

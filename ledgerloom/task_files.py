@@ -27,6 +27,18 @@ def open_file(location: str) -> pa.NativeFile:
     return system.open_input_file(path)
 
 
+def map_file(location: str) -> pa.Buffer | None:
+    """A file's bytes, loaded only where they are used, or None if its file system cannot map it."""
+    system, path = resolve(location)
+    if not isinstance(system, fs.LocalFileSystem):
+        return None
+    try:
+        with pa.memory_map(path) as file:
+            return file.read_buffer()
+    except OSError:
+        return None
+
+
 def create_file(location: str) -> pa.NativeFile:
     """Open a new file for writing, and make its folder if need be."""
     system, path = resolve(location)

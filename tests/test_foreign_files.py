@@ -6,6 +6,7 @@ from decimal import Decimal
 import pandas as pd
 import pyarrow as pa
 import pyarrow.feather
+from pyspark.sql import functions as F
 
 from ledgerloom.__main__ import main
 from ledgerloom.filesystem import FileSystem
@@ -48,6 +49,35 @@ def test_each_file_is_read_or_fails_alone(spark, inbox, monkeypatch):
     assert [row[1:] for row in found] == expected * 4
 
 
+def test_a_version_1_feather_file_is_read_in_row_ranges_by_many_tasks(spark, inbox, monkeypatch):
+    texts = [f"Pay {n}" if n % 7 else None for n in range(1001)]
+    stored = pa.table({"Date": ["2024-01-05"] * 1001, "Amount": range(1001), "Description": texts})
+    pyarrow.feather.write_feather(stored, inbox / "a.feather", version=1)
+    pyarrow.feather.write_feather(stored.slice(0, 0), inbox / "empty.feather", version=1)
+
+    monkeypatch.setattr(arrow_files, "PIECE_BYTES", (inbox / "a.feather").stat().st_size // 10)
+    location = [(1, f"file:{inbox}/a.feather")]
+    pieces = arrow_files.plan_pieces(local_table(spark, location, "file_id long, location string"))
+    assert tuples(pieces, "split") == [(first,) for first in range(0, 1001, 100)]
+    tasks = tuples(arrow_files.scan_pieces(pieces, ["Absent"]).select(F.spark_partition_id()))
+    assert len(tasks) == 1001 and len(set(tasks)) > 1
+
+    files, rows = read_statements(spark, sorted(inbox.iterdir()))
+    assert [row.read_problem for row in files.collect()] == [None, None]
+    expected = [(n + 1, n, text) for n, text in enumerate(texts)]
+    assert tuples(rows, "row_no", "amount", "description") == expected
+
+
+def test_a_version_1_feather_file_that_cannot_be_mapped_is_read_whole(inbox, monkeypatch):
+    stored, location = pa.table({"Amount": [1, 2, 3]}), f"file:{inbox}/a.feather"
+    pyarrow.feather.write_feather(stored, inbox / "a.feather", version=1)
+    monkeypatch.setattr(arrow_files, "map_file", lambda location: None)
+    with open_file(location) as file:
+        reader = arrow_files._Reader(file, location)
+        assert reader.count == 1
+        assert pa.Table.from_batches(reader.read(range(1), ["Amount"])) == stored
+
+
 def test_a_listed_file_that_cannot_be_opened_counts_as_missing(spark, inbox):
     for name in ("a.csv", "b 10:30.csv"):
         (inbox / name).write_text("Date,Amount,Account Name\n")
