@@ -5,6 +5,7 @@ from pathlib import Path
 
 import pytest
 
+from ledgerloom.plans import staging
 from ledgerloom.session import build_session
 from tests.awkward_books import awkward_tables
 from tests.support import write_tables
@@ -55,3 +56,14 @@ def inbox(tmp_path) -> Path:
     folder = tmp_path / "my {books} 100%+é"
     folder.mkdir()
     return folder
+
+
+@pytest.fixture
+def at_scale(spark, monkeypatch):
+    """A session that plans as for huge tables: nothing is broadcast, and no tasks are merged."""
+    monkeypatch.setattr(staging, "MAX_BROADCAST_ROWS", -1)
+    monkeypatch.setattr(staging, "TASK_ROWS", 100)
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
+    return session
