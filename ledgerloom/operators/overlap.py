@@ -19,7 +19,7 @@ from ledgerloom.plans.set_joins import (
     union_size,
     with_sizes,
 )
-from ledgerloom.plans.staging import broadcast_if_small, materialize
+from ledgerloom.plans.staging import materialize
 
 # Stands for a null date. It is further from every real day than any tolerance.
 _NO_DAY = -(1 << 40)
@@ -29,7 +29,7 @@ def score_candidates(compared: DataFrame, keys: DataFrame) -> DataFrame:
     """Add `shared_keys`, `union_keys` and `overlap_pct`, given materialized `key_sets`."""
     pairs = materialize(with_sizes(_distinct_pairs(compared), keys))
     is_itself = F.col("left_id") == F.col("right_id")
-    shared = count_shared(broadcast_if_small(pairs.where(~is_itself)), keys).select(*PAIR, "shared")
+    shared = count_shared(pairs.where(~is_itself), keys).select(*PAIR, "shared")
     counted = pairs.join(shared, PAIR, "left").withColumn(
         "shared", F.coalesce("shared", F.when(is_itself, F.col("left_size")).otherwise(0))
     )
@@ -104,7 +104,7 @@ def score_in_common_period(compared: DataFrame, prepared: DataFrame) -> DataFram
             )
         )
     )
-    shared = count_shared(broadcast_if_small(periods.select(*SIZED_PAIR)), keys)
+    shared = count_shared(periods.select(*SIZED_PAIR), keys)
     return (
         compared.join(sizes, PAIR, "left")
         .join(shared.select(*PAIR, "shared"), PAIR, "left")
@@ -129,9 +129,15 @@ def score_with_date_tolerance(compared: DataFrame, prepared: DataFrame, max_days
     pairs = materialize(
         attach_to_sides(_distinct_pairs(compared), sizes).fillna(0, ["left_size", "right_size"])
     )
-    matching = _largest_matching(F.col("left.days"), F.col("right.days"), max_days)
-    common = common_members(broadcast_if_small(pairs), series)
-    matched = common.groupBy(*PAIR).agg(F.sum(matching).alias("shared"))
+    left, right = F.col("left.days"), F.col("right.days")
+    is_shorter = F.size(left) <= F.size(right)
+    matched = (
+        common_members(pairs, series)
+        .withColumn("few", F.when(is_shorter, left).otherwise(right))
+        .withColumn("many", F.when(is_shorter, right).otherwise(left))
+        .groupBy(*PAIR)
+        .agg(F.sum(_largest_matching(F.col("few"), F.col("many"), max_days)).alias("shared"))
+    )
     counted = pairs.join(matched, PAIR, "left").fillna(0, ["shared"])
     return compared.join(counted, PAIR).select(
         "search_id",
@@ -143,23 +149,26 @@ def score_with_date_tolerance(compared: DataFrame, prepared: DataFrame, max_days
     )
 
 
-def _largest_matching(left: Column, right: Column, max_days: int) -> Column:
-    """Walk two sorted lists of days together. Pairing the earliest days that fit is optimal."""
+def _largest_matching(few: Column, many: Column, max_days: int) -> Column:
+    """Pair each of `few` sorted days with the earliest free one of `many`, which is optimal.
 
-    def advance(at: Column, _: Column) -> Column:
-        gap = F.get(left, at["left"]) - F.get(right, at["right"])
-        moves = {
-            "left": gap <= max_days,
-            "right": gap >= -max_days,
-            "pairs": F.abs(gap) <= max_days,
-        }
-        return F.struct(
-            *(F.when(moves[name], at[name] + 1).otherwise(at[name]).alias(name) for name in moves)
-        )
+    That one is found by bisection, so a short list does not pay for the length of a long one.
+    """
+    powers = F.sequence(F.ceil(F.log2(F.size(many))).cast("int"), F.lit(0))
+
+    def pair(so_far: Column, day: Column) -> Column:
+        def skip_too_early(at: Column, power: Column) -> Column:
+            ahead = at + F.call_function("shiftleft", F.lit(1), power)
+            return F.when(F.get(many, ahead - 1) < day - max_days, ahead).otherwise(at)
+
+        def take(at: Column) -> Column:
+            fits = F.when(F.get(many, at) <= day + max_days, 1).otherwise(0)
+            return F.struct((at + fits).alias("free"), (so_far["pairs"] + fits).alias("pairs"))
+
+        return F.aggregate(powers, so_far["free"], skip_too_early, take)
 
-    start = F.struct(*(F.lit(0).alias(name) for name in ("left", "right", "pairs")))
-    walked = F.aggregate(F.concat(left, right), start, advance)
-    return F.when(left == right, F.size(left)).otherwise(walked["pairs"])
+    start = F.struct(F.lit(0).alias("free"), F.lit(0).alias("pairs"))
+    return F.when(few == many, F.size(few)).otherwise(F.aggregate(few, start, pair)["pairs"])
 
 
 def _distinct_pairs(compared: DataFrame) -> DataFrame:

@@ -7,11 +7,12 @@ Sets are never joined on their members alone, because one member that many sets
 pair them all. Pairs are chosen first, and then each is checked by walking its smaller set.
 """
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerloom.plans.owners import join_owners
+from ledgerloom.plans.staging import materialize
+
 PAIR = ["left_id", "right_id"]
 SIZED_PAIR = [*PAIR, "left_size", "right_size"]
 
@@ -39,17 +40,12 @@ def with_sizes(pairs: DataFrame, members: DataFrame) -> DataFrame:
     return attach_to_sides(pairs, set_sizes(members)).fillna(0, ["left_size", "right_size"])
 
 
-def common_members(
-    sized_pairs: DataFrame,
-    members: DataFrame,
-    join: Callable[[DataFrame, DataFrame, list[str]], DataFrame] | None = None,
-) -> DataFrame:
+def common_members(sized_pairs: DataFrame, members: DataFrame) -> DataFrame:
     """One row per pair and `member` that both hold.
 
     The structs `left` and `right` carry any further columns of `members`. A pair costs as
     much as its smaller set, so a huge set is not copied for each set it is compared with.
-
-    Where sets hold a member many times, all those rows meet; give `tiled_join` as the `join` then.
+    Nor does it ever pass through a single task.
     """
 
     def if_left_is_smaller(first: str, second: str) -> Column:
@@ -58,13 +54,13 @@ def common_members(
 
     details = [name for name in members.columns if name not in ("set_id", "member")]
     packed = members.select("set_id", "member", F.struct(*details).alias("details"))
-    small = (
-        sized_pairs.withColumn("small_id", if_left_is_smaller("left_id", "right_id"))
-        .withColumn("large_id", if_left_is_smaller("right_id", "left_id"))
-        .join(as_side(packed, "small", "member"), "small_id")
+    pairs = materialize(sized_pairs).select(
+        "*",
+        if_left_is_smaller("left_id", "right_id").alias("small_id"),
+        if_left_is_smaller("right_id", "left_id").alias("large_id"),
     )
-    large, keys = as_side(packed, "large", "member"), ["large_id", "member"]
-    met = join(small, large, keys) if join else small.join(large, keys)
+    small = join_owners(as_side(packed, "small", "member"), pairs, "small_id", by=["member"])
+    met = small.join(as_side(packed, "large", "member"), ["large_id", "member"])
     return met.select(
         *sized_pairs.columns,
         "member",
