@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 
 from ledgerloom.functions.text import ENGLISH_STOP_WORDS, normalize_description, payee_of, words_of
 from ledgerloom.models.features import tagged
-from ledgerloom.plans.staging import materialize, stage
-from ledgerloom.plans.tiles import tiled_join
+from ledgerloom.plans import staging
+from ledgerloom.plans.staging import broadcast_if_small, materialize, stage, task_count
 
 # Each label is taken to have seen each of so many possible words this often.
 _SMOOTHING = 0.01
@@ -35,8 +35,9 @@ def predict_spend_categories(
     labels = examples.groupBy("label").agg(
         F.sum("count").alias("rows"), F.sum(F.col("count") * F.size(_words())).alias("words")
     )
+    labels = materialize(labels)
     commonest = labels.orderBy(F.desc("rows"), "label").first()
-    guesses = _likeliest_labels(others.select("terms").distinct(), examples, labels)
+    guesses = _likeliest_labels(stage(others.select("terms").distinct()), examples, labels)
     predicted = F.coalesce("label", F.lit(commonest.label if commonest else None))
     return others.join(guesses, "terms", "left").select(
         *statement_rows.columns, predicted.alias("predicted_category")
@@ -44,24 +45,46 @@ def predict_spend_categories(
 
 
 def _likeliest_labels(term_sets: DataFrame, examples: DataFrame, labels: DataFrame) -> DataFrame:
-    word = F.explode(_words()).alias("word")
-    gains = (
-        examples.select("label", word, "count")
-        .groupBy("label", "word")
-        .agg(F.log1p(F.sum("count") / _SMOOTHING).alias("gain"))
-    )
-    matches = tiled_join(materialize(term_sets.select("terms", word)), materialize(gains), ["word"])
+    label_count = labels.count()
     unseen_word = -F.log(F.col("words") / _SMOOTHING + _POSSIBLE_WORDS)
     score = F.round(F.log("rows") + F.size(_words()) * unseen_word + F.col("gain"), 9)
     return (
-        matches.groupBy("terms", "label")
+        _gains(term_sets, examples, label_count)
+        .groupBy("terms", "label")
         .agg(F.sum("gain").alias("gain"))
-        .join(labels, "label")
+        .join(broadcast_if_small(labels, label_count), "label")
         .groupBy("terms")
         .agg(F.min(F.struct(-score, "label"))["label"].alias("label"))
     )
 
 
+def _gains(term_sets: DataFrame, examples: DataFrame, label_count: int) -> DataFrame:
+    """The `gain` of each `label` from each word of the `terms`, partitioned by the terms.
+
+    A common word is seen with every label. So the words with the most labels are broadcast,
+    and multiply the rows only after the last shuffle; the others are looked up before it.
+    """
+    word = F.explode(_words()).alias("word")
+    model = materialize(
+        examples.select("label", word, "count")
+        .groupBy("label", "word")
+        .agg(F.log1p(F.sum("count") / _SMOOTHING).alias("gain"))
+        .groupBy("word")
+        .agg(F.collect_list(F.struct("label", "gain")).alias("gains"))
+    )
+    room = staging.MAX_BROADCAST_ROWS // max(label_count, 1)
+    common = F.broadcast(materialize(model.orderBy(F.size("gains").desc(), "word").limit(room)))
+    uses = term_sets.select("terms", word)
+    looked_up = uses.join(common, "word", "left_anti").join(model, "word")
+    return (
+        uses.join(common, "word", "left_semi")
+        .unionByName(looked_up, allowMissingColumns=True)
+        .repartition(task_count(uses.sparkSession, term_sets.count()), "terms")
+        .join(common.withColumnRenamed("gains", "common_gains"), "word", "left")
+        .select("terms", F.inline(F.coalesce("gains", "common_gains")))
+    )
+
+
 def _with_terms(rows: DataFrame, stop_words: Collection[str]) -> DataFrame:
     """`terms`: the payee's words, and one word for the amount's sign and order of size."""
     amount = F.nanvl("amount", F.lit(None))
