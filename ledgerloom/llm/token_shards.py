@@ -15,12 +15,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom.filesystem import FileSystem, literal_path
-from ledgerloom.llm.arrays import as_lists, from_lists, slices, text_slices
+from ledgerloom.llm.arrays import SLICE_BYTES, as_lists, from_lists, slices, text_slices
 from ledgerloom.llm.documents import text_bytes
 from ledgerloom.llm.shard_format import ShardReader, write_shard
 from ledgerloom.llm.tokenization import Encoder, load_definition
 from ledgerloom.plans.running import position_blocks, running_sum
 from ledgerloom.plans.staging import materialize, spread
+from ledgerloom.session import setting
 from ledgerloom.sinks.outputs import write_table
 from ledgerloom.task_files import create_file, open_file
 
@@ -28,6 +29,7 @@ from ledgerloom.task_files import create_file, open_file
 TASK_TEXT_BYTES = 160 << 20
 SHARD_TEXT_BYTES = 6 << 20
 
+_MAX_BATCH_BYTES = 64 << 20
 _IDS_PER_BATCH = 1 << 20
 _SHARD_NUMBER_BITS = 20
 _MANIFEST = "file string, place long, n_docs long, n_tokens long"
@@ -62,7 +64,10 @@ def write_token_shards(
         budget=shard_text_bytes,
     )
     in_order = rows.repartitionByRange(tasks, *order).sortWithinPartitions(*order)
-    shards = materialize(in_order.mapInArrow(write, _MANIFEST))
+    # A batch is held several times over outside the JVM's heap, so it brings only one shard.
+    batch_bytes = min(max(shard_text_bytes, SLICE_BYTES), _MAX_BATCH_BYTES)
+    with setting(spark, "spark.sql.execution.arrow.maxBytesPerBatch", batch_bytes):
+        shards = materialize(in_order.mapInArrow(write, _MANIFEST))
     blocks = position_blocks(F.col("place"))
     ends = running_sum(shards, F.col("n_tokens"), "end", order=["place"], blocks=blocks)
     manifest = ends.withColumn("start", F.col("end") - F.col("n_tokens")).drop("place", "end")
@@ -95,6 +100,8 @@ def _write_shards(
             write_shard(file, docs["doc_id"], as_lists(offsets + np.arange(len(offsets)), ids))
         place = task << _SHARD_NUMBER_BITS | number
         entry = {"file": name, "place": place, "n_docs": len(docs), "n_tokens": len(ids)}
+        # Arrow's allocator would keep the freed working arrays for as long as the worker lives.
+        pa.default_memory_pool().release_unused()
         yield pa.RecordBatch.from_pylist([entry])
 
 

@@ -17,6 +17,7 @@ from ledgerloom.llm.words import Words
 
 # The ids of so many words are remembered, in about fifty bytes each.
 MAX_REMEMBERED_WORDS = 1_500_000
+_MIN_CHUNK_WORDS = 1 << 14
 
 # The library holds some hundred bytes per token while it encodes.
 _BYTES_PER_CALL = 1 << 17
@@ -48,17 +49,22 @@ class Encoder:
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         self.by_words = self._ignores_white_space()
-        self._words = pa.array([], pa.large_binary())
-        self._word_ids = pa.array([], pa.list_(pa.int32()))
+        # In chunks, so that remembering more words does not copy the earlier ones.
+        self._words = pa.chunked_array([], pa.large_binary())
+        self._word_ids = pa.chunked_array([], pa.list_(pa.int32()))
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The ids of each text."""
         if not self.by_words:
             return self._encode_each(texts.fill_null(""))
-        words = Words(texts)
-        distinct = words.spellings().dictionary_encode()
-        offsets, ids = from_lists(self._look_up(distinct.dictionary).take(distinct.indices))
-        return as_lists(offsets[words.offsets], ids)
+        distinct, numbered = _number_words(texts)
+        word_ids = self._look_up(distinct)
+        parts = [pa.array([], pa.list_(pa.int32()))]
+        for part in text_slices(texts):
+            first_words, numbers = from_lists(numbered[part])
+            offsets, ids = from_lists(word_ids.take(numbers))
+            parts.append(as_lists(offsets[first_words], ids))
+        return pa.concat_arrays(parts)
 
     def decode(self, offsets: np.ndarray, ids: np.ndarray) -> pa.StringArray:
         """The text of each of consecutive runs of ids."""
@@ -89,10 +95,10 @@ class Encoder:
         new = np.delete(np.arange(len(words)), known)
         new_words = words.take(new)
         new_ids = self._encode_words(new_words.cast(pa.string()))
-        ids = pa.concat_arrays([self._word_ids.filter(wanted.is_valid()), new_ids])
+        ids = pa.concat_arrays([*self._word_ids.filter(wanted.is_valid()).chunks, new_ids])
         if len(self._words) < MAX_REMEMBERED_WORDS:
-            self._words = pa.concat_arrays([self._words, new_words])
-            self._word_ids = pa.concat_arrays([self._word_ids, new_ids])
+            self._words = _extended(self._words, new_words)
+            self._word_ids = _extended(self._word_ids, new_ids)
         places = np.empty(len(words), np.int64)
         places[np.concatenate([known, new])] = np.arange(len(words))
         return ids.take(places)
@@ -110,3 +116,22 @@ class Encoder:
             return self._encode_each(words)
         lines = text_slices(words, LINE_BYTES)
         return pa.concat_arrays([self._encode_words(words[line]) for line in lines])
+
+
+def _number_words(texts: pa.Array) -> tuple[pa.Array, pa.ListArray]:
+    """The distinct words, and each text as places among them. Splits a slice at a time."""
+    spellings, counts = [], []
+    for part in list(text_slices(texts)) or [slice(0)]:
+        words = Words(texts[part])
+        spellings.append(words.spellings())
+        counts.append(words.counts)
+    chunks = pa.chunked_array(spellings).dictionary_encode().chunks
+    numbered = pa.concat_arrays(chunks or [spellings[0].dictionary_encode()])
+    return numbered.dictionary, as_lists(offsets_of(np.concatenate(counts)), numbered.indices)
+
+
+def _extended(held: pa.ChunkedArray, more: pa.Array) -> pa.ChunkedArray:
+    chunks = held.chunks
+    if chunks and len(chunks[-1]) < _MIN_CHUNK_WORDS:
+        more = pa.concat_arrays([chunks.pop(), more])
+    return pa.chunked_array([*chunks, more])

@@ -3,6 +3,7 @@
 import io
 import os
 import random
+import tracemalloc
 from pathlib import Path
 
 import numpy as np
@@ -12,7 +13,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from ledgerloom.llm import simple8b
+from ledgerloom.llm import simple8b, token_shards
 from ledgerloom.llm.shard_format import ShardReader, write_shard
 from ledgerloom.llm.token_shards import read_token_shards, write_token_shards
 from ledgerloom.llm.tokenization import Encoder
@@ -105,3 +106,37 @@ def test_the_stream_holds_every_row_in_order(spark, inbox, name):
 def test_no_documents_or_no_words(spark, tmp_path, rows):
     write_token_shards(documents(spark, rows), str(tmp_path), "word_bpe_49k.json", 2)
     assert in_any_order(read_token_shards(spark, str(tmp_path))) == [(1, 0, 1, [2])] * len(rows)
+
+
+def test_many_texts_are_encoded_in_little_working_memory(word_encoder):
+    rng = random.Random(3)
+    texts = [" ".join(prose(rng, 500)) for _ in range(3)] + [""]
+    many = pa.array(texts * ((12 << 20) // len("".join(texts))))
+    tracemalloc.start()
+    try:
+        ids = word_encoder.encode(many)
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    whole = word_encoder.tokenizer.encode_batch(texts, add_special_tokens=False)
+    assert ids.equals(pa.array([each.ids for each in whole] * (len(many) // 4), ids.type))
+    assert peak < 5 * many.nbytes
+
+
+def test_a_task_is_sent_one_shard_of_text_at_a_time(spark, tmp_path, monkeypatch):
+    write, budget = token_shards._write_shards, 1 << 20
+
+    def guarded_write(batches, **options):
+        def guarded(batch):
+            if batch.nbytes > 1.1 * budget:
+                raise MemoryError(f"a batch of {batch.nbytes} bytes")
+            return batch
+
+        return write(map(guarded, batches), **options)
+
+    monkeypatch.setattr(token_shards, "_write_shards", guarded_write)
+    count = 100 * spark.sparkContext.defaultParallelism
+    docs = spark.range(count).selectExpr("id AS doc_id", "repeat('ledger ', 3000) AS text")
+    manifest = write_token_shards(docs, str(tmp_path), "word_bpe_49k.json", 2, budget)
+    assert sum(row.n_docs for row in manifest.collect()) == count
+    assert spark.conf.get("spark.sql.execution.arrow.maxBytesPerBatch", None) is None
