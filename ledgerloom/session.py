@@ -13,6 +13,10 @@ _PLAN_SETTINGS = {
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # Parsing and stemming cost far more than reading, so even a small table is worth splitting.
     "spark.sql.files.openCostInBytes": "1m",
+    # Spark sizes tasks by compressed bytes, and a transaction takes some twenty times its
+    # share of a Parquet file in memory. At the defaults, one task would hold gigabytes.
+    "spark.sql.files.maxPartitionBytes": "16m",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16m",
 }
 
 _DEFAULTS = {
