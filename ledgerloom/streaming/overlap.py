@@ -42,12 +42,7 @@ def track_scores(
     def absorb(rows: DataFrame) -> None:
         store = Store(rows.sparkSession, store_dir)
         keys = materialize(key_sets(prepare_transactions(searched, rows, stop_words)))
-        holders = materialize(
-            keys.withColumn("is_fresh", F.lit(True))
-            .unionByName(store.matching(SEEN_KEYS, keys).withColumn("is_fresh", F.lit(False)))
-            .groupBy("set_id", "member")
-            .agg(F.bool_and("is_fresh").alias("is_fresh"))
-        )
+        holders = _holders_of(keys, store)
         fresh = holders.where("is_fresh")
         store.append(SEEN_KEYS, fresh)
         sides = compared.select("search_id", F.explode(F.array(*PAIR)).alias("set_id"))
@@ -62,6 +57,21 @@ def track_scores(
     return start(statement_rows, store_dir, absorb, interval)
 
 
+def _holders_of(keys: DataFrame, store: Store) -> DataFrame:
+    """The batch's distinct `keys` and their stored holders; one not yet stored `is_fresh`.
+
+    The first batch brings the whole backlog, and has nothing to be looked up in or grouped with.
+    """
+    arrived = keys.withColumn("is_fresh", F.lit(True))
+    if not store.has(SEEN_KEYS):
+        return arrived
+    return materialize(
+        arrived.unionByName(store.matching(SEEN_KEYS, keys).withColumn("is_fresh", F.lit(False)))
+        .groupBy("set_id", "member")
+        .agg(F.bool_and("is_fresh").alias("is_fresh"))
+    )
+
+
 def _add_fresh_keys(counts: DataFrame, pairs: DataFrame, holders: DataFrame) -> DataFrame:
     """`holders` are all the statements that hold a key of the batch, and whether it `is_fresh`."""
     newly_shared = (
