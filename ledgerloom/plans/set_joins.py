@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.plans.owners import join_owners
-from ledgerloom.plans.staging import materialize
+from ledgerloom.plans.staging import materialize, wider_shuffle
 
 PAIR = ["left_id", "right_id"]
 SIZED_PAIR = [*PAIR, "left_size", "right_size"]
@@ -45,7 +45,7 @@ def common_members(sized_pairs: DataFrame, members: DataFrame) -> DataFrame:
 
     The structs `left` and `right` carry any further columns of `members`. A pair costs as
     much as its smaller set, so a huge set is not copied for each set it is compared with.
-    Nor does it ever pass through a single task.
+    Nor does it ever pass through a single task, and more members are looked up by more tasks.
     """
 
     def if_left_is_smaller(first: str, second: str) -> Column:
@@ -59,9 +59,13 @@ def common_members(sized_pairs: DataFrame, members: DataFrame) -> DataFrame:
         if_left_is_smaller("left_id", "right_id").alias("small_id"),
         if_left_is_smaller("right_id", "left_id").alias("large_id"),
     )
-    small = join_owners(as_side(packed, "small", "member"), pairs, "small_id", by=["member"])
-    met = small.join(as_side(packed, "large", "member"), ["large_id", "member"])
-    return met.select(
+    pair_count, walked = pairs.agg(F.count("*"), F.sum(F.least("left_size", "right_size"))).first()
+    small, large = (as_side(packed, side, "member") for side in ("small", "large"))
+    small = join_owners(small, pairs, "small_id", by=["member"], count=pair_count)
+    keys = ["large_id", "member"]
+    if tasks := wider_shuffle(members.sparkSession, (walked or 0) + members.count()):
+        small, large = (side.repartition(tasks, *keys) for side in (small, large))
+    return small.join(large, keys).select(
         *sized_pairs.columns,
         "member",
         if_left_is_smaller("small_details", "large_details").alias("left"),

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgerloom.operators import overlap
-from ledgerloom.plans import set_joins
+from ledgerloom.plans import set_joins, staging
 from ledgerloom.plans.owners import join_owners
 from ledgerloom.plans.staging import local_table
 from tests.support import tuples
@@ -68,3 +68,13 @@ def test_a_long_statement_meets_its_pairs_in_many_tasks(at_scale, monkeypatch):
     shared = set_joins.count_shared(set_joins.with_sizes(pairs, members), members)
     assert tuples(shared, "left_id", "right_id", "shared") == [(0, 0, 1000), (0, 1, 10)]
     assert largest_share(joined[0]) < 0.3
+
+
+def test_more_members_are_looked_up_by_more_tasks(at_scale, monkeypatch):
+    monkeypatch.setattr(staging, "MAX_HELD_ROWS", 200)
+    at_scale.conf.set("spark.sql.shuffle.partitions", 2)
+    members = at_scale.range(1600).selectExpr("id div 1000 AS set_id", "id % 1000 AS member")
+    pairs = local_table(at_scale, [(0, 1), (1, 2)], "left_id long, right_id long")
+    common = set_joins.common_members(set_joins.with_sizes(pairs, members), members)
+    assert sorted(row.member for row in common.collect()) == list(range(600))
+    assert largest_share(common) < 0.2
