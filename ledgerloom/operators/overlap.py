@@ -4,7 +4,7 @@
 the statements in it. Searches that compare the same two statements share the work.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerloom.operators.searches import comparisons
@@ -92,18 +92,7 @@ def score_in_common_period(compared: DataFrame, prepared: DataFrame) -> DataFram
         .withColumn("first_date", F.greatest("left_from", "right_from"))
         .withColumn("last_date", F.least("left_to", "right_to"))
     )
-    in_period = F.col("txn_date").between(F.col("first_date"), F.col("last_date"))
-    sizes = (
-        periods.select("*", F.posexplode(F.array(*PAIR)).alias("side", "set_id"))
-        .join(keys.groupBy("set_id", "txn_date").count(), "set_id")
-        .groupBy(*PAIR, "first_date", "last_date")
-        .agg(
-            *(
-                F.sum(F.when(in_period & (F.col("side") == side), F.col("count"))).alias(name)
-                for side, name in enumerate(("left_size", "right_size"))
-            )
-        )
-    )
+    sizes = _sizes_in_periods(periods, keys)
     shared = count_shared(periods.select(*SIZED_PAIR), keys)
     return (
         compared.join(sizes, PAIR, "left")
@@ -149,6 +138,33 @@ def score_with_date_tolerance(compared: DataFrame, prepared: DataFrame, max_days
     )
 
 
+def _sizes_in_periods(periods: DataFrame, keys: DataFrame) -> DataFrame:
+    """Each pair's period, with the keys of either side in it as `left_size` and `right_size`.
+
+    A size is the difference of two running counts, so a pair does not pay for the days of a
+    long statement. The window sees one row per day of a statement, which the calendar bounds.
+    """
+    period, day = ["first_date", "last_date"], ["set_id", "txn_date"]
+    sides = periods.select(*PAIR, *period, F.posexplode(F.array(*PAIR)).alias("side", "set_id"))
+    ends = sides.select("*", F.posexplode(F.array(*period)).alias("end", "txn_date"))
+    by_day = Window.partitionBy("set_id").orderBy("txn_date")
+    running = (
+        keys.select(*day, F.lit(True).alias("is_key"))
+        .union(ends.select(*day, F.lit(False)))
+        .groupBy(*day)
+        .agg(F.count_if("is_key").alias("on_day"), F.bool_or(~F.col("is_key")).alias("is_end"))
+        .withColumn("so_far", F.sum("on_day").over(by_day))
+        .where("is_end")
+    )
+    before = F.col("so_far") - F.col("on_day")
+    signed = F.when(F.col("end") == 0, -before).otherwise(F.col("so_far"))
+    sizes = [
+        F.sum(F.when(F.col("side") == side, signed)).alias(name)
+        for side, name in enumerate(("left_size", "right_size"))
+    ]
+    return ends.join(running, day).groupBy(*PAIR, *period).agg(*sizes)
+
+
 def _largest_matching(few: Column, many: Column, max_days: int) -> Column:
     """Pair each of `few` sorted days with the earliest free one of `many`, which is optimal.
 
