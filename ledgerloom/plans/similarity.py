Count rare keys directly in all_pairs_overlap

Symptom: all_pairs_overlap wrote 611 MB of shuffle and read 693 MB for 0.04 GB of statements.
Evidence: counting holders (208 MB), ranking (126 MB), the prefix join (51 MB) and the look-up (126 MB) each moved the keys again, though most keys are in only a few statements.
Fix: a key with at most eight holders is shuffled once and counted for each pair of them; only widespread keys are still ranked, prefix-filtered and looked up, and the two counts are added.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1151 -> 852 s, shuffle 7.68 -> 2.89 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.36 GB, longest task 12 -> 11 s, peak JVM execution memory of a task 168 -> 168 MB; at 6 GB of input CPU 5264 -> 3588 s, shuffle 50.10 -> 28.23 GB, spill 0.00 -> 0.00 GB, read 2.15 -> 2.15 GB, longest task 12 -> 9 s, peak JVM execution memory of a task 171 -> 171 MB; with hot keys, at 1 GB of input CPU 1160 -> 958 s, shuffle 7.68 -> 2.89 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.36 GB, longest task 11 -> 12 s, peak JVM execution memory of a task 168 -> 168 MB.

@@ -3,31 +3,48 @@
 `members` is as in `set_joins`, and `copies` is its `group_copies`.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerloom.plans.components import connected_components
 from ledgerloom.plans.copies import originals
-from ledgerloom.plans.set_joins import PAIR, SIZED_PAIR, as_side, count_shared, union_size
-from ledgerloom.plans.staging import materialize
+from ledgerloom.plans.set_joins import (
+    PAIR,
+    SIZED_PAIR,
+    as_side,
+    count_shared,
+    set_sizes,
+    union_size,
+)
+from ledgerloom.plans.staging import broadcast_if_small, materialize
 from ledgerloom.plans.tiles import counted_join
 
 CROWD = 256
 
+# Up to so many holders, a member makes under four pairs of ids for each. Those take less room
+# than the shuffles that would rank it and look it up.
+FEW_HOLDERS = 8
+
 _LANES = 32
 
 
 def similar_originals(members: DataFrame, copies: DataFrame, min_percent: float) -> DataFrame:
     """The sized pairs of originals that overlap by at least `min_percent`, with `shared`.
 
-    This is prefix filtering (Xiao et al., "Efficient similarity joins for near duplicate
-    detection", 2008). Members are ordered rarest first, and a member's `reach` is how many
-    of its set come no earlier. A pair shares no more than the reach of its rarest common
-    member, so members of low reach, which are the widespread ones, propose no pairs.
+    A *rare* member, one with at most `FEW_HOLDERS`, is counted at once for each pair of them.
+
+    The others go through prefix filtering (Xiao et al., "Efficient similarity joins for near
+    duplicate detection", 2008). They are ordered rarest first, and a member's `reach` is how
+    many of its set come no earlier. A pair shares no more than the reach of its rarest common
+    member, so members of low reach, which are the most widespread, propose no pairs.
     """
-    ranked = _rank_shared_members(members, copies)
+    listed = _list_holders(members)
+    is_rare = F.size("set_ids") <= FEW_HOLDERS
+    widespread = broadcast_if_small(materialize(listed.where(~is_rare).select("member")))
+    ranked = _rank_shared_members(members.join(widespread, "member", "left_semi"), copies)
+    rare_counts = _count_rare_members(listed.where(is_rare), ranked, copies, min_percent)
     smaller, larger = _prefixes(ranked, min_percent)
-    return _check_meetings(_meet(smaller, larger), ranked, min_percent)
+    return _check_meetings(_meet(smaller, larger), ranked, min_percent, rare_counts)
 
 
 def connecting_originals(
@@ -93,6 +110,52 @@ def nested_originals(
     return settled.union(keep_nested(sized.join(holders, group)))
 
 
+def _list_holders(members: DataFrame) -> DataFrame:
+    """The members that several sets hold, copies too, with `set_ids`: all of a rare member's.
+
+    One id more shows that a member is not rare. Spark applies that limit before the shuffle
+    as well, so the holders of a widespread member never gather in one task.
+    """
+    by_member = Window.partitionBy("member")
+    return materialize(
+        members.where(F.col("set_id").isNotNull() & F.col("member").isNotNull())
+        .withColumn("place", F.row_number().over(by_member.orderBy("set_id")))
+        .where(F.col("place") <= FEW_HOLDERS + 1)
+        .withColumn("set_ids", F.collect_list("set_id").over(by_member))
+        # One row for each member that has a second holder.
+        .where(F.col("place") == 2)
+        .select("member", "set_ids")
+    )
+
+
+def _count_rare_members(
+    listed: DataFrame, ranked: DataFrame, copies: DataFrame, min_percent: float
+) -> DataFrame:
+    """Sized pairs of originals, the smaller on the left, with the rare members they have `shared`.
+
+    A pair is left out if not even all its `ranked` members could make it similar.
+    """
+    sets = originals(copies).join(set_sizes(ranked).toDF("set_id", "ranked"), "set_id", "left")
+    sets = materialize(sets.fillna(0, ["ranked"]))
+    left, right = (
+        F.struct(F.col(f"{side}_size").alias("size"), F.col(f"{side}_id").alias("id"))
+        for side in ("left", "right")
+    )
+    smaller, larger = F.least(left, right), F.greatest(left, right)
+    return materialize(
+        listed.withColumn("left_id", F.explode("set_ids"))
+        .withColumn("right_id", F.explode("set_ids"))
+        .where(F.col("left_id") < F.col("right_id"))
+        .groupBy(*PAIR)
+        .agg(F.count("*").alias("shared"))
+        .join(as_side(sets, "left"), "left_id")
+        .join(as_side(sets, "right"), "right_id")
+        .where(_is_similar(min_percent, more_shared=F.least("left_ranked", "right_ranked")))
+        .select(smaller["id"], larger["id"], smaller["size"], larger["size"], "shared")
+        .toDF(*SIZED_PAIR, "shared")
+    )
+
+
 def _count_holders(members: DataFrame, copies: DataFrame) -> DataFrame:
     """The members that several originals hold, with that number and their set's `size`."""
     kept = members.select("set_id", "member").join(originals(copies), "set_id")
@@ -126,18 +189,32 @@ def _prefixes(ranked: DataFrame, min_percent: float) -> tuple[DataFrame, DataFra
     return as_side(as_smaller, "left", "member"), as_side(as_larger, "right", "member")
 
 
-def _check_meetings(meetings: DataFrame, members: DataFrame, min_percent: float) -> DataFrame:
+def _check_meetings(
+    meetings: DataFrame, members: DataFrame, min_percent: float, begun: DataFrame | None = None
+) -> DataFrame:
     """Count in full only the pairs whose reach leaves room for enough shared members."""
     is_ordered = F.struct("left_size", "left_id") < F.struct("right_size", "right_id")
     both_sizes = F.col("left_size") + F.col("right_size")
     most_shared = F.least("left_reach", "right_reach")
     has_room = most_shared * (100 + min_percent) >= both_sizes * min_percent
-    return _keep_similar(meetings.where(is_ordered & has_room), members, min_percent)
+    return _keep_similar(meetings.where(is_ordered & has_room), members, min_percent, begun)
 
 
-def _keep_similar(candidates: DataFrame, members: DataFrame, min_percent: float) -> DataFrame:
-    counted = count_shared(candidates.select(*SIZED_PAIR).distinct(), members)
-    return counted.where(F.col("shared") * 100 >= union_size() * min_percent)
+def _keep_similar(
+    candidates: DataFrame, members: DataFrame, min_percent: float, begun: DataFrame | None = None
+) -> DataFrame:
+    """The pairs in `begun` are candidates too, with what they have `shared` beyond `members`."""
+    pairs = candidates.select(*SIZED_PAIR)
+    if begun is None:
+        counted = count_shared(pairs.distinct(), members)
+    else:
+        rest = count_shared(pairs.union(begun.select(*SIZED_PAIR)).distinct(), members)
+        counted = begun.union(rest).groupBy(*SIZED_PAIR).agg(F.sum("shared").alias("shared"))
+    return counted.where(_is_similar(min_percent))
+
+
+def _is_similar(min_percent: float, more_shared: Column | int = 0) -> Column:
+    return (F.col("shared") + more_shared) * 100 >= (union_size() - more_shared) * min_percent
 
 
 def _meet_across_components(ranked: DataFrame, links: DataFrame, min_percent: float) -> DataFrame:

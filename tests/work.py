@@ -15,6 +15,12 @@ def largest_share(rows: DataFrame) -> float:
 
 def largest_shuffle(spark, job: Callable[[], DataFrame]) -> tuple[list, int]:
     """The job's rows, and the most rows in one shuffle of its result or its materialized steps."""
+    rows, nodes = executed_nodes(spark, job)
+    return rows, max(row_counts(nodes, "Exchange"), default=0)
+
+
+def executed_nodes(spark, job: Callable[[], DataFrame]) -> tuple[list, list]:
+    """The job's rows, and the plan nodes that ran for its result and its materialized steps."""
     steps = []
     frame_type = type(spark.range(0))
     checkpoint = frame_type.checkpoint
@@ -22,15 +28,21 @@ def largest_shuffle(spark, job: Callable[[], DataFrame]) -> tuple[list, int]:
         patch.setattr(frame_type, "checkpoint", lambda rows: steps.append(rows) or checkpoint(rows))
         steps.append(job())
     rows = steps[-1].collect()
-    return rows, max(_most_shuffled(step._jdf.queryExecution().executedPlan()) for step in steps)
+    plans = [step._jdf.queryExecution().executedPlan() for step in steps]
+    return rows, [node for plan in plans for node in _nodes(plan)]
+
+
+def row_counts(nodes: list, name: str) -> list[int]:
+    """The rows that each node of that name has given, or shuffled if it is an `Exchange`."""
+    metric = "shuffleRecordsWritten" if name == "Exchange" else "numOutputRows"
+    return [node.metrics().apply(metric).value() for node in nodes if node.nodeName() == name]
 
 
-def _most_shuffled(plan) -> int:
+def _nodes(plan) -> list:
     name = plan.nodeName()
     if name == "AdaptiveSparkPlan":
-        return _most_shuffled(plan.executedPlan())
+        return _nodes(plan.executedPlan())
     if name.endswith("QueryStage"):
-        return _most_shuffled(plan.plan())
-    own = plan.metrics().apply("shuffleRecordsWritten").value() if name == "Exchange" else 0
+        return _nodes(plan.plan())
     children = plan.children()
-    return max([own, *(_most_shuffled(children.apply(at)) for at in range(children.size()))])
+    return [plan, *(node for at in range(children.size()) for node in _nodes(children.apply(at)))]
