@@ -105,6 +105,11 @@ def _rejoin(lines: DataFrame, spanned: DataFrame) -> DataFrame:
     too_long = parts.groupBy(*record).agg(size).where(F.col("bytes") > MAX_RECORD_BYTES)
     parts = parts.join(too_long, record, "left_anti")
     pieces = F.sort_array(F.collect_list(F.struct("line_no", "line_text")))["line_text"]
-    long_records = parts.groupBy(*record).agg(F.array_join(pieces, "\n"))
-    joined = broadcast_if_small(parts.select(*place))
-    return lines.join(joined, place, "left_anti").union(long_records)
+    long_records = materialize(
+        parts.groupBy(*record).agg(
+            F.array_join(pieces, "\n").alias("line_text"), F.max("line_no").alias("last_line")
+        )
+    )
+    line_no = F.explode(F.sequence("first_line", "last_line")).alias("line_no")
+    joined = broadcast_if_small(long_records.select("file_id", line_no))
+    return lines.join(joined, place, "left_anti").union(long_records.drop("last_line"))

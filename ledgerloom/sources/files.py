@@ -107,22 +107,25 @@ def number_scanned_rows(scan: DataFrame, files: Sequence[InputFile], *columns: C
         "serial": F.monotonically_increasing_id(),
     }
     rows = materialize(scan.select(*columns, *(place[name].alias(name) for name in place)))
-    return number_split_rows(rows.join(file_ids(scan.sparkSession, files), "uri"), "uri")
+    return number_split_rows(rows, "uri", file_ids(scan.sparkSession, files))
 
 
-def number_split_rows(rows: DataFrame, part: str) -> DataFrame:
+def number_split_rows(rows: DataFrame, part: str, ids: DataFrame | None = None) -> DataFrame:
     """Replace each row's `part`, `split` and `serial` with `row_no`, its place in its file from 1.
 
     A large file is read in many splits. Rows are counted within their split by consecutive
-    serials, and each split starts from the number of rows in the splits before it.
+    serials, and each split starts from the number of rows in the splits before it. A row without
+    a serial gets no number. Rows without a `file_id` take it from `ids`, by way of their split.
     """
-    split = ["file_id", part, "split"]
-    rows_so_far = F.sum("rows").over(Window.partitionBy("file_id").orderBy(part, "split"))
-    splits = materialize(
-        rows.groupBy(*split)
-        .agg(F.count("*").alias("rows"), F.max("serial").alias("last_serial"))
-        .select(*split, (rows_so_far - F.col("last_serial")).alias("shift"))
+    split = ["file_id", part, "split"] if ids is None else [part, "split"]
+    counts = rows.groupBy(*split).agg(
+        F.count("serial").alias("rows"), F.max("serial").alias("last_serial")
     )
+    if ids is not None:
+        counts = counts.join(ids, part)
+    rows_so_far = F.sum("rows").over(Window.partitionBy("file_id").orderBy(part, "split"))
+    shift = (rows_so_far - F.col("last_serial")).alias("shift")
+    splits = materialize(counts.select("file_id", part, "split", shift))
     row_no = (F.col("serial") + F.col("shift")).alias("row_no")
     values = rows.drop(*split, "serial").columns
     return rows.join(broadcast_if_small(splits), split).select("file_id", row_no, *values)
